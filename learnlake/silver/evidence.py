@@ -34,7 +34,8 @@ class EvidenceKind:
         """Ledger entries for source rows that have been given a ``taxonomy_id``."""
         evidence_id = hash_id(F.lit(self.name), self.carries[0], "taxonomy_id")
         header = named(evidence_id=evidence_id, evidence_type=f"'{self.name}'", evidence_time=self.time)
-        return attributed.select(*header, "user_id", "session_id", "taxonomy_id", *self.carries)
+        carried = sorted(self.carries, key=silver.LEARNER_CONCEPT_EVIDENCE.columns.index)
+        return attributed.select(*header, "user_id", "session_id", "taxonomy_id", *carried)
 
 
 _RATINGS = ("confidence_score", "perceived_understanding_score")
@@ -72,7 +73,7 @@ EVIDENCE_KINDS = (PRACTICE, INSIGHT, VALIDATION, PRE_FEEDBACK, POST_FEEDBACK, CH
 
 def practice_evidence(attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """Each graded attempt, attributed to its question's subtopic by the full path."""
-    return _in_ledger_order(PRACTICE.entries(_with_subtopic(attempts, questions)))
+    return PRACTICE.entries(_with_subtopic(attempts, questions))
 
 
 def insight_evidence(insights: DataFrame, validations: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def insight_evidence(insights: DataFrame, validations: DataFrame, taxonomy: Data
     def attributed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("node_name", normalized("dynamic_concept_name")).join(nodes, "node_name")
 
-    return _in_ledger_order(INSIGHT.entries(attributed(insights)), VALIDATION.entries(attributed(validations)))
+    return union_all([INSIGHT.entries(attributed(insights)), VALIDATION.entries(attributed(validations))])
 
 
 def feedback_evidence(before: DataFrame, after: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def feedback_evidence(before: DataFrame, after: DataFrame, attempts: DataFrame,
     def attributed(forms: DataFrame) -> DataFrame:
         return with_common_rating_names(forms).join(covered, practice)
 
-    return _in_ledger_order(PRE_FEEDBACK.entries(attributed(before)), POST_FEEDBACK.entries(attributed(after)))
+    return union_all([PRE_FEEDBACK.entries(attributed(before)), POST_FEEDBACK.entries(attributed(after))])
 
 
 def check_in_evidence(topic_ratings: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def check_in_evidence(topic_ratings: DataFrame, taxonomy: DataFrame) -> DataFram
     """
     ratings = with_common_rating_names(topic_ratings).withColumn("node_name", slug_name("topic_id"))
     distinct_ratings = first_per_key(ratings, ["feedback_id", "node_name"], ["topic_id"])
-    return _in_ledger_order(CHECK_IN.entries(distinct_ratings.join(_nodes_by_name(taxonomy), "node_name")))
+    return CHECK_IN.entries(distinct_ratings.join(_nodes_by_name(taxonomy), "node_name"))
 
 
 def evidence_ledger(
@@ -148,9 +149,3 @@ def _nodes_by_name(taxonomy: DataFrame) -> DataFrame:
     """Domains are too broad to hold evidence."""
     nodes = taxonomy.where("taxonomy_level != 'domain'")
     return nodes.select("taxonomy_id", own_name("normalized_").alias("node_name"))
-
-
-def _in_ledger_order(*entries: DataFrame) -> DataFrame:
-    combined = union_all(entries)
-    present = set(combined.columns)
-    return combined.select(*(column for column in silver.LEARNER_CONCEPT_EVIDENCE.columns if column in present))
