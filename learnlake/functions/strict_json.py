@@ -1,19 +1,23 @@
 """JSON parsing that tells malformed text from absent fields.
 
-Left to itself ``from_json`` returns a struct of nulls for malformed text, accepts single quotes and
-ignores whatever follows the first value. Here the text is parsed inside a frame,
-``{"values":[<text>],"closed":true}``, so a well-formed document is one that yields a single value, lets
-the parser reach the end of the frame and leaves no corrupt record.
+Left to itself ``from_json`` returns a struct of nulls for malformed text, accepts single quotes and ignores
+whatever follows the first value. Here the text is parsed inside a frame, ``{"values":[<text>],"<seal>":[]}``.
+It is well formed if the frame comes out as it went in: one value, then the seal, and no corrupt record. The
+seal is random, so a text cannot close the frame early by imitating it.
 
 The parsers return generators of exactly one row, for use in ``select``. Filters cannot be pushed through
 a generator, so each text is parsed once, however many predicates look at its fields afterwards.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from learnlake.functions import ColumnOrName
 
+_SEAL = secrets.token_hex(8)
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,34 +28,29 @@ _OPTIONS = {
 def strict_value(text: ColumnOrName, value_type: str) -> Column:
     """The text as ``value_type``; null if it is malformed or a declared field, at any depth, is mistyped."""
 
-    def only_value(frame: Column) -> Column:
-        return F.when(_is_intact(frame), _single(frame["values"]))
+    def checked(parsed: Column) -> Column:
+        return F.when(F.isnull(parsed["corrupt"]), _only_value(parsed["frame"]))
 
-    return F.explode(F.transform(F.array(_framed(text, f"values array<{value_type}>")), only_value))
+    return F.explode(F.transform(F.array(_parse(text, value_type)), checked))
 
 
 def tolerant_object(text: ColumnOrName, fields: str) -> Column:
     """The text as a struct of scalar ``fields``; null if it is malformed. A mistyped field is just null."""
 
-    def only_value(frame: Column) -> Column:
+    def checked(parsed: Column) -> Column:
         # Only a text that failed is read again, without types, to see whether its syntax was to blame.
-        return F.when(_is_intact(frame) | _is_well_formed(text), _single(frame["values"]))
-
-    return F.explode(F.transform(F.array(_framed(text, f"values array<struct<{fields}>>")), only_value))
-
-
-def _framed(text: ColumnOrName, *fields: str) -> Column:
-    framed_text = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed_text, ", ".join([*fields, "closed boolean", "corrupt string"]), _OPTIONS)
-
+        is_well_formed = F.isnull(parsed["corrupt"]) | F.isnull(_parse(text, "struct<>")["corrupt"])
+        return F.when(is_well_formed, _only_value(parsed["frame"]))
 
-def _is_intact(frame: Column) -> Column:
-    return F.isnull(frame["corrupt"]) & frame["closed"]
+    return F.explode(F.transform(F.array(_parse(text, f"struct<{fields}>")), checked))
 
 
-def _is_well_formed(text: ColumnOrName) -> Column:
-    return F.exists(F.array(_framed(text)), _is_intact)
+def _parse(text: ColumnOrName, value_type: str) -> Column:
+    framed = F.concat(F.lit('{"frame":{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    return F.from_json(framed, f"frame map<string, array<{value_type}>>, corrupt string", _OPTIONS)
 
 
-def _single(values: Column) -> Column:
-    return F.when(F.array_size(values) == 1, F.get(values, 0))
+def _only_value(frame: Column) -> Column:
+    values = frame["values"]
+    is_intact = (F.map_keys(frame) == F.lit(["values", _SEAL])) & (F.array_size(values) == 1)
+    return F.when(is_intact, F.get(values, 0))

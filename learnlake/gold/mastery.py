@@ -57,8 +57,8 @@ def concept_state(evidence: DataFrame, learners: DataFrame, topics: DataFrame) -
         )
     )
     keyed = with_current_learner(totals, learners).join(topics.select("taxonomy_id", "topic_key"), "taxonomy_id")
-    rounded = keyed.withColumns({"mastery_units": MASTERY.rounded_units(), "difficulty_units": DIFFICULTY.rounded_units()})
-    state = rounded.select(
+    rounded = {"mastery_units": MASTERY.rounded_units(), "difficulty_units": DIFFICULTY.rounded_units()}
+    state = keyed.withColumns(rounded).select(
         "*",
         *named(
             mastery_score=f"mastery_units / {SCORE_UNITS}",

@@ -7,6 +7,7 @@ WITH keyed AS (
 SELECT topic_key, taxonomy_id,
     taxonomy_level || coalesce('_' || replace(normalized_name, ' ', '_'), '') AS topic_id,
     own_name AS topic_name, normalized_name AS normalized_topic_name, domain,
-    (SELECT parent.topic_key FROM keyed AS parent WHERE parent.taxonomy_id = node.parent_taxonomy_id) AS parent_topic_key,
+    (SELECT parent.topic_key FROM keyed AS parent WHERE parent.taxonomy_id = node.parent_taxonomy_id)
+        AS parent_topic_key,
     taxonomy_level, first_detected_at, validation_status, is_active
 FROM keyed AS node

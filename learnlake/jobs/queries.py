@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlake.jobs import audit, gates, layers, maintenance, processing, training
-from learnlake.ml.queries import FEATURE_FACTS
+from learnlake.ml.queries import FEATURE_HISTORIES
 from learnlake.plans.sandbox import sandbox
 from learnlake.reports import sections
 from learnlake.settings import Settings
@@ -117,4 +117,4 @@ def audited_silver(spark: SparkSession, data_dir: str, also: Sequence[Table] = (
 
 
 def _ready_for_training(spark: SparkSession, data_dir: str) -> Warehouse:
-    return sandbox(spark, data_dir, list({*training.REQUIRED_TABLES, *FEATURE_FACTS}))
+    return sandbox(spark, data_dir, list({*training.REQUIRED_TABLES, *FEATURE_HISTORIES}))

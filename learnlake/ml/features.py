@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from learnlake.functions.scores import SCORE_UNITS, score_units
 from learnlake.operators.frames import named
 from learnlake.operators.point_in_time import History, totals_before
+from learnlake.runtime.scratch import materialize
 from learnlake.tables import gold
 from learnlake.vocabulary import AFTER_PRACTICE, BEFORE_PRACTICE
 
@@ -44,9 +45,9 @@ _RESERVED_FEATURES = ("overall_motivation_avg", "overall_stress_avg", "topic_sel
 
 
 def prediction_times(attempts: DataFrame) -> DataFrame:
-    """When each learner first attempted each topic in each session."""
-    on_a_topic = attempts.where("topic_key IS NOT NULL")
-    return on_a_topic.groupBy(*gold.TOPIC_SESSION_KEY).agg(*named(prediction_time="min(attempt_time)"))
+    """When each learner first attempted each topic in each session. Every timeline reads these again."""
+    sessions = attempts.where("topic_key IS NOT NULL").groupBy(*gold.TOPIC_SESSION_KEY)
+    return materialize(sessions.agg(*named(prediction_time="min(attempt_time)")), "prediction_times")
 
 
 def recent_practice(attempts: DataFrame) -> DataFrame:

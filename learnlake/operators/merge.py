@@ -6,7 +6,6 @@ Incoming rows must hold each key once. As in SQL's ``MERGE``, a key with a null
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def unseen(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from learnlake.operators.frames import named, union_all, with_whole_key
 from learnlake.operators.timeline import running
-from learnlake.runtime.scratch import materialize
+from learnlake.runtime.concurrency import map_concurrently
 
 
 @dataclass(frozen=True)
@@ -40,38 +40,20 @@ class History:
 def totals_before(anchors: DataFrame, time: str, histories: Sequence[History]) -> DataFrame:
     """The distinct ``anchors`` with the totals of all ``histories`` before their ``time``; 0 without rows.
 
-    Histories with different keys share one pass. A trailing window is the difference of two readings.
+    Histories with the same key share a timeline. A trailing window is the difference of two readings.
     """
-    scopes = list(dict.fromkeys(history.key for history in histories))
-    key_columns = list(dict.fromkeys(column for scope in scopes for column in scope))
-    types = dict(anchors.dtypes)
 
-    def timeline_of(scope: tuple[str, ...]) -> str:
-        parts = (f"CAST({part if part in scope else 'NULL'} AS {types[part]}) AS {part}" for part in key_columns)
-        return f"struct({scopes.index(scope)} AS _scope, {', '.join(parts)}) AS _timeline"
+    def readings_for(key: tuple[str, ...]) -> DataFrame:
+        return _readings(anchors, time, key, [history for history in histories if history.key == key])
 
-    readings = dict.fromkeys(
-        f"struct({timeline_of(history.key)}, {lag}L AS _lag, timestamp_micros(unix_micros({time}) - {lag}) AS _at)"
-        for history in histories
-        for lag in history.lags
-    )
-    probes = anchors.selectExpr("struct(*) AS _anchor", f"inline(array({', '.join(readings)}))")
-    steps = [
-        with_whole_key(history.rows, [*history.key, history.time]).select(
-            F.expr(timeline_of(history.key)), *named(_at=history.time, _is_history="true", **history.totals)
-        )
-        for history in histories
-    ]
-    measures = [name for history in histories for name in history.totals]
-    timeline = materialize(union_all([probes, *steps]), "timeline")
-    read = running(timeline, ["_timeline"], "_at", ["_is_history"], measures)
+    keys = dict.fromkeys(history.key for history in histories)
+    readings = union_all(map_concurrently(anchors.sparkSession, readings_for, keys))
     totals = {
         name: " - ".join(f"coalesce(sum({name}) FILTER (WHERE _lag = {lag}), 0)" for lag in history.lags)
         for history in histories
         for name in history.totals
     }
-    answers = read.where("_is_history IS NULL").select("_anchor.*", "_lag", *measures)
-    return answers.groupBy(*anchors.columns).agg(*named(**totals))
+    return readings.groupBy(*anchors.columns).agg(*named(**totals))
 
 
 def as_of_join(
@@ -96,3 +78,20 @@ def as_of_join(
     latest = running(timeline, key, "_at", ["_is_version"], ["_version"], F.max).where("_is_version IS NULL")
     in_force = (f"if(_version.valid_to < _at, NULL, _version.content.{column}) AS {column}" for column in columns)
     return latest.selectExpr(*anchors.columns, *in_force)
+
+
+def _readings(anchors: DataFrame, time: str, key: Sequence[str], histories: Sequence[History]) -> DataFrame:
+    """Each anchor once per ``_lag``, with the running totals as they stood that long before it."""
+    lags = ", ".join(dict.fromkeys(f"{lag}L" for history in histories for lag in history.lags))
+    probes = anchors.selectExpr("*", f"explode(array({lags})) AS _lag").selectExpr(
+        "*", f"timestamp_micros(unix_micros({time}) - _lag) AS _at"
+    )
+    steps = [
+        with_whole_key(history.rows, [*key, history.time]).select(
+            *key, *named(_at=history.time, _is_history="true", **history.totals)
+        )
+        for history in histories
+    ]
+    measures = [name for history in histories for name in history.totals]
+    totals = running(union_all([probes, *steps]), key, "_at", ["_is_history"], measures)
+    return totals.where("_is_history IS NULL").drop("_at", "_is_history")

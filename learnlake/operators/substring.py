@@ -7,14 +7,13 @@ those are searched. Fragments are runs of characters, so matches inside words ar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from learnlake.operators.frames import named
 from learnlake.operators.joins import lookup
 
 # A phrase is anchored by a fragment of the greatest of these lengths that fits in it.
-FRAGMENT_LENGTHS = (8, 4, 2, 1)
+FRAGMENT_LENGTHS = (8, 3, 1)
 
 
 def substring_join(
@@ -26,12 +25,13 @@ def substring_join(
     are searched whole. Null phrases occur nowhere. Empty ones occur everywhere, so they are left to the
     caller rather than paired with every document.
     """
-    whole_text = F.concat_ws("\n", *fields)
-    fragments = F.concat(*(_fragments(whole_text, F.lit(length)) for length in FRAGMENT_LENGTHS))
-    # Fragments outnumber documents by orders of magnitude, so spread the documents over all cores first.
-    spread = documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, document_id)
-    index = spread.select(document_id, F.explode(fragments).alias("_fragment"))
-    candidates = _anchored(phrases, phrase).join(index, "_fragment")
+    whole_text = f"concat_ws(' ', {', '.join(fields)})"
+    fragments = ", ".join(_fragments(whole_text, length) for length in FRAGMENT_LENGTHS)
+    # Fragments outnumber documents by orders of magnitude, so share the documents among all cores first.
+    shared = documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, document_id)
+    index = shared.selectExpr(document_id, f"explode(concat({fragments})) AS _fragment")
+    # Spark takes the index to be no larger than the documents, and must not broadcast it on that estimate.
+    candidates = index.join(_anchored(phrases, phrase).hint("merge"), "_fragment")
     found = {f"in_{field}": f"contains({field}, {phrase}) <=> true" for field in fields}
     searched = candidates.join(documents, document_id).select(phrase, document_id, *named(**found))
     return searched.where(" OR ".join(found))
@@ -39,16 +39,16 @@ def substring_join(
 
 def _anchored(phrases: DataFrame, phrase: str) -> DataFrame:
     """Each phrase with the fragment that the fewest phrases share, so that stock wording anchors nothing."""
-    longest_fit = " ".join(f"WHEN length({phrase}) >= {length} THEN {length}" for length in FRAGMENT_LENGTHS)
-    options = phrases.where(f"{phrase} != ''").select(
-        phrase, F.explode(_fragments(F.col(phrase), F.expr(f"CASE {longest_fit} END"))).alias("_fragment")
+    longest_fit = " ".join(
+        f"WHEN length({phrase}) >= {length} THEN {_fragments(phrase, length)}" for length in FRAGMENT_LENGTHS
     )
+    options = phrases.selectExpr(phrase, f"explode(CASE {longest_fit} END) AS _fragment")
     popularity = options.groupBy("_fragment").agg(*named(_phrases="count(*)"))
     rated = lookup(options, popularity, ["_fragment"])
     return rated.groupBy(phrase).agg(*named(_fragment="min(struct(_phrases, _fragment))._fragment"))
 
 
-def _fragments(text: Column, length: Column) -> Column:
+def _fragments(text: str, length: int) -> str:
     """The distinct runs of ``length`` characters. A look-ahead finds them all in one pass over the text."""
-    pattern = F.concat(F.lit("(?s)(?=(.{"), length, F.lit("}))"))
-    return F.array_distinct(F.regexp_extract_all(text, pattern))
+    runs = f"split({text}, '')" if length == 1 else f"regexp_extract_all({text}, '(?s)(?=(.{{{length}}}))')"
+    return f"array_distinct({runs})"

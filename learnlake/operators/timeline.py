@@ -1,9 +1,11 @@
-"""Window functions over each key's rows in time order, for keys too large for one task.
+"""Window functions over each key's rows in time order, even for keys too large for one task.
 
-A plain window partitioned by the key sorts all of a key's rows in one task. Here each timeline is cut into
-slices that are processed independently. What a slice needs to know about the others is worked out on one
-summary row per slice and handed to it as one extra row. A task therefore sees either one slice of a key
-or that key's summaries, about 53,000 per year at most.
+A plain window partitioned by the key sorts all of a key's rows in one task. Here the keys are counted first,
+and the timelines of the large ones are cut into slices that are processed independently. What a slice needs
+to know about the others is worked out on one summary row per slice and handed to it as one extra row. A task
+therefore sees one slice of a large key, or that key's summaries, about 53,000 per year at most.
+
+Which keys are sliced affects only how the work is spread, never the result.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +17,11 @@ from learnlake.operators.frames import named, union_all
 
 SLICE_SECONDS = 600
 
+# Of the keys with more than LARGE_KEY_ROWS rows, the largest SLICED_KEYS are sliced. Any other key is
+# either small or holds less than one part in SLICED_KEYS of all rows.
+LARGE_KEY_ROWS = 10_000
+SLICED_KEYS = 10_000
+
 
 def running(
     rows: DataFrame,
@@ -29,21 +36,22 @@ def running(
     Rows are ordered by ``time`` and then ``ties``, nulls first. ``combine`` must be an aggregate that can
     be applied to its own results, such as ``sum``, ``min`` or ``max``.
     """
-    sliced = _sliced(rows, time)
-    earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening_balances = (
-        sliced.groupBy(*key, "_slice")
-        .agg(*(combine(measure).alias(measure) for measure in measures))
-        .withColumns({measure: combine(measure).over(earlier_slices) for measure in measures})
-        .dropna(how="all", subset=list(measures))
-    )
+
+    def opening_balances(sliced: DataFrame) -> DataFrame:
+        earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            sliced.groupBy(*key, "_slice")
+            .agg(*(combine(measure).alias(measure) for measure in measures))
+            .withColumns({measure: combine(measure).over(earlier_slices) for measure in measures})
+        )
+
     so_far = (
         Window.partitionBy(*key, "_slice")
         .orderBy("_is_row", time, *ties)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        union_all([sliced, opening_balances])
+        _in_slices(rows, key, time, opening_balances)
         .withColumns({measure: combine(measure).over(so_far) for measure in measures})
         .where("_is_row")
         .drop("_slice", "_is_row")
@@ -59,16 +67,17 @@ def with_following(
     rows: DataFrame, key: Sequence[str], time: str, ties: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add the ``value`` of the key's next row by ``time`` and then ``ties``, as ``lead`` would."""
-    sliced = _sliced(rows, time).withColumn("_value", F.col(value))
-    next_slice_starts = (
-        sliced.groupBy(*key, "_slice")
-        .agg(*named(_value=F.min_by("_value", F.struct(time, *ties))))
-        .withColumn("_value", F.lead("_value").over(Window.partitionBy(*key).orderBy("_slice")))
-        .where("_value IS NOT NULL")
-    )
+
+    def next_slice_starts(sliced: DataFrame) -> DataFrame:
+        return (
+            sliced.groupBy(*key, "_slice")
+            .agg(*named(_value=F.min_by("_value", F.struct(time, *ties))))
+            .withColumn("_value", F.lead("_value").over(Window.partitionBy(*key).orderBy("_slice")))
+        )
+
     in_order = Window.partitionBy(*key, "_slice").orderBy(F.asc_nulls_last("_is_row"), time, *ties)
     return (
-        union_all([sliced, next_slice_starts])
+        _in_slices(rows.withColumn("_value", F.col(value)), key, time, next_slice_starts)
         .withColumn(name, F.lead("_value").over(in_order))
         .where("_is_row")
         .drop("_slice", "_is_row", "_value")
@@ -81,5 +90,17 @@ def validity_periods(versions: DataFrame, key: Sequence[str], time: str) -> Data
     return periods.withColumns({"valid_from": F.col(time), "is_current": F.isnull("valid_to")})
 
 
-def _sliced(rows: DataFrame, time: str) -> DataFrame:
-    return rows.selectExpr("*", f"unix_seconds({time}) div {SLICE_SECONDS} AS _slice", "true AS _is_row")
+def _in_slices(
+    rows: DataFrame, key: Sequence[str], time: str, extra_rows: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows, marked by ``_is_row``, each in its ``_slice``, and the ``extra_rows`` for the large keys."""
+    key_hash = f"xxhash64({', '.join(key)})"
+    sizes = rows.groupBy(*named(key_hash=key_hash)).agg(*named(size="count(*)"))
+    large = sizes.where(f"size > {LARGE_KEY_ROWS}").orderBy(F.desc("size")).take(SLICED_KEYS)
+    if not large:
+        return rows.selectExpr("*", "0L AS _slice", "true AS _is_row")
+    is_large = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in large)})"
+    sliced = rows.selectExpr(
+        "*", f"if({is_large}, unix_seconds({time}) div {SLICE_SECONDS}, 0) AS _slice", "true AS _is_row"
+    )
+    return union_all([sliced, extra_rows(sliced.where(is_large))])

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from learnlake.operators.dedupe import one_row_per_key, repeated_values
-from learnlake.operators.frames import with_whole_key
+from learnlake.operators.frames import spread, with_whole_key
 from learnlake.plans.lineage import derive
 from learnlake.quality.quarantine import without_quarantined
 from learnlake.runtime.concurrency import map_concurrently, once_per_item
+from learnlake.runtime.scratch import materialize
 from learnlake.settings import Settings
 from learnlake.sources.raw import with_payload
 from learnlake.sources.warehouse import Warehouse
@@ -27,8 +28,11 @@ class StoredTables:
         return self.warehouse.read(table)
 
     def _usable(self, table: Table) -> DataFrame:
-        rows = without_quarantined(self.read(table), table, self.read(quality.QUARANTINE_OF_LAYER[table.layer]))
-        return with_payload(_with_unique_key(rows, table), table) if isinstance(table, RawTable) else rows
+        rows = self._not_quarantined(self.read(table), table)
+        return with_payload(rows, table) if isinstance(table, RawTable) else rows
+
+    def _not_quarantined(self, rows: DataFrame, table: Table) -> DataFrame:
+        return without_quarantined(rows, table, self.read(quality.QUARANTINE_OF_LAYER[table.layer]))
 
 
 class _RebuiltTables(StoredTables):
@@ -43,6 +47,13 @@ class _RebuiltTables(StoredTables):
     def read(self, table: Table) -> DataFrame:
         return self._rebuild_once(table) if table in self._stale else super().read(table)
 
+    def _usable(self, table: Table) -> DataFrame:
+        """Several Silver tables come from each raw one, so its payloads are parsed once and written down."""
+        if not isinstance(table, RawTable):
+            return super()._usable(table)
+        admitted = _with_unique_key(self._not_quarantined(spread(self.read(table)), table), table)
+        return materialize(with_payload(admitted, table), f"admitted_{table.name}")
+
     def _rebuild(self, table: Table) -> DataFrame:
         keeps_its_keys = table in gold.DIMENSIONS and self.warehouse.exists(table)
         options = {"stored": self.warehouse.read(table)} if keeps_its_keys else {}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import record_id, row_json
-from learnlake.operators.frames import literal_rows, named, union_all
+from learnlake.operators.frames import literal_rows, named, row_counts, spread, union_all
 from learnlake.operators.joins import flag_matching, not_matching
 from learnlake.quality.quarantine import record_key
 from learnlake.quality.rules import Checklist, NotEmptyRule, Rule, SetRule, any_of, unless
@@ -55,21 +55,17 @@ def rule_counts(checklists: Sequence[Checklist], tables: TableReader, failed: Da
         ),
         "source_table string, rule_name string, severity string, details string, needs_rows boolean",
     )
-    every_row = union_all(
-        tables.read(checklist.table).selectExpr(f"'{checklist.table.qualified_name}' AS source_table")
-        for checklist in checklists
-    )
-    sizes = every_row.groupBy("source_table").agg(*named(size="count(*)"))
+    audited = {checklist.table.qualified_name: tables.read(checklist.table) for checklist in checklists}
     counts = failed.groupBy("source_table", "rule_name").agg(*named(failures="count(*)"))
     return (
-        rules.join(sizes, "source_table", "left")
+        rules.join(row_counts(audited, "source_table", "total_rows"), "source_table")
         .join(counts, ["source_table", "rule_name"], "left")
         .selectExpr(
             "source_table",
             "rule_name",
             "severity",
-            "coalesce(size, 0) AS total_rows",
-            "if(needs_rows AND size IS NULL, 1, coalesce(failures, 0)) AS failed_rows",
+            "total_rows",
+            "if(needs_rows AND total_rows = 0, 1, coalesce(failures, 0)) AS failed_rows",
             "details",
         )
     )
@@ -118,7 +114,7 @@ def _offenders(rules: Sequence[SetRule], rows: DataFrame, tables: TableReader) -
 
 
 def _parsed(rows: DataFrame, table: Table) -> DataFrame:
-    return with_payload(rows, table) if isinstance(table, RawTable) else rows
+    return with_payload(spread(rows), table) if isinstance(table, RawTable) else rows
 
 
 def _description(rule: Rule, table: Table) -> tuple[str, str, str]:

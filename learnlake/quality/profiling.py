@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import PART_SEPARATOR, record_id
 from learnlake.operators.dedupe import repeated_values
-from learnlake.operators.frames import named, union_all
+from learnlake.operators.frames import named, spread, union_all
 from learnlake.operators.joins import lookup
 from learnlake.sources.raw import with_payload
 from learnlake.tables import RawTable, Table, bronze
@@ -79,7 +79,7 @@ def orphan_keys(raw: Mapping[RawTable, DataFrame]) -> DataFrame:
             ),
             mentions(raw[bronze.QUESTION_BANK], mention("answer_question", question(), True)),
             mentions(
-                with_payload(raw[bronze.LEARNING_EVENTS], bronze.LEARNING_EVENTS),
+                with_payload(spread(raw[bronze.LEARNING_EVENTS]), bronze.LEARNING_EVENTS),
                 mention("event_user", "user_id", False),
                 mention("feedback_practice", "payload.practice_id", True),
                 more=f"coalesce({answers}, array())",

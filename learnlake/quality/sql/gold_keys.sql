@@ -18,9 +18,11 @@ SELECT 'fact_practice_attempt' AS table_name, attempt_key AS grain, user_key, to
     event_id || user_key || topic_key IS NULL AS lacks_link
 FROM fact_practice_attempt
 UNION ALL BY NAME
-SELECT 'fact_learning_session' AS table_name, session_id || '/' || user_key AS grain, user_key FROM fact_learning_session
+SELECT 'fact_learning_session' AS table_name, session_id || '/' || user_key AS grain, user_key
+FROM fact_learning_session
 UNION ALL BY NAME
-SELECT 'fact_learning_feedback' AS table_name, feedback_key AS grain, user_key, topic_key, user_key IS NULL AS lacks_link
+SELECT 'fact_learning_feedback' AS table_name, feedback_key AS grain, user_key, topic_key,
+    user_key IS NULL AS lacks_link
 FROM fact_learning_feedback
 UNION ALL BY NAME
 SELECT 'fact_ai_insight_validation' AS table_name, validation_key AS grain, user_key, topic_key, reference_key,

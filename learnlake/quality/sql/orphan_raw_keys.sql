@@ -3,7 +3,8 @@ WITH answers AS (
 ), used AS (
     SELECT 'event_user' AS link_name, user_id AS missing_key FROM parsed_events
     UNION ALL SELECT 'feedback_user', user_id FROM parsed_feedback
-    UNION ALL SELECT 'answer_question', (answer ->> 'question_id') || '||' || (answer ->> 'question_version') FROM answers
+    UNION ALL SELECT 'answer_question', (answer ->> 'question_id') || '||' || (answer ->> 'question_version')
+        FROM answers
     UNION ALL SELECT 'feedback_practice', practice_id FROM parsed_feedback
 ), defined AS (
     SELECT unnest(['event_user', 'feedback_user']) AS link_name, user_id AS missing_key FROM parsed_profiles

@@ -21,8 +21,8 @@ SELECT 'silver.learner_concept_evidence', evidence_id,
         'practice_attempt', 'ai_insight', 'validated_insight', 'pre_feedback', 'post_feedback', 'check_in'),
     'missing_taxonomy_fk': taxonomy_id NOT IN (SELECT taxonomy_id FROM silver_content_taxonomy),
     'missing_required_fields_by_evidence_type': CASE evidence_type
-        WHEN 'practice_attempt'
-            THEN attempt_id || event_id || is_correct || score || hints_used || attempt_duration_seconds || attempt_number
+        WHEN 'practice_attempt' THEN attempt_id || event_id || is_correct || score || hints_used
+            || attempt_duration_seconds || attempt_number
         WHEN 'ai_insight' THEN insight_id || event_id || extraction_confidence
         WHEN 'validated_insight' THEN validation_id || insight_id || event_id || extraction_confidence
             || semantic_match_score || reliability_score || contradiction_flag

@@ -15,5 +15,6 @@ WITH judged AS (
     FROM judged
 )
 SELECT *,
-    if(rule_name IN ('duplicate_content_hash', 'source_system_mismatch_by_event_type'), 'WARNING', 'CRITICAL') AS severity
+    if(rule_name IN ('duplicate_content_hash', 'source_system_mismatch_by_event_type'), 'WARNING', 'CRITICAL')
+        AS severity
 FROM flat

@@ -51,8 +51,9 @@ def mastery_rollup(state: DataFrame, topics: DataFrame) -> DataFrame:
             )
         )
     )
+    place = named(root_topic_key="element_at(path, -1)", depth="size(path) - 1")
     return (
-        paths.selectExpr("topic_key", "taxonomy_level", "element_at(path, -1) AS root_topic_key", "size(path) - 1 AS depth")
+        paths.select("topic_key", "taxonomy_level", *place)
         .join(sizes, "topic_key")
         .join(mastery, "topic_key", "left")
         .fillna(0, ["state_rows", "learner_count"])

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Split the hot partitions of a join even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods larger than this, which fused checklists and wide aggregates can be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default encoding, this one carries statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

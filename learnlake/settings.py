@@ -1,6 +1,6 @@
 """What may differ from one run to the next."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 
@@ -40,6 +40,7 @@ class Settings:
         event_types: The event types that Silver keeps as learning events.
         late_limit: How long feedback and live events may take to arrive.
         minimum_gold_rows: The Gold gate's minimum row count by table name; other tables need none.
+        waived_gold_checks: Checks, as ``table.rule``, whose failures are reported but do not block training.
     """
 
     processing_time: datetime = field(default_factory=lambda: datetime.now(UTC))
@@ -47,6 +48,7 @@ class Settings:
     event_types: tuple[str, ...] = (TUTORING_EVENT,)
     late_limit: timedelta = LATE_LIMIT
     minimum_gold_rows: Mapping[str, int] = field(default_factory=MINIMUM_GOLD_ROWS.copy)
+    waived_gold_checks: Collection[str] = ()
 
     def __post_init__(self) -> None:
         if self.processing_time.tzinfo is None:

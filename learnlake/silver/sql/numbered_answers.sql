@@ -19,6 +19,7 @@ SELECT typed.*,
     selected_option_letter = correct_option_letter AS is_correct,
     if(selected_option_letter = correct_option_letter, 1, 0)::DOUBLE AS score,
     (row_number() OVER (
-        PARTITION BY user_id, typed.question_id ORDER BY attempt_time, event_id, answer_position))::INT AS attempt_number
+        PARTITION BY user_id, typed.question_id ORDER BY attempt_time, event_id, answer_position
+    ))::INT AS attempt_number
 FROM typed
 LEFT JOIN silver_question_bank USING (question_id, question_version)

@@ -11,6 +11,7 @@ Each table must have one writer at a time.
 import json
 import random
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -38,6 +39,10 @@ class Warehouse:
         """The table's name in Spark SQL."""
         return self.namespace_prefix + table.qualified_name
 
+    def report_folder(self, name: str) -> str:
+        """Where the jobs publish the report of that name."""
+        return (self.root / "reports" / name).path
+
     def create(self, table: Table) -> None:
         """Create the table and its namespace where missing. An existing table is left as it is."""
         if not self.exists(table):
@@ -152,7 +157,7 @@ class Warehouse:
             return
         namespace, folder = self.namespace_prefix + layer, self.root / layer
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(folder.path)}")
-        actual = dict(self.spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect())["Location"]
+        actual = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
         if Folder(self.spark, actual).qualified() != folder:
             raise ValueError(f"namespace {namespace} is in use at {actual}; choose another namespace prefix")
         self._checked_layers.add(layer)

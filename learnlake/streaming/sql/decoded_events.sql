@@ -15,7 +15,8 @@ SELECT kafka_partition, kafka_offset,
     try_cast(regexp_extract((doc -> 'is_correct')::VARCHAR, '^(true|false)$') AS BOOLEAN) AS is_correct,
     try_cast(regexp_extract((doc -> 'score')::VARCHAR, '^-?\d.*') AS DOUBLE) AS score,
     try_cast(regexp_extract((doc -> 'hints_used')::VARCHAR, '^-?\d+$') AS INT) AS hints_used,
-    try_cast(regexp_extract((doc -> 'attempt_duration_seconds')::VARCHAR, '^-?\d+$') AS INT) AS attempt_duration_seconds,
+    try_cast(regexp_extract((doc -> 'attempt_duration_seconds')::VARCHAR, '^-?\d+$') AS INT)
+        AS attempt_duration_seconds,
     make_timestamp(epoch_us(try_cast(
         regexp_replace(doc ->> 'event_time', '(T[\d:.]+)$', '\1Z') AS TIMESTAMPTZ))) AS event_time,
     doc ->> 'produced_at' AS produced_at,
