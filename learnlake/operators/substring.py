@@ -29,7 +29,7 @@ def substring_join(
     fragments = ", ".join(_fragments(whole_text, length) for length in FRAGMENT_LENGTHS)
     # Fragments outnumber documents by orders of magnitude, so share the documents among all cores first.
     shared = documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, document_id)
-    index = shared.selectExpr(document_id, f"explode(concat({fragments})) AS _fragment")
+    index = _one_row_per_fragment(shared, document_id, f"concat({fragments})")
     # Spark takes the index to be no larger than the documents, and must not broadcast it on that estimate.
     candidates = index.join(_anchored(phrases, phrase).hint("merge"), "_fragment")
     found = {f"in_{field}": f"contains({field}, {phrase}) <=> true" for field in fields}
@@ -42,10 +42,16 @@ def _anchored(phrases: DataFrame, phrase: str) -> DataFrame:
     longest_fit = " ".join(
         f"WHEN length({phrase}) >= {length} THEN {_fragments(phrase, length)}" for length in FRAGMENT_LENGTHS
     )
-    options = phrases.selectExpr(phrase, f"explode(CASE {longest_fit} END) AS _fragment")
+    options = _one_row_per_fragment(phrases, phrase, f"CASE {longest_fit} END")
     popularity = options.groupBy("_fragment").agg(*named(_phrases="count(*)"))
     rated = lookup(options, popularity, ["_fragment"])
-    return rated.groupBy(phrase).agg(*named(_fragment="min(struct(_phrases, _fragment))._fragment"))
+    return rated.groupBy(phrase).agg(*named(_fragment="min_by(_fragment, struct(_phrases, _fragment))"))
+
+
+def _one_row_per_fragment(rows: DataFrame, owner: str, fragments: str) -> DataFrame:
+    """Fragments are joined by their hash. A collision can only add a candidate, which the search rejects."""
+    exploded = rows.selectExpr(owner, f"explode({fragments}) AS _fragment")
+    return exploded.selectExpr(owner, "xxhash64(_fragment) AS _fragment")
 
 
 def _fragments(text: str, length: int) -> str:

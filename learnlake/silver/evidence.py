@@ -83,7 +83,7 @@ def insight_evidence(insights: DataFrame, validations: DataFrame, taxonomy: Data
     def attributed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("node_name", normalized("dynamic_concept_name")).join(nodes, "node_name")
 
-    return union_all([INSIGHT.entries(attributed(insights)), VALIDATION.entries(attributed(validations))])
+    return union_all([VALIDATION.entries(attributed(validations)), INSIGHT.entries(attributed(insights))])
 
 
 def feedback_evidence(before: DataFrame, after: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ class Expected:
         assert_same_records(fixed, self.records(name))
 
 
+def on(*queries: Callable):
+    """Run a test once for each ``query``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 @contextmanager
 def started_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[Callable, Future]]:
     """Start ``run`` on the ``query`` of each selected test in the module, a few at a time.

@@ -10,7 +10,7 @@ from learnlake.quality import queries as quality
 from learnlake.reports import queries as reports
 from learnlake.silver import queries as silver
 from learnlake.streaming import queries as streaming
-from tests.support.expected import Expected, started_ahead
+from tests.support.expected import Expected, on, started_ahead
 from tests.support.frames import records_of
 from tests.support.predictions import assert_fit, topic_session
 
@@ -107,10 +107,6 @@ FREE_COLUMNS = {
 }
 
 
-def on(*queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
 @pytest.fixture(scope="module")
 def expected(test_data):
     return Expected(test_data / "sf0.01")
