@@ -36,6 +36,11 @@ class History:
         """How many microseconds before an anchor the running totals have to be read."""
         return (0,) if self.within is None else (0, self.within // timedelta(microseconds=1))
 
+    def steps(self) -> DataFrame:
+        """What each row adds to the totals, and ``_at`` what time."""
+        placed = with_whole_key(self.rows, [*self.key, self.time])
+        return placed.select(*self.key, *named(_at=self.time, **self.totals))
+
 
 def totals_before(anchors: DataFrame, time: str, histories: Sequence[History]) -> DataFrame:
     """The distinct ``anchors`` with the totals of all ``histories`` before their ``time``; 0 without rows.
@@ -71,11 +76,8 @@ def as_of_join(
     therefore still gets the older version.
     """
     version = F.struct("valid_from", *ties, "valid_to", F.struct(*columns).alias("content"))
-    steps = with_whole_key(versions, [*key, "valid_from"]).select(
-        *key, *named(_at="valid_from", _is_version="true", _version=version)
-    )
-    timeline = union_all([anchors.withColumn("_at", F.col(time)), steps])
-    latest = running(timeline, key, "_at", ["_is_version"], ["_version"], F.max).where("_is_version IS NULL")
+    changes = with_whole_key(versions, [*key, "valid_from"]).select(*key, *named(_at="valid_from", _version=version))
+    latest = running(anchors.withColumn("_at", F.col(time)), key, ["_at"], ["_version"], F.max, changes)
     in_force = (f"if(_version.valid_to < _at, NULL, _version.content.{column}) AS {column}" for column in columns)
     return latest.selectExpr(*anchors.columns, *in_force)
 
@@ -86,12 +88,5 @@ def _readings(anchors: DataFrame, time: str, key: Sequence[str], histories: Sequ
     probes = anchors.selectExpr("*", f"explode(array({lags})) AS _lag").selectExpr(
         "*", f"timestamp_micros(unix_micros({time}) - _lag) AS _at"
     )
-    steps = [
-        with_whole_key(history.rows, [*key, history.time]).select(
-            *key, *named(_at=history.time, _is_history="true", **history.totals)
-        )
-        for history in histories
-    ]
     measures = [name for history in histories for name in history.totals]
-    totals = running(union_all([probes, *steps]), key, "_at", ["_is_history"], measures)
-    return totals.where("_is_history IS NULL").drop("_at", "_is_history")
+    return running(probes, key, ["_at"], measures, steps=union_all(history.steps() for history in histories))

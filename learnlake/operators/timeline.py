@@ -1,11 +1,12 @@
-"""Window functions over each key's rows in time order, even for keys too large for one task.
+"""Window functions over each key's ordered rows, even for keys too large for one task.
 
-A plain window partitioned by the key sorts all of a key's rows in one task. Here the keys are counted first,
-and the timelines of the large ones are cut into slices that are processed independently. What a slice needs
-to know about the others is worked out on one summary row per slice and handed to it as one extra row. A task
-therefore sees one slice of a large key, or that key's summaries, about 53,000 per year at most.
+A plain window partitioned by the key sorts all of a key's rows in one task. Here the keys are counted first.
+The rows of the large ones are cut into slices of similar size, as in a distributed sort, so neither a busy
+key nor a burst at one instant stays together. What a slice needs to know about the others is worked out on
+one summary row per slice and handed to it as one extra row. Slices are then processed independently.
 
-Which keys are sliced affects only how the work is spread, never the result.
+Which keys are sliced, and where, affects only how the work is spread, never the result. All orders are
+ascending with nulls first.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.operators.frames import named, union_all
-
-SLICE_SECONDS = 600
+from learnlake.runtime.scratch import materialize
 
 # Of the keys with more than LARGE_KEY_ROWS rows, the largest SLICED_KEYS are sliced. Any other key is
 # either small or holds less than one part in SLICED_KEYS of all rows.
@@ -26,58 +26,62 @@ SLICED_KEYS = 10_000
 def running(
     rows: DataFrame,
     key: Sequence[str],
-    time: str,
-    ties: Sequence[str],
+    order: Sequence[str],
     measures: Sequence[str],
     combine: Callable[[str], Column] = F.sum,
+    steps: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace each measure by its aggregate over the key's rows up to and including this one.
+    """Give each row the aggregates of the ``measures`` over its key's rows up to and including itself.
 
-    Rows are ordered by ``time`` and then ``ties``, nulls first. ``combine`` must be an aggregate that can
-    be applied to its own results, such as ``sum``, ``min`` or ``max``.
+    Args:
+        combine: An aggregate that can be applied to its own results, such as ``sum`` or ``max``.
+        steps: Further rows that count towards the aggregates of strictly later rows but are not returned.
     """
-
-    def opening_balances(sliced: DataFrame) -> DataFrame:
+    combined = [combine(measure).alias(measure) for measure in measures]
+    marked = rows.selectExpr("*", "false AS _is_step")
+    if steps is not None:
+        marked = union_all([marked, steps.selectExpr("*", "true AS _is_step")])
+    places = [*order, "_is_step"]
+
+    def with_opening_balances(large: DataFrame) -> DataFrame:
+        if steps is not None:
+            merged_steps = large.where("_is_step").groupBy(*key, *places).agg(*combined)
+            large = union_all([large.where("NOT _is_step"), merged_steps])
+        sliced = _sliced(large, key, places)
         earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            sliced.groupBy(*key, "_slice")
-            .agg(*(combine(measure).alias(measure) for measure in measures))
-            .withColumns({measure: combine(measure).over(earlier_slices) for measure in measures})
-        )
-
-    so_far = (
-        Window.partitionBy(*key, "_slice")
-        .orderBy("_is_row", time, *ties)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+        totals = sliced.groupBy(*key, "_slice").agg(*combined)
+        balances = totals.withColumns({measure: combine(measure).over(earlier_slices) for measure in measures})
+        return union_all([sliced, balances])
+
+    # A balance is null in all of the places, which puts it at the start of its slice.
+    in_order = Window.partitionBy(*key, "_slice").orderBy(*places)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        _in_slices(rows, key, time, opening_balances)
+        _with_large_keys_sliced(marked, key, with_opening_balances)
         .withColumns({measure: combine(measure).over(so_far) for measure in measures})
-        .where("_is_row")
-        .drop("_slice", "_is_row")
+        .where("NOT _is_step")
+        .drop("_slice", "_is_step")
     )
 
 
-def number_in_time(rows: DataFrame, key: Sequence[str], time: str, ties: Sequence[str], name: str) -> DataFrame:
-    """Count each key's rows from 1 by ``time`` and then ``ties``, as ``row_number`` would."""
-    return running(rows.withColumn(name, F.lit(1)), key, time, ties, [name])
+def number_within(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Count each key's rows from 1, as ``row_number`` would."""
+    return running(rows.withColumn(name, F.lit(1)), key, order, [name])
 
 
-def with_following(
-    rows: DataFrame, key: Sequence[str], time: str, ties: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the ``value`` of the key's next row by ``time`` and then ``ties``, as ``lead`` would."""
+def with_following(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the ``value`` of the key's next row, as ``lead`` would. Rows that tie must agree in that value."""
 
-    def next_slice_starts(sliced: DataFrame) -> DataFrame:
-        return (
-            sliced.groupBy(*key, "_slice")
-            .agg(*named(_value=F.min_by("_value", F.struct(time, *ties))))
-            .withColumn("_value", F.lead("_value").over(Window.partitionBy(*key).orderBy("_slice")))
-        )
+    def with_next_slice_starts(large: DataFrame) -> DataFrame:
+        sliced = _sliced(large, key, order)
+        starts = sliced.groupBy(*key, "_slice").agg(*named(_value=F.min_by("_value", F.struct(*order))))
+        next_start = F.lead("_value").over(Window.partitionBy(*key).orderBy("_slice"))
+        return union_all([sliced, starts.withColumn("_value", next_start)])
 
-    in_order = Window.partitionBy(*key, "_slice").orderBy(F.asc_nulls_last("_is_row"), time, *ties)
+    marked = rows.selectExpr("*", f"{value} AS _value", "true AS _is_row")
+    in_order = Window.partitionBy(*key, "_slice").orderBy(F.asc_nulls_last("_is_row"), *order)
     return (
-        _in_slices(rows.withColumn("_value", F.col(value)), key, time, next_slice_starts)
+        _with_large_keys_sliced(marked, key, with_next_slice_starts)
         .withColumn(name, F.lead("_value").over(in_order))
         .where("_is_row")
         .drop("_slice", "_is_row", "_value")
@@ -86,21 +90,25 @@ def with_following(
 
 def validity_periods(versions: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Add ``valid_from``, ``valid_to`` and ``is_current``: each version holds until the key's next one."""
-    periods = with_following(versions, key, time, [], value=time, name="valid_to")
+    periods = with_following(versions, key, [time], value=time, name="valid_to")
     return periods.withColumns({"valid_from": F.col(time), "is_current": F.isnull("valid_to")})
 
 
-def _in_slices(
-    rows: DataFrame, key: Sequence[str], time: str, extra_rows: Callable[[DataFrame], DataFrame]
+def _with_large_keys_sliced(
+    rows: DataFrame, key: Sequence[str], slice_up: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The rows, marked by ``_is_row``, each in its ``_slice``, and the ``extra_rows`` for the large keys."""
+    """The rows of small keys in a single ``_slice`` each, and whatever ``slice_up`` makes of the others."""
     key_hash = f"xxhash64({', '.join(key)})"
     sizes = rows.groupBy(*named(key_hash=key_hash)).agg(*named(size="count(*)"))
     large = sizes.where(f"size > {LARGE_KEY_ROWS}").orderBy(F.desc("size")).take(SLICED_KEYS)
+    unsliced = rows.selectExpr("*", "0 AS _slice")
     if not large:
-        return rows.selectExpr("*", "0L AS _slice", "true AS _is_row")
-    is_large = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in large)})"
-    sliced = rows.selectExpr(
-        "*", f"if({is_large}, unix_seconds({time}) div {SLICE_SECONDS}, 0) AS _slice", "true AS _is_row"
-    )
-    return union_all([sliced, extra_rows(sliced.where(is_large))])
+        return unsliced
+    is_large = F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in large)})")
+    return union_all([unsliced.where(~is_large), slice_up(rows.where(is_large))])
+
+
+def _sliced(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the ranges of the order. Their bounds are sampled, so they are written down before any reuse."""
+    ranges = rows.repartitionByRange(*key, *order, F.xxhash64(*rows.columns))
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")

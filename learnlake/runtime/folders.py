@@ -36,6 +36,12 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def required(self) -> "Folder":
+        """The same path, after making sure that it exists. Spark reads some missing paths as empty."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        return self
+
     def create(self) -> None:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import hash_id
-from learnlake.operators.timeline import number_in_time
+from learnlake.operators.timeline import number_within
 from learnlake.tables import silver
 from learnlake.vocabulary import PRACTICE_EVENT, TUTORING_EVENT
 
@@ -54,11 +54,10 @@ def grade(answers: DataFrame, questions: DataFrame) -> DataFrame:
 
 def grade_attempts(events: DataFrame, questions: DataFrame) -> DataFrame:
     """Every submitted answer, graded and numbered among the learner's attempts at that question."""
-    numbered = number_in_time(
+    numbered = number_within(
         submitted_answers(events).withColumnRenamed("event_time", "attempt_time"),
         key=["user_id", "question_id"],
-        time="attempt_time",
-        ties=["event_id", "answer_position"],
+        order=["attempt_time", "event_id", "answer_position"],
         name="attempt_number",
     )
     attempt_id = hash_id("event_id", "question_id", "attempt_number")

@@ -53,7 +53,7 @@ class Warehouse:
     def link(self, table: Table, path: str) -> None:
         """Create a table that starts with the Parquet data at ``path``, without copying or ever changing it."""
         self._use_namespace(table.layer)
-        self._register(table, Folder(self.spark, path).qualified().path, f"({table.schema})")
+        self._register(table, Folder(self.spark, path).required().qualified().path, f"({table.schema})")
 
     def exists(self, table: Table) -> bool:
         """Is the table there? One that only the catalog has forgotten, as in a new local session, is."""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from learnlake.operators.frames import spread
 from learnlake.operators.joins import lookup, not_matching
-from learnlake.operators.timeline import number_in_time, with_following
+from learnlake.operators.point_in_time import as_of_join
+from learnlake.operators.timeline import number_within, with_following
 from tests.support.frames import physical_plan
 
 ROWS = 90_000
@@ -13,7 +14,7 @@ ROWS = 90_000
 
 @pytest.fixture
 def skewed(spark, configure):
-    """Thresholds are scaled down to the test's size, and nothing is small enough to broadcast."""
+    """The hot key's rows all share one instant. Thresholds are scaled down, and nothing may be broadcast."""
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -24,7 +25,7 @@ def skewed(spark, configure):
         }
     )
     return spark.range(0, ROWS, 1, 16).selectExpr(
-        "id", "if(id % 3 = 0, 'hot', string(id % 5000)) AS key", "timestamp_seconds(id * 10) AS time"
+        "id", "if(id % 3 = 0, 'hot', string(id % 5000)) AS key", "timestamp_seconds(id % 3 * id) AS time"
     )
 
 
@@ -34,11 +35,16 @@ def largest_task_share(rows, column: str) -> float:
 
 
 def test_numbering_spreads_a_hot_key(skewed):
-    assert largest_task_share(number_in_time(skewed, ["key"], "time", [], "number"), "number") < 0.1
+    assert largest_task_share(number_within(skewed, ["key"], ["time", "id"], "number"), "number") < 0.1
 
 
 def test_looking_ahead_spreads_a_hot_key(skewed):
-    assert largest_task_share(with_following(skewed, ["key"], "time", [], "id", "next"), "next") < 0.1
+    assert largest_task_share(with_following(skewed, ["key"], ["time", "id"], "id", "next"), "next") < 0.1
+
+
+def test_an_as_of_join_spreads_a_hot_key(skewed):
+    versions = skewed.selectExpr("key", "time - INTERVAL 1 DAY AS valid_from", "time AS valid_to", "1 AS version")
+    assert largest_task_share(as_of_join(skewed, versions, ["key"], "time", ["version"]), "version") < 0.1
 
 
 def test_a_lookup_in_an_aggregate_spreads_a_hot_key(skewed):

@@ -16,15 +16,17 @@ SCHEMA = "id int, user string, topic string, time timestamp, amount int"
 
 
 @pytest.fixture(autouse=True, params=[0, 1, 100], ids=lambda keys: f"{keys} keys sliced")
-def slicing(request, monkeypatch):
+def slicing(request, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(timeline, "LARGE_KEY_ROWS", 0)
     monkeypatch.setattr(timeline, "SLICED_KEYS", request.param)
 
 
 def random_rows(seed: int, count: int) -> list[tuple]:
-    """Rows whose times collide, straddle slice boundaries and lie exactly a week apart; some are null."""
+    """Rows whose times collide, differ by a microsecond or lie exactly a week apart; some are null."""
     pick = random.Random(seed).choice
-    times = [at(days=days, minutes=minutes) + ticks * TICK for days in (0, 7) for minutes in (0, 10, 95) for ticks in (-1, 0, 1)]
+    moments = [at(days=days, minutes=minutes) for days in (0, 7) for minutes in (0, 10, 95)]
+    times = [moment + ticks * TICK for moment in moments for ticks in (-1, 0, 1)]
     users = ["hot", "hot", "hot", "a", "b", None]
     return [(index, pick(users), pick("xy"), pick([*times, None]), pick([None, 1, 5, -2])) for index in range(count)]
 
@@ -35,7 +37,7 @@ def in_time_order(rows: list[tuple], user: str | None) -> list[tuple]:
 
 def test_rows_are_numbered_like_row_number(spark):
     rows = random_rows(1, 200)
-    numbered = timeline.number_in_time(literal_rows(spark, rows, SCHEMA), ["user"], "time", ["id"], "number")
+    numbered = timeline.number_within(literal_rows(spark, rows, SCHEMA), ["user"], ["time", "id"], "number")
     assert values_of(numbered) == [(*row, in_time_order(rows, row[1]).index(row) + 1) for row in rows]
 
 
@@ -46,13 +48,14 @@ def test_the_following_value_is_found_like_lead(spark):
         later = in_time_order(rows, row[1])
         return next((other[4] for other in later[later.index(row) + 1 :]), None)
 
-    found = timeline.with_following(literal_rows(spark, rows, SCHEMA), ["user"], "time", ["id"], "amount", "next")
+    found = timeline.with_following(literal_rows(spark, rows, SCHEMA), ["user"], ["time", "id"], "amount", "next")
     assert values_of(found) == [(*row, following(row)) for row in rows]
 
 
 def test_periods_neither_overlap_nor_leave_gaps(spark):
     versions = literal_rows(spark, [("u", at(days=9)), ("u", at()), ("v", at())], "user string, time timestamp")
-    assert values_of(timeline.validity_periods(versions, ["user"], "time"), "user", "valid_from", "valid_to", "is_current") == [
+    periods = timeline.validity_periods(versions, ["user"], "time")
+    assert values_of(periods, "user", "valid_from", "valid_to", "is_current") == [
         ("u", at(), at(days=9), False),
         ("u", at(days=9), None, True),
         ("v", at(), None, True),
@@ -93,7 +96,8 @@ def test_the_version_in_force_equals_that_of_a_range_join(spark):
     def expected(anchor):
         _, user, _, time, _ = anchor
         known = [version for version in versions if user and time and version[0] == user]
-        return *anchor, max((n for _, start, end, n in known if start < time and (not end or end >= time)), default=None)
+        in_force = [number for _, start, end, number in known if start < time and (not end or end >= time)]
+        return *anchor, max(in_force, default=None)
 
     history = literal_rows(spark, versions, "user string, valid_from timestamp, valid_to timestamp, version int")
     found = as_of_join(literal_rows(spark, anchors, SCHEMA), history, ["user"], "time", ["version"], ties=["version"])

@@ -81,6 +81,11 @@ def test_linked_data_is_never_changed(spark, warehouse, scores, tmp_path):
     assert values_of(spark.read.parquet(outside)) == [("a", 1)]
 
 
+def test_a_missing_path_cannot_be_linked(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.link(SCORES, str(tmp_path / "misspelt"))
+
+
 def test_only_missing_columns_are_added(warehouse, new_warehouse, scores):
     warehouse.replace(SCORES.without("score"), scores(a=1))
     reopened = new_warehouse(warehouse.root.path)
