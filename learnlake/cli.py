@@ -2,11 +2,12 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from learnlake.jobs import audit, gates, ingest, layers, maintenance, processing
 from learnlake.jobs.export import export_dashboard
@@ -21,7 +22,7 @@ from learnlake.sources.topic import archived_messages, broker_messages
 from learnlake.sources.warehouse import Warehouse
 from learnlake.streaming.ingest import ingest_events, route_by_lateness
 from learnlake.streaming.practice import grade_live_answers, track_daily_progress
-from learnlake.tables import CORE_TABLES, bronze, silver
+from learnlake.tables import CORE_TABLES, bronze, quality, silver
 from learnlake.vocabulary import EVENT_SOURCES
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,8 @@ EXIT_OK, EXIT_ERROR, EXIT_BLOCKED = 0, 1, 3
 
 _SHOWN_ROWS = 100
 
+Outcome = Verdict | DataFrame | str | None
+
 
 @dataclass(frozen=True)
 class Call:
@@ -48,9 +51,11 @@ class Call:
 
 @dataclass(frozen=True)
 class Command:
+    """A job's purpose, how to run it, and its positional ``arguments`` with their meanings."""
+
     purpose: str
-    run: Callable[[Call], Verdict | DataFrame | str | None]
-    folder: str | None = None
+    run: Callable[[Call], Outcome]
+    arguments: Mapping[str, str] = field(default_factory=dict)
     reads_topic: bool = False
 
 
@@ -69,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return EXIT_BLOCKED if isinstance(outcome, Verdict) and not outcome.passed else EXIT_OK
 
 
-def _stage(job: Callable[[Warehouse, Settings], Verdict | DataFrame | str]) -> Callable[[Call], Verdict | DataFrame | str]:
+def _stage(job: Callable[[Warehouse, Settings], Outcome]) -> Callable[[Call], Outcome]:
     return lambda call: job(call.warehouse, call.settings)
 
 
@@ -99,6 +104,12 @@ def _grade_stream(call: Call) -> None:
     grade_live_answers(call.warehouse, call.messages, call.warehouse.read(silver.QUESTION_BANK))
 
 
+def _release(call: Call) -> DataFrame:
+    table, rule = call.options.table, call.options.rule
+    which = (F.col("source_table") == table) & (F.col("failed_rule") == rule)
+    return maintenance.release_quarantined(call.warehouse, quality.QUARANTINE_OF_LAYER[table.split(".")[0]], which)
+
+
 def _update_question_catalog(call: Call) -> DataFrame:
     catalog = maintenance.update_question_catalog(call.warehouse, call.warehouse.read(silver.QUESTION_BANK))
     return catalog.groupBy("merge_action").count()
@@ -124,24 +135,24 @@ def _superseded_folders(call: Call) -> str:
     return "\n".join(folder for table in CORE_TABLES for folder in call.warehouse.superseded_folders(table))
 
 
-_DELIVERY = "folder of delivered JSON files, with one subfolder per raw table"
+_DELIVERY = {"folder": "folder of delivered JSON files, with one subfolder per raw table"}
 
 COMMANDS = {
     "provision": Command("create the missing namespaces and tables", lambda call: provision(call.warehouse)),
     "import-raw": Command(
         "start Bronze from raw Parquet tables",
         lambda call: ingest.import_raw_tables(call.warehouse, call.options.folder),
-        folder="folder that holds <table>.parquet for each raw table",
+        {"folder": "folder that holds <table>.parquet for each raw table"},
     ),
     "ingest-files": Command(
         "insert delivered records whose key Bronze lacks",
         lambda call: ingest.ingest_delivery(call.warehouse, call.options.folder),
-        folder=_DELIVERY,
+        _DELIVERY,
     ),
     "append-files": Command(
         "append all delivered records to Bronze, repeats included",
         lambda call: ingest.append_delivery(call.warehouse, call.options.folder),
-        folder=_DELIVERY,
+        _DELIVERY,
     ),
     "ingest-stream": Command(
         "drain the topic into Bronze",
@@ -170,6 +181,11 @@ COMMANDS = {
     "purge-test-events": Command(
         "delete the stream's test traffic from Bronze", lambda call: maintenance.purge_test_events(call.warehouse)
     ),
+    "release": Command(
+        "release the quarantine entries of one rule",
+        _release,
+        {"table": "the audited table, such as bronze.question_bank", "rule": "the rule whose entries to release"},
+    ),
     "update-question-catalog": Command("upsert each question's newest version", _update_question_catalog),
     "regrade-attempts": Command("refresh the attempts after late events", _regrade_attempts),
     "rebuild-learners": Command("replace the learner dimension by the current profiles", _rebuild_learners),
@@ -194,8 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, command in COMMANDS.items():
         job = jobs.add_parser(name, parents=[common], help=command.purpose, description=command.purpose)
-        if command.folder:
-            job.add_argument("folder", help=command.folder)
+        for argument, meaning in command.arguments.items():
+            job.add_argument(argument, help=meaning)
         if command.reads_topic:
             source = job.add_mutually_exclusive_group(required=True)
             source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read a Kafka topic")

@@ -1,6 +1,6 @@
 """How well each learner knows each concept, judged from all the evidence about them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import hash_id
@@ -10,7 +10,6 @@ from learnlake.operators.frames import named
 from learnlake.silver.evidence import PRACTICE
 from learnlake.tables import gold
 
-STATE_VERSION = 1
 CALCULATION_VERSION = "prototype_weighted_v1"
 
 # A concept is weak below this mastery, and at risk from this struggle risk.
@@ -25,6 +24,12 @@ _MEASURES = {
     "difficulty": "perceived_difficulty_score",
     "confusion": "CAST(still_confused AS int)",
 }
+_TOTALS = {
+    **{f"{name}_sum": f"sum({value})" for name, value in _MEASURES.items()},
+    **{f"{name}_count": f"count({value})" for name, value in _MEASURES.items()},
+    "mistakes": "count_if(NOT is_correct)",
+    "evidence_count": "count(*)",
+}
 
 _PRACTICE = Ratio("practice_sum", "practice_count")
 _UNDERSTANDING = Ratio("understanding_sum", "10 * understanding_count")
@@ -39,24 +44,43 @@ RISK = weighted_ratio(
     [(Ratio("difficulty_units", str(SCORE_UNITS)), 6), (Ratio("mastery_units", str(SCORE_UNITS)).complement(), 4)]
 )
 
+_LEARNER_CONCEPT = ("user_id", "taxonomy_id")
+
 
 def concept_state(evidence: DataFrame, learners: DataFrame, topics: DataFrame) -> DataFrame:
     """Mastery, difficulty and struggle risk per learner and concept, valid from the last evidence.
 
     The ledger is aggregated once, on its own ids, so only the much smaller result meets the dimensions.
     """
-    totals = evidence.groupBy("user_id", "taxonomy_id").agg(
-        *named(
-            **{f"{name}_sum": f"sum({value})" for name, value in _MEASURES.items()},
-            **{f"{name}_count": f"count({value})" for name, value in _MEASURES.items()},
-            repeated_mistake_count="greatest(count_if(NOT is_correct) - 1, 0)",
-            last_practice_score="max_by(score, struct(evidence_time, evidence_id))"
-            f" FILTER (WHERE evidence_type = '{PRACTICE.name}')",
-            evidence_count="count(*)",
-            last_evidence_time="max(evidence_time)",
-        )
+    return _scored(_totals(evidence).selectExpr("*", "1 AS state_version", "NULL AS valid_to"), learners, topics)
+
+
+def concept_state_history(evidence: DataFrame, learners: DataFrame, topics: DataFrame) -> DataFrame:
+    """The state as it stood after every day that brought evidence; the last version is the current state.
+
+    Days are aggregated first, so a window holds one row per day, however much evidence there is.
+    """
+    by_day = Window.partitionBy(*_LEARNER_CONCEPT).orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = _totals(evidence, F.to_date("evidence_time").alias("day")).withColumns(
+        {
+            **{total: F.sum(total).over(so_far) for total in _TOTALS},
+            "last_practice_score": F.last("last_practice_score", ignorenulls=True).over(so_far),
+            "state_version": F.row_number().over(by_day),
+            "valid_to": F.lead("last_evidence_time").over(by_day),
+        }
     )
-    keyed = with_current_learner(totals, learners).join(topics.select("taxonomy_id", "topic_key"), "taxonomy_id")
+    return _scored(versions, learners, topics)
+
+
+def _totals(evidence: DataFrame, *also_by: Column) -> DataFrame:
+    last_score = f"max_by(score, struct(evidence_time, evidence_id)) FILTER (WHERE evidence_type = '{PRACTICE.name}')"
+    totals = named(**_TOTALS, last_practice_score=last_score, last_evidence_time="max(evidence_time)")
+    return evidence.groupBy(*_LEARNER_CONCEPT, *also_by).agg(*totals)
+
+
+def _scored(versions: DataFrame, learners: DataFrame, topics: DataFrame) -> DataFrame:
+    keyed = with_current_learner(versions, learners).join(topics.select("taxonomy_id", "topic_key"), "taxonomy_id")
     rounded = {"mastery_units": MASTERY.rounded_units(), "difficulty_units": DIFFICULTY.rounded_units()}
     state = keyed.withColumns(rounded).select(
         "*",
@@ -65,12 +89,11 @@ def concept_state(evidence: DataFrame, learners: DataFrame, topics: DataFrame) -
             difficulty_score=f"difficulty_units / {SCORE_UNITS}",
             confidence_score=_CONFIDENCE.rounded(),
             struggle_risk_score=RISK.rounded(),
-            concept_state_key=hash_id("user_id", "taxonomy_id", F.lit(str(STATE_VERSION))),
-            state_version=F.lit(STATE_VERSION),
+            repeated_mistake_count="greatest(mistakes - 1, 0)",
+            concept_state_key=hash_id(*_LEARNER_CONCEPT, "state_version"),
             state_calculation_version=F.lit(CALCULATION_VERSION),
             valid_from="last_evidence_time",
-            valid_to="NULL",
-            is_current="true",
+            is_current="valid_to IS NULL",
         ),
     )
     return gold.FACT_LEARNER_CONCEPT_STATE.conform(state)

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from learnlake.gold import mastery
 from learnlake.gold.dimensions import with_profile_in_force
 from learnlake.plans.derived import DerivedTables
 from learnlake.runtime.concurrency import run_concurrently
 from learnlake.runtime.scratch import materialize
+from learnlake.settings import Settings
 from learnlake.tables import bronze, gold
+from learnlake.vocabulary import EVENT_SOURCES
+
+_STATE_BOOKKEEPING = ("concept_state_key", "state_calculation_version")
 
 
 def dim_learner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,11 @@ def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return DerivedTables(spark, data_dir).plan(gold.FACT_LEARNING_SESSION)
 
 
+def sessions_including_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions in which practice submissions count as events too, so that those without tutoring appear."""
+    return DerivedTables(spark, data_dir, Settings(event_types=tuple(EVENT_SOURCES))).plan(gold.FACT_LEARNING_SESSION)
+
+
 def feedback_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings from before a practice, after it and from check-ins, in one shape."""
     return DerivedTables(spark, data_dir).plan(gold.FACT_LEARNING_FEEDBACK)
@@ -51,8 +61,13 @@ def validation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's mastery, difficulty and struggle risk per concept."""
-    state = DerivedTables(spark, data_dir).plan(gold.FACT_LEARNER_CONCEPT_STATE)
-    return state.drop("concept_state_key", "state_calculation_version")
+    return DerivedTables(spark, data_dir).plan(gold.FACT_LEARNER_CONCEPT_STATE).drop(*_STATE_BOOKKEEPING)
+
+
+def concept_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each learner's state per concept developed: one version for every day that brought evidence."""
+    inputs = DerivedTables(spark, data_dir).inputs(gold.FACT_LEARNER_CONCEPT_STATE)
+    return mastery.concept_state_history(*inputs).drop(*_STATE_BOOKKEEPING)
 
 
 def learner_overview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +96,7 @@ def profile_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = DerivedTables(spark, data_dir)
 
     def events() -> DataFrame:
-        admitted = tables.admitted(bronze.LEARNING_EVENTS)
+        admitted = tables.usable(bronze.LEARNING_EVENTS)
         return materialize(admitted.select("event_id", "user_id", "event_time"), "events")
 
     return with_profile_in_force(*run_concurrently(spark, events, lambda: tables.read(gold.DIM_LEARNER)))

@@ -1,6 +1,6 @@
 """Changes to single stored tables, outside the regular run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.gold.dimensions import learner_dimension
@@ -8,10 +8,11 @@ from learnlake.operators.dedupe import first_per_key
 from learnlake.operators.merge import unseen
 from learnlake.operators.numbering import dense_keys, surrogate_keys
 from learnlake.operators.timeline import validity_periods
+from learnlake.quality.quarantine import OPEN, RELEASED, held_records
 from learnlake.runtime.scratch import materialize
 from learnlake.silver.activity import attempt_changes, grade_attempts
 from learnlake.sources.warehouse import Warehouse
-from learnlake.tables import bronze, gold, silver
+from learnlake.tables import Table, bronze, gold, silver
 from learnlake.vocabulary import STREAM_SOURCE
 
 _HISTORY_COLUMNS = gold.DIM_LEARNER.columns_except(*gold.DIM_LEARNER_WITHOUT_HISTORY.columns)
@@ -22,6 +23,22 @@ def purge_test_events(warehouse: Warehouse) -> None:
     warehouse.delete(bronze.LEARNING_EVENTS, F.col("source_system") == STREAM_SOURCE)
 
 
+def release_quarantined(warehouse: Warehouse, quarantine: Table, which: Column) -> DataFrame:
+    """Release the open entries that match. Later audits of the same rows leave them released.
+
+    A record goes on only when none of its entries is open. Returns each table's held records before and after.
+    """
+    before = warehouse.read(quarantine)
+    released = before.where(which & (F.col("quarantine_status") == OPEN))
+    warehouse.update(quarantine, released.withColumn("quarantine_status", F.lit(RELEASED)), ["quarantine_status"])
+
+    def held_per_table(entries: DataFrame, count: str) -> DataFrame:
+        return held_records(entries).groupBy("source_table").agg(F.count("*").alias(count))
+
+    after = held_per_table(warehouse.read(quarantine), "held_after")
+    return held_per_table(before, "held_before").join(after, "source_table", "left").fillna(0)
+
+
 def update_question_catalog(warehouse: Warehouse, questions: DataFrame) -> DataFrame:
     """Upsert the highest version of each of the cleaned ``questions``, keeping stored creation times.
 

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnlake.jobs import audit, gates, layers, maintenance, processing, training
 from learnlake.ml.queries import FEATURE_HISTORIES
-from learnlake.plans.sandbox import sandbox
+from learnlake.plans.sandbox import sandbox, store_derived
+from learnlake.quality.audit import WARNING
 from learnlake.reports import sections
+from learnlake.runtime.concurrency import run_concurrently
 from learnlake.settings import Settings
 from learnlake.silver.feedback import TABLE_OF_STAGE
 from learnlake.sources.warehouse import Warehouse
@@ -28,6 +31,13 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(quality.BRONZE_QUARANTINE).drop(*_RUN_STAMPS)
 
 
+def held_after_releasing_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw records the quarantine holds back, before and after its mere warnings are released."""
+    warehouse = sandbox(spark, data_dir, bronze.TABLES)
+    audit.audit_bronze(warehouse, Settings())
+    return maintenance.release_quarantined(warehouse, quality.BRONZE_QUARANTINE, F.col("severity") == WARNING)
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit Bronze, build Silver from what was not quarantined, and give each table's size."""
     warehouse, settings = sandbox(spark, data_dir, bronze.TABLES), Settings()
@@ -110,8 +120,12 @@ def events_without_test_traffic(spark: SparkSession, data_dir: str) -> DataFrame
 
 def audited_silver(spark: SparkSession, data_dir: str, also: Sequence[Table] = ()) -> Warehouse:
     """A throwaway warehouse with Bronze, Silver, the results and quarantines of both, and ``also`` these tables."""
-    warehouse, settings = sandbox(spark, data_dir, [*bronze.TABLES, *silver.TABLES, *also]), Settings()
-    audit.audit_bronze(warehouse, settings)
+    warehouse, settings = sandbox(spark, data_dir, bronze.TABLES), Settings()
+    run_concurrently(
+        spark,
+        lambda: store_derived(warehouse, data_dir, [*silver.TABLES, *also]),
+        lambda: audit.audit_bronze(warehouse, settings),
+    )
     audit.audit_silver(warehouse, settings)
     return warehouse
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from learnlake.functions import ColumnOrName
 from learnlake.functions.identifiers import row_hash
 from learnlake.operators.frames import named, with_whole_key
+from learnlake.operators.joins import matching, not_matching
+from learnlake.runtime.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -25,16 +27,25 @@ def one_row_per_key(rows: DataFrame, key: Sequence[str], count_as: str | None =
 
     The row with the least ``row_hash`` wins. That hash ignores microseconds, so the time columns settle
     what is left, earliest first. ``count_as`` names an extra column for the key's number of input rows.
+
+    Repeated keys are found from the key columns alone. Only their rows are hashed and compared.
     """
-    times = [column for column, kind in rows.dtypes if kind == "timestamp"]
-    candidates = with_whole_key(rows, key).select(
-        *key, *named(_candidate=F.struct(row_hash(rows.columns), *times, F.struct("*").alias("_row")))
-    )
-    winners = candidates.groupBy(*key).agg(*named(_winner="min(_candidate)._row", _copies="count(*)"))
-    return winners.selectExpr("_winner.*", *([f"_copies AS {count_as}"] if count_as else []))
+    keyed = with_whole_key(rows, key)
+    repeated = materialize(repeated_values(keyed, key), "repeated_keys")
+    result = keyed.selectExpr("*", "1L AS _copies")
+    if not repeated.isEmpty():
+        result = not_matching(result, repeated).unionByName(_least_hashed_rows(matching(keyed, repeated), key))
+    return result.withColumnRenamed("_copies", count_as) if count_as else result.drop("_copies")
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str], nulls_repeat: bool = False) -> DataFrame:
     """The distinct values of ``columns`` that occur more than once; with nulls only if ``nulls_repeat``."""
     counted = rows if nulls_repeat else with_whole_key(rows, columns)
     return counted.groupBy(*columns).agg(*named(_copies="count(*)")).where("_copies > 1").drop("_copies")
+
+
+def _least_hashed_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    times = [column for column, kind in rows.dtypes if kind == "timestamp"]
+    ranked = F.struct(row_hash(rows.columns), *times, F.struct("*").alias("_row"))
+    winners = rows.select(*key, ranked.alias("_ranked")).groupBy(*key)
+    return winners.agg(*named(_winner="min(_ranked)._row", _copies="count(*)")).select("_winner.*", "_copies")

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_LEAST_BYTES_PER_TASK = 2**20
-_SPLIT_BYTES = 128 * 2**20
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
@@ -48,16 +45,3 @@ def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
 def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows in which no part of ``key`` is null. Unlike ``dropna``, the filter reaches the scan."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a table of a few modest files among the cores, ahead of work that is heavy per row.
-
-    A Parquet row group is read by one task however many cores are idle. A large table is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if size > cores * _SPLIT_BYTES or tasks < 2 * len(scan.inputFiles()) or tasks < 2:
-        return scan
-    return scan.repartition(tasks)

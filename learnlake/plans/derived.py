@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlake.plans.lineage import derive
+from learnlake.plans.lineage import derive, read_inputs
 from learnlake.quality.audit import passing_rows
 from learnlake.quality.bronze_rules import bronze_checklist
 from learnlake.quality.silver_rules import silver_checklist
@@ -19,8 +19,13 @@ from learnlake.sources.raw import read_raw
 from learnlake.sources.warehouse import Warehouse
 from learnlake.tables import RawTable, Table, gold, silver
 
-# These take shuffles to compute, and whatever needs them at all reads them several times.
-_ALWAYS_KEPT = (silver.PRACTICE_ATTEMPTS, silver.CONTENT_TAXONOMY, gold.DIM_LEARNER, gold.DIM_TOPIC)
+# Tables that take parsing or shuffles to compute and usually have several readers. Of the other Silver
+# tables, two have a single reader and the validations are a cheap lookup on the insights.
+_ALWAYS_KEPT = {*silver.TABLES, gold.DIM_LEARNER, gold.DIM_TOPIC} - {
+    silver.LEARNING_EVENTS,
+    silver.LEARNER_CONCEPT_EVIDENCE,
+    silver.VALIDATED_LEARNING_INSIGHTS,
+}
 
 
 class DerivedTables:
@@ -54,14 +59,14 @@ class DerivedTables:
             return read_raw(self.spark, self._data_dir, table)
         return derive(table, self, self.settings)
 
+    def inputs(self, table: Table) -> list[DataFrame]:
+        """What a table is derived from, for computing something else from the same inputs."""
+        return read_inputs(table, self, self.settings)
+
     def read_all(self, *tables: Table) -> list[DataFrame]:
         """Several tables, derived side by side."""
         return map_concurrently(self.spark, self.read, tables)
 
-    def admitted(self, table: RawTable) -> DataFrame:
-        """The usable rows of a raw table without writing them down, for a reader that passes over them once."""
-        return passing_rows(bronze_checklist(table), self)
-
     def _read(self, table: Table) -> DataFrame:
         rows = self.plan(table)
         if table in self._keep and self._warehouse is not None:
@@ -71,5 +76,5 @@ class DerivedTables:
 
     def _usable(self, table: Table) -> DataFrame:
         if isinstance(table, RawTable):
-            return materialize(self.admitted(table), f"admitted_{table.name}")
+            return passing_rows(bronze_checklist(table), self)
         return passing_rows(silver_checklist(table, self.settings.event_types), self)

@@ -21,12 +21,22 @@ Lineage = dict[Table, tuple[Callable[..., DataFrame], list[Table]]]
 
 def derive(table: Table, tables: TableReader, settings: Settings, **options) -> DataFrame:
     """Compute a table from its inputs in ``tables``. The ``options`` go to its transformation."""
-    transform, inputs = (_silver_lineage(settings) | _gold_lineage(tables))[table]
+    transform, _ = _lineage(tables, settings)[table]
+    return transform(*read_inputs(table, tables, settings), **options)
+
+
+def read_inputs(table: Table, tables: TableReader, settings: Settings) -> list[DataFrame]:
+    """The inputs of a table's transformation, fetched side by side."""
 
     def fetch(source: Table) -> DataFrame:
         return tables.read(source) if source.layer == table.layer else tables.usable(source)
 
-    return transform(*map_concurrently(tables.spark, fetch, inputs), **options)
+    _, sources = _lineage(tables, settings)[table]
+    return map_concurrently(tables.spark, fetch, sources)
+
+
+def _lineage(tables: TableReader, settings: Settings) -> Lineage:
+    return _silver_lineage(settings) | _gold_lineage(tables)
 
 
 def _silver_lineage(settings: Settings) -> Lineage:

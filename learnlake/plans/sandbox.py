@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from learnlake.plans.derived import DerivedTables
-from learnlake.runtime.scratch import scratch_folder
+from learnlake.runtime.scratch import scratch_folder, scratch_scope
 from learnlake.sources.raw import raw_path
 from learnlake.sources.warehouse import Warehouse
 from learnlake.tables import RawTable, Table
@@ -21,11 +21,16 @@ def sandbox(spark: SparkSession, data_dir: str, tables: Sequence[Table] = ()) ->
     for table in tables:
         if isinstance(table, RawTable):
             warehouse.link(table, raw_path(data_dir, table.name))
-    derived = [table for table in tables if not isinstance(table, RawTable)]
-    DerivedTables(spark, data_dir, keep=derived, warehouse=warehouse).read_all(*derived)
+    store_derived(warehouse, data_dir, [table for table in tables if not isinstance(table, RawTable)])
     return warehouse
 
 
+def store_derived(warehouse: Warehouse, data_dir: str, tables: Sequence[Table]) -> None:
+    """Fill ``tables`` with what a first run on the raw tables would store, without running the jobs before them."""
+    with scratch_scope(warehouse.spark):
+        DerivedTables(warehouse.spark, data_dir, keep=tables, warehouse=warehouse).read_all(*tables)
+
+
 def _drop_namespaces(warehouse: Warehouse) -> None:
     """Take a sandbox's names out of a catalog that outlives the session, if the session is still running."""
     if SparkSession.getActiveSession() is None:

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from learnlake.operators.dedupe import one_row_per_key, repeated_values
-from learnlake.operators.frames import spread, with_whole_key
+from learnlake.operators.dedupe import one_row_per_key
 from learnlake.plans.lineage import derive
-from learnlake.quality.quarantine import without_quarantined
+from learnlake.quality.quarantine import held_records, without_held
 from learnlake.runtime.concurrency import map_concurrently, once_per_item
-from learnlake.runtime.scratch import materialize
+from learnlake.runtime.scratch import materialize, scratch_scope
 from learnlake.settings import Settings
+from learnlake.sources.parquet import spread
 from learnlake.sources.raw import with_payload
 from learnlake.sources.warehouse import Warehouse
 from learnlake.tables import RawTable, Table, gold, quality
@@ -22,17 +22,25 @@ class StoredTables:
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.usable = once_per_item(self._usable)
+        self._held_in_layer = once_per_item(self._held)
 
     def read(self, table: Table) -> DataFrame:
         return self.warehouse.read(table)
 
-    def _usable(self, table: Table) -> DataFrame:
-        rows = self._not_quarantined(self.read(table), table)
-        return with_payload(rows, table) if isinstance(table, RawTable) else rows
+    def usable(self, table: Table) -> DataFrame:
+        if isinstance(table, RawTable):
+            return with_payload(self._admitted(table), table)
+        return self._not_held(self.read(table), table)
 
-    def _not_quarantined(self, rows: DataFrame, table: Table) -> DataFrame:
-        return without_quarantined(rows, table, self.read(quality.QUARANTINE_OF_LAYER[table.layer]))
+    def _admitted(self, table: RawTable) -> DataFrame:
+        return self._not_held(spread(self.read(table)), table)
+
+    def _not_held(self, rows: DataFrame, table: Table) -> DataFrame:
+        return without_held(rows, table, self._held_in_layer(table.layer))
+
+    def _held(self, layer: str) -> DataFrame:
+        """Written down without the entries' bulky copies, so that Spark can tell whether to broadcast them."""
+        return materialize(held_records(self.read(quality.QUARANTINE_OF_LAYER[layer])), "held_records")
 
 
 class _RebuiltTables(StoredTables):
@@ -43,16 +51,17 @@ class _RebuiltTables(StoredTables):
         self._stale = stale
         self._settings = settings
         self._rebuild_once = once_per_item(self._rebuild)
+        self._admitted_once = once_per_item(self._admitted_with_unique_key)
 
     def read(self, table: Table) -> DataFrame:
         return self._rebuild_once(table) if table in self._stale else super().read(table)
 
-    def _usable(self, table: Table) -> DataFrame:
-        """Several Silver tables come from each raw one, so its payloads are parsed once and written down."""
-        if not isinstance(table, RawTable):
-            return super()._usable(table)
-        admitted = _with_unique_key(self._not_quarantined(spread(self.read(table)), table), table)
-        return materialize(with_payload(admitted, table), f"admitted_{table.name}")
+    def _admitted(self, table: RawTable) -> DataFrame:
+        return self._admitted_once(table)
+
+    def _admitted_with_unique_key(self, table: RawTable) -> DataFrame:
+        """Released or unaudited records can bring back null and repeated keys."""
+        return one_row_per_key(super()._admitted(table), table.key)
 
     def _rebuild(self, table: Table) -> DataFrame:
         keeps_its_keys = table in gold.DIMENSIONS and self.warehouse.exists(table)
@@ -67,11 +76,5 @@ def rebuild(warehouse: Warehouse, tables: Sequence[Table], settings: Settings) -
     Dimensions are upserted. Every other table is derived whole, so replacing its contents updates the known
     keys, inserts the new ones, and also drops rows that a late or quarantined record has superseded.
     """
-    map_concurrently(warehouse.spark, _RebuiltTables(warehouse, tables, settings).read, tables)
-
-
-def _with_unique_key(rows: DataFrame, table: RawTable) -> DataFrame:
-    """Released or unaudited records can bring back repeated keys. Only then are whole rows shuffled."""
-    if repeated_values(rows.select(*table.key), table.key).isEmpty():
-        return with_whole_key(rows, table.key)
-    return one_row_per_key(rows, table.key)
+    with scratch_scope(warehouse.spark):
+        map_concurrently(warehouse.spark, _RebuiltTables(warehouse, tables, settings).read, tables)

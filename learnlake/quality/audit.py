@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import record_id, row_json
-from learnlake.operators.frames import literal_rows, named, row_counts, spread, union_all
+from learnlake.operators.frames import literal_rows, named, row_counts, union_all
 from learnlake.operators.joins import flag_matching, not_matching
 from learnlake.quality.quarantine import record_key
 from learnlake.quality.rules import Checklist, NotEmptyRule, Rule, SetRule, any_of, unless
 from learnlake.runtime.concurrency import map_concurrently
 from learnlake.runtime.scratch import materialize
+from learnlake.sources.parquet import spread
 from learnlake.sources.raw import with_payload
 from learnlake.tables import RawTable, Table, TableReader
 

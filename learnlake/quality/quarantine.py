@@ -13,7 +13,7 @@ from learnlake.functions.identifiers import hash_id, record_id
 from learnlake.operators.joins import not_matching
 from learnlake.tables import Table, quality, silver
 
-OPEN = "OPEN"
+OPEN, RELEASED = "OPEN", "RELEASED"
 
 
 def record_key(table: Table) -> tuple[str, ...]:
@@ -33,8 +33,12 @@ def quarantine_entries(failures: DataFrame, detected_at: datetime) -> DataFrame:
     return quality.BRONZE_QUARANTINE.conform(entries).dropDuplicates(["quarantine_id"])
 
 
-def without_quarantined(rows: DataFrame, table: Table, quarantine: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose record has no open entry, whatever the entry's severity."""
-    held = quarantine.where(f"source_table = '{table.qualified_name}' AND quarantine_status = '{OPEN}'")
-    identified = rows.withColumn("record_id", record_id(record_key(table)))
-    return not_matching(identified, held.select("record_id").distinct()).drop("record_id")
+def held_records(quarantine: DataFrame) -> DataFrame:
+    """The records that have an open entry, whatever its severity."""
+    return quarantine.where(f"quarantine_status = '{OPEN}'").select("source_table", "record_id").distinct()
+
+
+def without_held(rows: DataFrame, table: Table, held: DataFrame) -> DataFrame:
+    """The rows of ``table`` that belong to none of the ``held`` records."""
+    held_here = held.where(f"source_table = '{table.qualified_name}'").select("record_id")
+    return not_matching(rows.withColumn("record_id", record_id(record_key(table))), held_here).drop("record_id")

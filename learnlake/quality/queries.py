@@ -56,7 +56,7 @@ def bronze_admitted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def records(table: RawTable) -> DataFrame:
         identity = named(source_table=f"'{table.qualified_name}'", record_id=record_id(table.key))
-        return tables.admitted(table).select(*identity, *named(record_time=table.own_time), "ingestion_time")
+        return tables.usable(table).select(*identity, *named(record_time=table.own_time), "ingestion_time")
 
     return union_all(map_concurrently(spark, records, bronze.TABLES))
 
@@ -70,7 +70,7 @@ def misrouted_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that admission alone routes wrongly: timely but held back, or too late but let through."""
     tables = DerivedTables(spark, data_dir)
     classified = lateness.classify_feedback(tables.read(bronze.LEARNING_FEEDBACK))
-    return lateness.violations(lateness.reconcile(classified, tables.admitted(bronze.LEARNING_FEEDBACK)))
+    return lateness.violations(lateness.reconcile(classified, tables.usable(bronze.LEARNING_FEEDBACK)))
 
 
 def silver_catalog_checks(spark: SparkSession, data_dir: str) -> DataFrame:

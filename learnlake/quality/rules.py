@@ -79,7 +79,7 @@ def one_of(column: str, allowed: Iterable[str]) -> str:
 
 def blank(text: str) -> str:
     """Null, empty or only spaces."""
-    return f"{text} IS NULL OR trim({text}) = ''"
+    return f"coalesce(trim({text}), '') = ''"
 
 
 def outside(bounds: dict[str, tuple[int, int | None]]) -> str:

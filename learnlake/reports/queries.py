@@ -6,7 +6,7 @@ from learnlake.ml import model
 from learnlake.ml.queries import FEATURE_HISTORIES, training_rows
 from learnlake.plans.derived import DerivedTables
 from learnlake.quality.lateness import classify_feedback
-from learnlake.reports import mastery, monitoring, sections
+from learnlake.reports import mastery, monitoring, practice, sections
 from learnlake.runtime.concurrency import run_concurrently
 from learnlake.silver.activity import grade, submitted_answers
 from learnlake.silver.taxonomy import question_subtopics, question_tree
@@ -52,7 +52,7 @@ def weakest_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every practised subtopic, ranked from the least mastered, from submissions and questions alone."""
     tables = DerivedTables(spark, data_dir)
     events, questions = run_concurrently(
-        spark, lambda: tables.admitted(bronze.LEARNING_EVENTS), lambda: tables.read(silver.QUESTION_BANK)
+        spark, lambda: tables.usable(bronze.LEARNING_EVENTS), lambda: tables.read(silver.QUESTION_BANK)
     )
     graded = grade(submitted_answers(events), questions)
     attributed = graded.join(question_subtopics(questions), list(silver.QUESTION_BANK.key))
@@ -65,6 +65,17 @@ def mastery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mastery.mastery_rollup(*inputs)
 
 
+def repeated_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions that each learner got wrong more than once, and whether they have overcome them."""
+    return practice.repeated_mistakes(DerivedTables(spark, data_dir).usable(silver.PRACTICE_ATTEMPTS))
+
+
+def question_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question version's first-attempt results, its most tempting wrong option and a doubt about its key."""
+    tables = DerivedTables(spark, data_dir)
+    return practice.question_performance(tables.usable(silver.PRACTICE_ATTEMPTS), tables.read(silver.QUESTION_BANK))
+
+
 def active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and trailing-week active learners and daily sessions, over all raw events."""
     return monitoring.active_learners(read_raw(spark, data_dir, bronze.LEARNING_EVENTS))

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ Result = TypeVar("Result")
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``work`` to a handful of items, one thread each, under the caller's job group and pool.
+    """Apply ``work`` to a handful of items, one thread each, in the caller's job group and context.
 
     Every call finishes before the first error, if any, is raised.
     """
@@ -21,7 +22,7 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
     if len(items) <= 1:
         return [work(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [call.result() for call in calls]
 
 

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -46,13 +48,20 @@ class Folder:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")
 
-    def create_temporary(self) -> None:
-        """Create a folder that did not exist before and have it removed when the application exits."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
+    def create_until_exit(self) -> None:
+        """Create a folder that did not exist before, and have it removed when the application exits."""
+        self._create_new()
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    @contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """Create a folder that did not exist before, and remove it at the end of the block."""
+        self._create_new()
+        try:
+            yield self
+        finally:
+            self._file_system.delete(self._hadoop_path, True)
+
     def mark_complete(self) -> None:
         self._file_system.createNewFile((self / "_SUCCESS")._hadoop_path)
 
@@ -73,6 +82,11 @@ class Folder:
     def newest_complete_version(self) -> "Folder | None":
         return next((version for version in reversed(self.versions()) if version.is_complete()), None)
 
+    def _create_new(self) -> None:
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+
     def _version_numbers(self) -> list[int]:
         if not self.exists():
             return []

@@ -7,6 +7,9 @@ itself and that goes away when the application exits.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,7 @@ from learnlake.runtime.folders import Folder
 
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = threading.Lock()
+_scope: ContextVar[Folder | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_directory(spark: SparkSession) -> str:
@@ -29,14 +33,18 @@ def shared_directory(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """An unused path in shared scratch space."""
-    directory = shared_directory(spark)
-    owner = (spark.sparkContext.applicationId, directory)
-    with _own_folders_lock:
-        if owner not in _own_folders:
-            root = Folder(spark, directory) / f"learnlake-{uuid.uuid4().hex}"
-            root.create_temporary()
-            _own_folders[owner] = root.path
-    return Folder(spark, _own_folders[owner]) / f"{label}-{uuid.uuid4().hex[:12]}"
+    return (_scope.get() or _application_folder(spark)) / f"{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block as soon as it ends. No result may still read from it."""
+    with scratch_folder(spark, "scope").temporary() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -49,3 +57,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    directory = shared_directory(spark)
+    owner = (spark.sparkContext.applicationId, directory)
+    with _own_folders_lock:
+        if owner not in _own_folders:
+            folder = Folder(spark, directory) / f"learnlake-{uuid.uuid4().hex}"
+            folder.create_until_exit()
+            _own_folders[owner] = folder.path
+    return Folder(spark, _own_folders[owner])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import hash_id
 from learnlake.operators.timeline import number_within
+from learnlake.runtime.scratch import materialize
 from learnlake.tables import silver
 from learnlake.vocabulary import PRACTICE_EVENT, TUTORING_EVENT
 
@@ -54,8 +55,10 @@ def grade(answers: DataFrame, questions: DataFrame) -> DataFrame:
 
 def grade_attempts(events: DataFrame, questions: DataFrame) -> DataFrame:
     """Every submitted answer, graded and numbered among the learner's attempts at that question."""
+    # Numbering reads the answers more than once, and their payloads should be parsed only once.
+    answers = materialize(submitted_answers(events), "answers")
     numbered = number_within(
-        submitted_answers(events).withColumnRenamed("event_time", "attempt_time"),
+        answers.withColumnRenamed("event_time", "attempt_time"),
         key=["user_id", "question_id"],
         order=["attempt_time", "event_id", "answer_position"],
         name="attempt_number",

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlake.plans.derived import DerivedTables
-from learnlake.silver import activity, catalog, evidence, feedback, insights, taxonomy
-from learnlake.tables import RawTable, bronze, silver
-from learnlake.vocabulary import AFTER_PRACTICE, BEFORE_PRACTICE, CHECK_IN
+from learnlake.silver import evidence, taxonomy
+from learnlake.tables import silver
 
 
 def learner_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,17 +14,17 @@ def learner_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every question, flattened, with its answer key."""
-    return catalog.clean_questions(_admitted(spark, data_dir, bronze.QUESTION_BANK))
+    return DerivedTables(spark, data_dir).plan(silver.QUESTION_BANK)
 
 
 def reference_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned passages of course material with a fingerprint of their content."""
-    return catalog.clean_references(_admitted(spark, data_dir, bronze.REFERENCE_MATERIALS))
+    return DerivedTables(spark, data_dir).plan(silver.REFERENCE_MATERIALS)
 
 
 def learning_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tutoring events with their calendar date and hour."""
-    return activity.clean_events(_admitted(spark, data_dir, bronze.LEARNING_EVENTS))
+    return DerivedTables(spark, data_dir).plan(silver.LEARNING_EVENTS)
 
 
 def practice_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,27 +34,27 @@ def practice_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_practice_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely self-ratings given before a practice."""
-    return feedback.stage_forms(_admitted(spark, data_dir, bronze.LEARNING_FEEDBACK), BEFORE_PRACTICE)
+    return DerivedTables(spark, data_dir).plan(silver.PRE_PRACTICE_FEEDBACK)
 
 
 def post_practice_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely self-ratings given after a practice."""
-    return feedback.stage_forms(_admitted(spark, data_dir, bronze.LEARNING_FEEDBACK), AFTER_PRACTICE)
+    return DerivedTables(spark, data_dir).plan(silver.POST_PRACTICE_FEEDBACK)
 
 
 def check_ins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely general check-ins on confidence, motivation and stress."""
-    return feedback.stage_forms(_admitted(spark, data_dir, bronze.LEARNING_FEEDBACK), CHECK_IN)
+    return DerivedTables(spark, data_dir).plan(silver.LEARNER_CHECK_IN)
 
 
 def check_in_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-topic self-ratings of timely check-ins."""
-    return feedback.check_in_topics(_admitted(spark, data_dir, bronze.LEARNING_FEEDBACK))
+    return DerivedTables(spark, data_dir).plan(silver.LEARNER_CHECK_IN_TOPICS)
 
 
 def extracted_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One insight per concept detected in a tutoring exchange."""
-    return insights.extract_insights(_admitted(spark, data_dir, bronze.LEARNING_EVENTS))
+    return DerivedTables(spark, data_dir).plan(silver.AI_EXTRACTED_INSIGHTS)
 
 
 def validated_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +70,7 @@ def question_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classified_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each insight names a known topic, a known subtopic or something new."""
-    inputs = DerivedTables(spark, data_dir).read_all(
-        silver.QUESTION_BANK,
-        silver.REFERENCE_MATERIALS,
-        silver.AI_EXTRACTED_INSIGHTS,
-        silver.VALIDATED_LEARNING_INSIGHTS,
-    )
-    return taxonomy.classify_concepts(*inputs)
+    return taxonomy.classify_concepts(*DerivedTables(spark, data_dir).inputs(silver.CONTENT_TAXONOMY))
 
 
 def content_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +115,3 @@ def check_in_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def evidence_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six kinds of evidence per learner and concept."""
     return DerivedTables(spark, data_dir).plan(silver.LEARNER_CONCEPT_EVIDENCE)
-
-
-def _admitted(spark: SparkSession, data_dir: str, table: RawTable) -> DataFrame:
-    return DerivedTables(spark, data_dir).admitted(table)

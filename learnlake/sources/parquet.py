@@ -1,0 +1,32 @@
+"""Keeping every core busy on Parquet tables that Spark cannot split."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+_LEAST_BYTES_PER_TASK = 2**20
+_MOST_BYTES_PER_CORE = 128 * 2**20
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a table of very few row groups among the cores, ahead of work that is heavy per row.
+
+    A row group is read by one task however many cores are idle. Any other table is left unshuffled.
+    """
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size > cores * _MOST_BYTES_PER_CORE:
+        return scan
+    files = scan.inputFiles()
+    readers = _row_groups(spark, files[0]) * len(files) if files else tasks
+    return scan.repartition(tasks) if 2 * readers <= tasks else scan
+
+
+def _row_groups(spark: SparkSession, uri: str) -> int:
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    path, settings = hadoop.fs.Path(spark._jvm.java.net.URI(uri)), spark._jsc.hadoopConfiguration()
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()

@@ -52,7 +52,9 @@ CLEAN = {
     bronze.LEARNING_FEEDBACK: [
         before("b1", "ada", "s1", at(minutes=10), (4, 3, 8)),
         after("a1", "ada", "s1", at(minutes=30), (5, 5, 7, True)),
-        check_in("c1", "ada", "s1", at(days=3), [("topic_virtual_memory", 4, 4, True), ("topic_recursion", 7, 7, False)]),
+        check_in(
+            "c1", "ada", "s1", at(days=3), [("topic_virtual_memory", 4, 4, True), ("topic_recursion", 7, 7, False)]
+        ),
         before("b2", "ben", "s2", at(days=1, minutes=10), (9, 9, 3)),
         after("a2", "ben", "s2", at(days=1, minutes=30), (5, 5, 7, True)),
         check_in("c2", "ben", "s2", at(days=4), [("topic_recursion", 5, 5, True)]),

@@ -9,7 +9,7 @@ PERIOD = ("user_key", "user_id", "valid_from", "valid_to", "is_current")
 
 def profiles(spark, *versions):
     """Cleaned profiles from each version's learner, day and whether it is current."""
-    records = [{"user_id": user, "profile_updated_at": at(days=day), "is_current": flag} for user, day, flag in versions]
+    records = [{"user_id": user, "profile_updated_at": at(days=day), "is_current": now} for user, day, now in versions]
     return frame(spark, silver.LEARNER_PROFILES, records)
 
 
@@ -18,7 +18,8 @@ def test_purging_deletes_only_the_exact_source(spark, warehouse):
     warehouse.append(bronze.LEARNING_EVENTS, frame(spark, bronze.LEARNING_EVENTS, sources))
     for _ in range(2):
         maintenance.purge_test_events(warehouse)
-        assert values_of(warehouse.read(bronze.LEARNING_EVENTS), "source_system") == [(None,), (None,), ("Kafka",), ("kafka ",)]
+        remaining = values_of(warehouse.read(bronze.LEARNING_EVENTS), "source_system")
+        assert remaining == [(None,), (None,), ("Kafka",), ("kafka ",)]
 
 
 def test_the_catalog_takes_nulls_and_lower_versions_but_keeps_creation_times(spark, warehouse):

@@ -18,6 +18,7 @@ SQL_OF_QUERY = {
     jobs.processing_run: "stage_outcomes",
     jobs.bronze_quality: "bronze_quality_results",
     jobs.bronze_quarantine: "bronze_quarantine_entries",
+    jobs.held_after_releasing_warnings: "held_after_releasing_warnings",
     jobs.silver_build: "silver_table_sizes",
     jobs.late_feedback_gate: "late_feedback_verdict",
     jobs.silver_quality: "silver_quality_results",
@@ -55,9 +56,11 @@ SQL_OF_QUERY = {
     gold.interaction_facts: "fact_learning_interaction",
     gold.attempt_facts: "fact_practice_attempt",
     gold.session_facts: "fact_learning_session",
+    gold.sessions_including_practice: "sessions_including_practice",
     gold.feedback_facts: "fact_learning_feedback",
     gold.validation_facts: "fact_ai_insight_validation",
     gold.concept_state: "fact_learner_concept_state",
+    gold.concept_state_history: "concept_state_history",
     gold.learner_overview_daily: "agg_learner_overview_daily",
     gold.concept_weakness_daily: "agg_concept_weakness_daily",
     gold.learning_progress_daily: "agg_learning_progress_daily",
@@ -89,6 +92,8 @@ SQL_OF_QUERY = {
     reports.learning_gap: "learning_gap",
     reports.weakest_subtopics: "weakest_subtopics",
     reports.mastery_rollup: "mastery_rollup",
+    reports.repeated_mistakes: "repeated_mistakes",
+    reports.question_performance: "question_performance",
     streaming.decoded_events: "decoded_events",
     streaming.ingested_events: "ingested_events",
     streaming.routed_events: "routed_events",

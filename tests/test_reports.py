@@ -8,6 +8,10 @@ from tests.support.frames import frame, values_of
 from tests.support.records import at
 
 
+def in_list_order(listed, *columns: str) -> list[tuple]:
+    return [row[1:] for row in values_of(listed, "list_position", *columns)]
+
+
 def test_a_risk_is_explained_by_its_first_available_signal(spark):
     cases = [
         (0.9, {"failure_rate_last_7_days": 1 / 3, "still_confused_rate": 1.0}, "High", "Failure rate 0.33"),
@@ -23,23 +27,24 @@ def test_a_risk_is_explained_by_its_first_available_signal(spark):
         for index, (risk, signals, _, _) in enumerate(cases)
     ]
     listed = sections.learner_risk(frame(spark, gold.ML_PREDICTIONS, rows), frame(spark, gold.ML_FEATURES, rows))
-    assert [row[1:] for row in values_of(listed, "list_position", "risk_level", "main_signal")] == [case[2:] for case in cases]
+    assert in_list_order(listed, "risk_level", "main_signal") == [case[2:] for case in cases]
 
 
 def test_equal_risks_are_listed_by_learner_as_text(spark):
     rows = [{"user_key": key, "topic_key": 1, "session_id": "s", "struggle_probability": 0.5} for key in range(2, 12)]
     listed = sections.learner_risk(frame(spark, gold.ML_PREDICTIONS, rows), frame(spark, gold.ML_FEATURES, []))
-    assert [key for _, key in values_of(listed, "list_position", "user_key")] == [10, 11, 2, 3, 4, 5, 6, 7]
+    assert in_list_order(listed, "user_key") == [(key,) for key in (10, 11, 2, 3, 4, 5, 6, 7)]
 
 
 def test_gap_levels_include_their_lower_bounds(spark):
-    illusions = frame(spark, gold.AGG_ILLUSION_OF_LEARNING, [{"illusion_gap_score": gap} for gap in (0.3, 0.2999, 0.15, 0.1499)])
-    listed = sections.learning_gap(illusions, frame(spark, gold.DIM_TOPIC, []))
-    assert [level for _, level in values_of(listed, "list_position", "gap_level")] == ["High", "Medium", "Medium", "Low"]
+    gaps = [{"illusion_gap_score": gap} for gap in (0.3, 0.2999, 0.15, 0.1499)]
+    listed = sections.learning_gap(frame(spark, gold.AGG_ILLUSION_OF_LEARNING, gaps), frame(spark, gold.DIM_TOPIC, []))
+    assert in_list_order(listed, "gap_level") == [("High",), ("Medium",), ("Medium",), ("Low",)]
 
 
 def test_mastery_at_the_threshold_is_not_weak_but_risk_at_it_counts(spark):
-    state = [{"topic_key": key, "mastery_score": score, "is_current": True} for key, score in enumerate([0.6, 0.5999, None])]
+    scores = enumerate([0.6, 0.5999, None])
+    state = [{"topic_key": key, "mastery_score": score, "is_current": True} for key, score in scores]
     predictions = [{"user_key": key, "struggle_probability": risk} for key, risk in [(1, 0.6), (1, 0.9), (2, 0.5999)]]
     records = {gold.FACT_LEARNER_CONCEPT_STATE: state, gold.ML_PREDICTIONS: predictions}
     inputs = [frame(spark, table, records.get(table, [])) for table in dict.fromkeys(sections.KPI_SOURCES.values())]
@@ -78,7 +83,9 @@ def test_active_learners_count_blank_ids_and_skip_idle_days(spark):
 
 def test_estimates_of_large_counts_stay_within_two_percent(spark):
     events = spark.range(400_000).selectExpr(
-        "string(id div 4 + 20000 * (id % 4)) AS user_id", "string(id) AS session_id", "timestamp_seconds(id % 4 * 86400) AS event_time"
+        "string(id div 4 + 20000 * (id % 4)) AS user_id",
+        "string(id) AS session_id",
+        "timestamp_seconds(id % 4 * 86400) AS event_time",
     )
     estimates = values_of(monitoring.active_learners(events))
     for day, (_, _, *estimated) in enumerate(estimates):

@@ -9,7 +9,7 @@ from learnlake.plans.derived import DerivedTables
 from learnlake.quality.audit import count_failures, failures, rule_counts
 from learnlake.quality.bronze_rules import bronze_checklist
 from learnlake.quality.gold_checks import REFERRING_TABLES, VALUE_RANGES, gold_verdict
-from learnlake.quality.quarantine import quarantine_entries, without_quarantined
+from learnlake.quality.quarantine import held_records, quarantine_entries, without_held
 from learnlake.quality.results import bronze_results, silver_results
 from learnlake.quality.rules import NotEmptyRule
 from learnlake.quality.silver_rules import silver_checklist
@@ -226,8 +226,8 @@ def test_only_identical_rows_share_a_quarantine_entry_and_only_open_ones_hold(sp
     entries = quarantine_entries(failures([bronze_checklist(table)], tables), at())
 
     assert values_of(entries, "record_id", "quarantine_status") == [("twin||2025-02-01 09:00:00", "OPEN")] * 2
-    assert values_of(without_quarantined(tables.read(table), table, entries), "user_id") == [("ada",)]
-    assert without_quarantined(tables.read(table), table, entries.replace("OPEN", "RELEASED")).count() == 4
+    assert values_of(without_held(tables.read(table), table, held_records(entries)), "user_id") == [("ada",)]
+    assert without_held(tables.read(table), table, held_records(entries.replace("OPEN", "RELEASED"))).count() == 4
 
 
 def gold_frames(spark, records):

@@ -1,12 +1,13 @@
 import threading
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from learnlake.runtime.concurrency import map_concurrently, once_per_item
 from learnlake.runtime.folders import Folder
-from learnlake.runtime.scratch import materialize, shared_directory
+from learnlake.runtime.scratch import materialize, scratch_scope, shared_directory
 from learnlake.runtime.session import prepare
 from learnlake.settings import Settings
 
@@ -33,7 +34,22 @@ def test_a_single_machine_needs_no_checkpoint_directory():
 
 def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        Folder(spark, str(tmp_path)).create_temporary()
+        Folder(spark, str(tmp_path)).create_until_exit()
+    with pytest.raises(FileExistsError), Folder(spark, str(tmp_path)).temporary():
+        pass
+    assert tmp_path.exists()
+
+
+def test_a_scope_frees_what_its_threads_wrote_and_nothing_else(spark):
+    def written_file(label: str) -> Path:
+        return Path(materialize(spark.range(1), label).inputFiles()[0].removeprefix("file://"))
+
+    outside = written_file("outside")
+    with scratch_scope(spark):
+        inside = map_concurrently(spark, written_file, ["first", "second"])
+        assert all(file.exists() for file in inside)
+    assert outside.exists()
+    assert not any(file.exists() for file in inside)
 
 
 def test_preparing_pins_the_time_zone_and_respects_other_choices(spark):

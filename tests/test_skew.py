@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from learnlake.operators.frames import spread
 from learnlake.operators.joins import lookup, not_matching
 from learnlake.operators.point_in_time import as_of_join
 from learnlake.operators.timeline import number_within, with_following
+from learnlake.sources.parquet import spread
 from tests.support.frames import physical_plan
 
 ROWS = 90_000
@@ -57,11 +57,13 @@ def test_an_anti_join_with_distinct_values_spreads_a_hot_key(skewed):
 
 
 def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, tmp_path):
-    def is_shuffled(rows: int, files: int) -> bool:
-        path = str(tmp_path / f"{rows} rows in {files} files")
-        spark.range(0, rows, 1, files).selectExpr("sha2(string(id), 256) AS text").write.parquet(path)
+    def is_shuffled(rows: int, files: int, row_group_bytes: int = 2**27) -> bool:
+        path = str(tmp_path / f"{rows} rows, {files} files, groups of {row_group_bytes}")
+        texts = spark.range(0, rows, 1, files).selectExpr("sha2(string(id), 256) AS text")
+        texts.write.option("parquet.block.size", row_group_bytes).parquet(path)
         return "Exchange" in physical_plan(spread(spark.read.parquet(path)))
 
     assert is_shuffled(rows=50_000, files=1) == (spark.sparkContext.defaultParallelism > 1)
     assert not is_shuffled(rows=50_000, files=4)
+    assert not is_shuffled(rows=50_000, files=1, row_group_bytes=2**19)
     assert not is_shuffled(rows=50, files=1)

@@ -22,10 +22,14 @@ def test_matches_equal_those_of_comparing_every_pair(spark):
         return "".join(generator.choices("aab .\n%(é\U0001f600", k=generator.randint(1, longest)))
 
     documents = [(index, generator.choice([None, "", text(12)]), text(80)) for index in range(40)]
-    excerpts = {body[start : start + size] for _, _, body in documents for start, size in [(0, 1), (3, 2), (5, 7), (9, 15)]}
+    excerpts = {body[start:end] for _, _, body in documents for start, end in [(0, 1), (3, 5), (5, 12), (9, 24)]}
     across_fields = {f"{title[-4:]} {body[:5]}" for _, title, body in documents if title}
     phrases = sorted((excerpts | across_fields | {text(10) for _ in range(100)}) - {""})
-    pairs = [(phrase, index, phrase in (title or ""), phrase in body) for phrase in phrases for index, title, body in documents]
+    pairs = [
+        (phrase, index, phrase in (title or ""), phrase in body)
+        for phrase in phrases
+        for index, title, body in documents
+    ]
 
     found = joined(spark, [*phrases, "", None], documents)
     assert values_of(found) == [pair for pair in pairs if pair[2] or pair[3]]
