@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions import ColumnOrName
@@ -48,5 +48,5 @@ def surrogate_keys(rows: DataFrame, stored: DataFrame | None, natural_key: Seque
 
 def top_list(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
     """The first ``size`` rows under ``order``, with a ``list_position`` from 1."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(size).select(position.alias("list_position"), "*")
+    listed = rows.orderBy(*order).limit(size).coalesce(1).sortWithinPartitions(*order)
+    return listed.selectExpr("CAST(monotonically_increasing_id() + 1 AS int) AS list_position", "*")
