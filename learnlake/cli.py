@@ -22,7 +22,7 @@ from learnlake.sources.topic import archived_messages, broker_messages
 from learnlake.sources.warehouse import Warehouse
 from learnlake.streaming.ingest import ingest_events, route_by_lateness
 from learnlake.streaming.practice import grade_live_answers, track_daily_progress
-from learnlake.tables import CORE_TABLES, bronze, quality, silver
+from learnlake.tables import CORE_TABLES, Table, bronze, quality, silver
 from learnlake.vocabulary import EVENT_SOURCES
 
 log = logging.getLogger(__name__)
@@ -105,9 +105,9 @@ def _grade_stream(call: Call) -> None:
 
 
 def _release(call: Call) -> DataFrame:
-    table, rule = call.options.table, call.options.rule
-    which = (F.col("source_table") == table) & (F.col("failed_rule") == rule)
-    return maintenance.release_quarantined(call.warehouse, quality.QUARANTINE_OF_LAYER[table.split(".")[0]], which)
+    table = _table_named(call.options.table, (*bronze.TABLES, *silver.TABLES))
+    which = (F.col("source_table") == table.qualified_name) & (F.col("failed_rule") == call.options.rule)
+    return maintenance.release_quarantined(call.warehouse, quality.QUARANTINE_OF_LAYER[table.layer], which)
 
 
 def _update_question_catalog(call: Call) -> DataFrame:
@@ -131,10 +131,21 @@ def _migrate_learners(call: Call) -> DataFrame:
     return learners.groupBy("migration_action").count()
 
 
+def _recreate(call: Call) -> None:
+    call.warehouse.recreate(_table_named(call.options.table))
+
+
 def _superseded_folders(call: Call) -> str:
     return "\n".join(folder for table in CORE_TABLES for folder in call.warehouse.superseded_folders(table))
 
 
+def _table_named(name: str, choices: Sequence[Table] = CORE_TABLES) -> Table:
+    by_name = {table.qualified_name: table for table in choices}
+    if name not in by_name:
+        raise ValueError(f"{name} is not one of: {', '.join(by_name)}")
+    return by_name[name]
+
+
 _DELIVERY = {"folder": "folder of delivered JSON files, with one subfolder per raw table"}
 
 COMMANDS = {
@@ -190,6 +201,9 @@ COMMANDS = {
     "regrade-attempts": Command("refresh the attempts after late events", _regrade_attempts),
     "rebuild-learners": Command("replace the learner dimension by the current profiles", _rebuild_learners),
     "migrate-learners": Command("upgrade a current-only learner dimension to full history", _migrate_learners),
+    "recreate": Command(
+        "start a table over, empty and as declared", _recreate, {"table": "the table, such as silver.question_bank"}
+    ),
     "superseded-folders": Command("list the table folders that a retention policy may remove", _superseded_folders),
 }
 

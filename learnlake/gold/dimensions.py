@@ -7,7 +7,6 @@ known rows keep their key, new rows are numbered after the greatest one, and not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.operators.frames import literal_rows
 from learnlake.operators.merge import upserted
 from learnlake.operators.numbering import surrogate_keys
 from learnlake.operators.point_in_time import as_of_join
@@ -15,17 +14,21 @@ from learnlake.operators.timeline import validity_periods
 from learnlake.silver.taxonomy import own_name
 from learnlake.tables import Table, gold
 
-SKILLS = ("logic", "numerical_reasoning", "text_interpretation", "visual_reasoning", "memorization")
-
-# The content types in key order: id, category, academic orientation, required skills, description.
-CONTENT_TYPES = (
-    ("verbal", "verbal", "humanistic", {"text_interpretation"}, "Learned by reading and interpreting text."),
-    ("visual", "visual", "mixed", {"visual_reasoning"}, "Learned from pictures such as diagrams and charts."),
-    ("quantitative", "quantitative", "realistic", {"logic", "numerical_reasoning"}, "Learned by calculating."),
-    ("logical", "practical", "realistic", {"logic"}, "Learned by reasoning through problems step by step."),
-    ("memory_based", "verbal", "mixed", {"text_interpretation", "memorization"}, "Learned by heart."),
-    ("mixed", "mixed", "mixed", {"logic", "text_interpretation", "visual_reasoning"}, "Calls on several skills."),
-)
+# The content types: key, id, name, category, academic orientation, and whether the type requires logic,
+# numerical reasoning, text interpretation, visual reasoning and memorization; then its description.
+CONTENT_TYPES = """
+    (1, 'verbal', 'Verbal', 'verbal', 'humanistic', false, false, true, false, false,
+     'Content that primarily requires reading and textual interpretation.'),
+    (2, 'visual', 'Visual', 'visual', 'mixed', false, false, false, true, false,
+     'Content that relies on diagrams, graphs, layouts, or visual reasoning.'),
+    (3, 'quantitative', 'Quantitative', 'quantitative', 'realistic', true, true, false, false, false,
+     'Content that requires numerical reasoning and calculation.'),
+    (4, 'logical', 'Logical', 'practical', 'realistic', true, false, false, false, false,
+     'Content that primarily requires logical reasoning and structured problem solving.'),
+    (5, 'memory_based', 'Memory Based', 'verbal', 'mixed', false, false, true, false, true,
+     'Content where recall or memorization is central.'),
+    (6, 'mixed', 'Mixed', 'mixed', 'mixed', true, false, true, true, false,
+     'Content combining multiple cognitive and content characteristics.')"""
 
 
 def learner_dimension(profiles: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -61,13 +64,8 @@ def reference_dimension(references: DataFrame, stored: DataFrame | None = None)
 
 def content_type_dimension(spark: SparkSession, stored: DataFrame | None = None) -> DataFrame:
     """The six fixed kinds of content and the skills that each one calls on."""
-    rows = (
-        (key, type_id, type_id.replace("_", " ").title(), category, orientation)
-        + tuple(skill in skills for skill in SKILLS)
-        + (description,)
-        for key, (type_id, category, orientation, skills, description) in enumerate(CONTENT_TYPES, start=1)
-    )
-    return _upserted_into(stored, literal_rows(spark, rows, gold.DIM_CONTENT_TYPE.schema), gold.DIM_CONTENT_TYPE)
+    table = gold.DIM_CONTENT_TYPE
+    return _upserted_into(stored, table.conform(spark.sql(f"VALUES {CONTENT_TYPES}").toDF(*table.columns)), table)
 
 
 def with_current_learner(rows: DataFrame, learners: DataFrame) -> DataFrame:

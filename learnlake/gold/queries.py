@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlake.gold import mastery
-from learnlake.gold.dimensions import with_profile_in_force
+from learnlake.gold import facts, mastery
+from learnlake.gold.dimensions import with_current_learner, with_profile_in_force
 from learnlake.plans.derived import DerivedTables
 from learnlake.runtime.concurrency import run_concurrently
 from learnlake.runtime.scratch import materialize
 from learnlake.settings import Settings
-from learnlake.tables import bronze, gold
+from learnlake.tables import bronze, gold, silver
 from learnlake.vocabulary import EVENT_SOURCES
 
 _STATE_BOOKKEEPING = ("concept_state_key", "state_calculation_version")
@@ -39,14 +39,18 @@ def attempt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return DerivedTables(spark, data_dir).plan(gold.FACT_PRACTICE_ATTEMPT)
 
 
-def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study session's span, tutoring events and practice results."""
-    return DerivedTables(spark, data_dir).plan(gold.FACT_LEARNING_SESSION)
+def session_facts(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Each study session's span, tutoring events and practice results. These need no topics."""
+    tables = DerivedTables(spark, data_dir, settings)
+    interactions, attempts = run_concurrently(
+        spark, lambda: tables.read(gold.FACT_LEARNING_INTERACTION), lambda: tables.usable(silver.PRACTICE_ATTEMPTS)
+    )
+    return facts.session_facts(interactions, with_current_learner(attempts, tables.read(gold.DIM_LEARNER)))
 
 
 def sessions_including_practice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions in which practice submissions count as events too, so that those without tutoring appear."""
-    return DerivedTables(spark, data_dir, Settings(event_types=tuple(EVENT_SOURCES))).plan(gold.FACT_LEARNING_SESSION)
+    return session_facts(spark, data_dir, Settings(event_types=tuple(EVENT_SOURCES)))
 
 
 def feedback_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def profile_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = DerivedTables(spark, data_dir)
 
     def events() -> DataFrame:
-        admitted = tables.usable(bronze.LEARNING_EVENTS)
+        admitted = tables.admitted(bronze.LEARNING_EVENTS)
         return materialize(admitted.select("event_id", "user_id", "event_time"), "events")
 
     return with_profile_in_force(*run_concurrently(spark, events, lambda: tables.read(gold.DIM_LEARNER)))

@@ -96,6 +96,7 @@ def migrate_learner_history(warehouse: Warehouse, profiles: DataFrame) -> DataFr
     before = warehouse.read(table)
     warehouse.update(table, versions, _HISTORY_COLUMNS)
     missing = surrogate_keys(unseen(before, versions, table.key), before, table.key, "user_key")
+    # Added all at once: after a half-finished append, the next attempt would leave gaps in the keys.
     warehouse.replace(table, warehouse.read(table).unionByName(table.conform(missing)))
     known = before.selectExpr("user_key", "'updated' AS migration_action")
     return warehouse.read(table).join(known, "user_key", "left").fillna({"migration_action": "appended"})

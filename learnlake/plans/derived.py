@@ -67,6 +67,9 @@ class DerivedTables:
         """Several tables, derived side by side."""
         return map_concurrently(self.spark, self.read, tables)
 
+    def admitted(self, table: RawTable) -> DataFrame:
+        return self.usable(table).drop("payload")
+
     def _read(self, table: Table) -> DataFrame:
         rows = self.plan(table)
         if table in self._keep and self._warehouse is not None:

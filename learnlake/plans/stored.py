@@ -22,18 +22,21 @@ class StoredTables:
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
+        self.usable = once_per_item(self._usable)
         self._held_in_layer = once_per_item(self._held)
 
     def read(self, table: Table) -> DataFrame:
         return self.warehouse.read(table)
 
-    def usable(self, table: Table) -> DataFrame:
-        if isinstance(table, RawTable):
-            return with_payload(self._admitted(table), table)
+    def admitted(self, table: RawTable) -> DataFrame:
         return self._not_held(self.read(table), table)
 
-    def _admitted(self, table: RawTable) -> DataFrame:
-        return self._not_held(spread(self.read(table)), table)
+    def _usable(self, table: Table) -> DataFrame:
+        if not isinstance(table, RawTable):
+            return self._not_held(self.read(table), table)
+        # Released or unaudited records can bring back null and repeated keys.
+        unique = one_row_per_key(self._not_held(spread(self.read(table)), table), table.key)
+        return with_payload(unique, table)
 
     def _not_held(self, rows: DataFrame, table: Table) -> DataFrame:
         return without_held(rows, table, self._held_in_layer(table.layer))
@@ -51,18 +54,10 @@ class _RebuiltTables(StoredTables):
         self._stale = stale
         self._settings = settings
         self._rebuild_once = once_per_item(self._rebuild)
-        self._admitted_once = once_per_item(self._admitted_with_unique_key)
 
     def read(self, table: Table) -> DataFrame:
         return self._rebuild_once(table) if table in self._stale else super().read(table)
 
-    def _admitted(self, table: RawTable) -> DataFrame:
-        return self._admitted_once(table)
-
-    def _admitted_with_unique_key(self, table: RawTable) -> DataFrame:
-        """Released or unaudited records can bring back null and repeated keys."""
-        return one_row_per_key(super()._admitted(table), table.key)
-
     def _rebuild(self, table: Table) -> DataFrame:
         keeps_its_keys = table in gold.DIMENSIONS and self.warehouse.exists(table)
         options = {"stored": self.warehouse.read(table)} if keeps_its_keys else {}

@@ -1,7 +1,5 @@
 """Looking at raw tables as they are, quarantined rows included."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,41 +53,25 @@ def repeated_keys(rows: DataFrame, table: RawTable) -> DataFrame:
     )
 
 
-def orphan_keys(raw: Mapping[RawTable, DataFrame]) -> DataFrame:
+def orphan_keys(profiles: DataFrame, questions: DataFrame, events: DataFrame, feedback: DataFrame) -> DataFrame:
     """Learners, question versions and practices that activity refers to but their source table lacks.
 
-    References and definitions are stacked and counted in one aggregation, and each payload is parsed once.
+    Uses and definitions of keys are stacked and counted in one aggregation, and each payload is parsed once.
     """
-
-    def mention(link: str, key: str, defines: bool) -> str:
-        return f"struct('{link}' AS link_name, {key} AS missing_key, {defines} AS defines)"
-
-    def question(prefix: str = "") -> str:
-        return f"concat({prefix}question_id, '{PART_SEPARATOR}', {prefix}question_version)"
-
-    def mentions(rows: DataFrame, *single: str, more: str = "array()") -> DataFrame:
-        return rows.selectExpr(f"inline(concat(array({', '.join(single)}), {more}))")
-
-    answers = f"transform(payload.answers, answer -> {mention('answer_question', question('answer.'), False)})"
+    question = f"concat(question_id, '{PART_SEPARATOR}', question_version)"
+    answered = f"concat(answer.question_id, '{PART_SEPARATOR}', answer.question_version)"
+    answers = f"transform(payload.answers, answer -> {_uses('answer_question', answered)})"
     stacked = union_all(
         [
-            mentions(
-                raw[bronze.LEARNER_PROFILES],
-                mention("event_user", "user_id", True),
-                mention("feedback_user", "user_id", True),
-            ),
-            mentions(raw[bronze.QUESTION_BANK], mention("answer_question", question(), True)),
-            mentions(
-                with_payload(spread(raw[bronze.LEARNING_EVENTS]), bronze.LEARNING_EVENTS),
-                mention("event_user", "user_id", False),
-                mention("feedback_practice", "payload.practice_id", True),
-                more=f"coalesce({answers}, array())",
-            ),
-            mentions(
-                raw[bronze.LEARNING_FEEDBACK],
-                mention("feedback_user", "user_id", False),
-                mention("feedback_practice", "practice_id", False),
+            _mentions(profiles, _defines("event_user", "user_id"), _defines("feedback_user", "user_id")),
+            _mentions(questions, _defines("answer_question", question)),
+            _mentions(
+                with_payload(spread(events), bronze.LEARNING_EVENTS),
+                _uses("event_user", "user_id"),
+                _defines("feedback_practice", "payload.practice_id"),
+                f"coalesce(flatten({answers}), array())",
             ),
+            _mentions(feedback, _uses("feedback_user", "user_id"), _uses("feedback_practice", "practice_id")),
         ]
     )
     return (
@@ -99,3 +81,15 @@ def orphan_keys(raw: Mapping[RawTable, DataFrame]) -> DataFrame:
         .where("NOT is_defined")
         .drop("is_defined")
     )
+
+
+def _mentions(rows: DataFrame, *lists: str) -> DataFrame:
+    return rows.selectExpr(f"inline(concat({', '.join(lists)}))")
+
+
+def _uses(link: str, key: str) -> str:
+    return f"array(struct('{link}' AS link_name, {key} AS missing_key, false AS defines))"
+
+
+def _defines(link: str, key: str) -> str:
+    return f"array(struct('{link}' AS link_name, {key} AS missing_key, true AS defines))"

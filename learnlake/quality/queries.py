@@ -29,7 +29,8 @@ def repeated_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learners, question versions and practices that raw activity refers to but nothing defines."""
-    return profiling.orphan_keys({table: read_raw(spark, data_dir, table) for table in bronze.TABLES})
+    linked = (bronze.LEARNER_PROFILES, bronze.QUESTION_BANK, bronze.LEARNING_EVENTS, bronze.LEARNING_FEEDBACK)
+    return profiling.orphan_keys(*(read_raw(spark, data_dir, table) for table in linked))
 
 
 def deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def bronze_admitted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def records(table: RawTable) -> DataFrame:
         identity = named(source_table=f"'{table.qualified_name}'", record_id=record_id(table.key))
-        return tables.usable(table).select(*identity, *named(record_time=table.own_time), "ingestion_time")
+        return tables.admitted(table).select(*identity, *named(record_time=table.own_time), "ingestion_time")
 
     return union_all(map_concurrently(spark, records, bronze.TABLES))
 
@@ -70,7 +71,7 @@ def misrouted_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that admission alone routes wrongly: timely but held back, or too late but let through."""
     tables = DerivedTables(spark, data_dir)
     classified = lateness.classify_feedback(tables.read(bronze.LEARNING_FEEDBACK))
-    return lateness.violations(lateness.reconcile(classified, tables.usable(bronze.LEARNING_FEEDBACK)))
+    return lateness.violations(lateness.reconcile(classified, tables.admitted(bronze.LEARNING_FEEDBACK)))
 
 
 def silver_catalog_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from learnlake.operators.merge import unseen
 from learnlake.quality.rules import (
     Checklist,
     NotEmptyRule,
+    Offenders,
     RowRule,
     Rule,
     SetRule,
@@ -241,7 +242,7 @@ def _arrived_after(name: str, own_time: str) -> RowRule:
     return RowRule(name, f"The row arrived before its {own_time}.", f"ingestion_time < {own_time}")
 
 
-def _link(name: str, target: str, offenders) -> SetRule:
+def _link(name: str, target: str, offenders: Offenders) -> SetRule:
     return SetRule(name, f"The row refers to no {target}.", offenders, safeguard=True)
 
 
@@ -251,7 +252,7 @@ def _learners_without_one_current_version(profiles: DataFrame, _: TableReader) -
 
 
 def _events_never_submitted(attempts: DataFrame, tables: TableReader) -> DataFrame:
-    submissions = tables.usable(bronze.LEARNING_EVENTS).where(f"event_type = '{PRACTICE_EVENT}'")
+    submissions = tables.admitted(bronze.LEARNING_EVENTS).where(f"event_type = '{PRACTICE_EVENT}'")
     return unseen(submissions, attempts.select("event_id").distinct(), ["event_id"])
 
 

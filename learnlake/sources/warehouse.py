@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from learnlake.operators import merge
 from learnlake.runtime.folders import MARK_SUCCESS, Folder
+from learnlake.runtime.scratch import materialize, scratch_scope
 from learnlake.runtime.session import prepare
 from learnlake.tables import Table
 
@@ -46,9 +47,13 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Create the table and its namespace where missing. An existing table is left as it is."""
         if not self.exists(table):
-            first = self._home(table).version(0)
-            first.mark_complete()
-            self._register(table, first.path, f"({table.schema})")
+            self._start_empty(table, self._home(table).version(0))
+
+    def recreate(self, table: Table) -> None:
+        """Start the table over, empty and with its declared columns. Its files are superseded, not removed."""
+        self._use_namespace(table.layer)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self._start_empty(table, self._home(table).next_version())
 
     def link(self, table: Table, path: str) -> None:
         """Create a table that starts with the Parquet data at ``path``, without copying or ever changing it."""
@@ -105,8 +110,19 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. Repeating the call, even after a stop, doubles nothing."""
-        self.append(table, merge.unseen(self.read_or_create(table), rows, table.key))
+        """Add the rows whose key is not stored yet. Repeating the call, even after a stop, doubles nothing.
+
+        The stored keys are first narrowed down to the incoming ones. Those are written down, so Spark knows
+        when they are few enough to broadcast, and a small batch then costs a scan of the keys but no shuffle.
+        """
+        stored = self.read_or_create(table)
+        if stored.isEmpty():
+            self.append(table, rows)
+            return
+        with scratch_scope(self.spark):
+            incoming = materialize(rows.select(*stored.columns), "incoming")
+            overlap = stored.join(incoming, list(table.key), "left_semi")
+            self.append(table, merge.unseen(overlap, incoming, table.key))
 
     def upsert(self, table: Table, rows: DataFrame, update: Sequence[str] | None = None) -> None:
         """Update the ``update`` columns (by default all) of rows with a known key and add the others."""
@@ -145,6 +161,10 @@ class Warehouse:
         layout = self.read_or_create(table).dtypes
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in layout))
 
+    def _start_empty(self, table: Table, folder: Folder) -> None:
+        folder.mark_complete()
+        self._register(table, folder.path, f"({table.schema})")
+
     def _register(self, table: Table, path: str, columns: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} {columns} "

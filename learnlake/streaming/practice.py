@@ -72,17 +72,14 @@ class _Takeover:
     def __init__(self, warehouse: Warehouse, table: Table, events: DataFrame) -> None:
         self._warehouse, self._table = warehouse, table
         recorded = warehouse.read_or_create(table)
+        firsts = materialize(first_per_key(events, ["event_id"], ARRIVAL_ORDER), "first_messages")
+        rivals = materialize(recorded.join(firsts, "event_id", "left_semi"), "rival_messages")
         arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
-        contenders = first_per_key(events, ["event_id"], ARRIVAL_ORDER).join(
-            recorded.selectExpr("event_id", f"{arrival} AS rival"), "event_id", "left"
-        )
-        winners = materialize(contenders.where(f"rival IS NULL OR {arrival} < rival"), "first_messages")
-        contested = winners.where("rival IS NOT NULL").select("event_id")
-        self.winners = winners.drop("rival")
-        self.displaces_any = not contested.isEmpty()
-        self.displaced = recorded.join(contested, "event_id", "left_semi") if self.displaces_any else recorded.limit(0)
-        kept = recorded.join(contested, "event_id", "left_anti") if self.displaces_any else recorded
-        self.standing = kept.unionByName(table.conform(self.winners))
+        contenders = firsts.join(rivals.selectExpr("event_id", f"{arrival} AS rival"), "event_id", "left")
+        self.winners = contenders.where(f"rival IS NULL OR {arrival} < rival").drop("rival")
+        self.displaced = rivals.join(self.winners, "event_id", "left_semi")
+        self.displaces_any = not self.displaced.isEmpty()
+        self.standing = recorded.join(self.displaced, "event_id", "left_anti").unionByName(table.conform(self.winners))
 
     def record(self) -> None:
         if self.displaces_any:

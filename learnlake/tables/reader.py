@@ -4,7 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlake.tables.table import Table
+from learnlake.tables.table import RawTable, Table
 
 
 class TableReader(Protocol):
@@ -13,5 +13,8 @@ class TableReader(Protocol):
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
 
+    def admitted(self, table: RawTable) -> DataFrame:
+        """The Bronze rows that may enter Silver, for a reader that has no use for their parsed payload."""
+
     def usable(self, table: Table) -> DataFrame:
         """The rows that the next layer may use: admitted Bronze rows with ``payload``, or trusted Silver rows."""

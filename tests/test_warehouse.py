@@ -95,6 +95,14 @@ def test_only_missing_columns_are_added(warehouse, new_warehouse, scores):
     assert values_of(reopened.read(SCORES)) == [("a", None)]
 
 
+def test_a_recreated_table_is_empty_and_has_its_declared_columns(warehouse, new_warehouse, scores):
+    warehouse.replace(SCORES.without("score"), scores(a=1))
+    warehouse.recreate(SCORES)
+    for reader in (warehouse, new_warehouse(warehouse.root.path)):
+        assert (reader.read(SCORES).columns, reader.read(SCORES).count()) == (SCORES.columns, 0)
+    assert list(local(warehouse.superseded_folders(SCORES)[-1]).glob("*.parquet"))
+
+
 def test_a_location_may_hold_awkward_characters(new_warehouse, scores, tmp_path):
     warehouse = new_warehouse(tmp_path / "teacher's données 100%")
     warehouse.replace(SCORES, scores(a=1))
