@@ -15,16 +15,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows, held in the plan itself so that no Python worker is started for them."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def settled(summary: DataFrame) -> DataFrame:
     """Compute a summary whose number of rows is fixed in advance, and keep its values as constants."""
-    return literal_rows(summary.sparkSession, summary.collect(), summary.schema)
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
 def named(**expressions: Column | str) -> list[Column]:

@@ -17,7 +17,7 @@ def sandbox(spark: SparkSession, data_dir: str, tables: Sequence[Table] = ()) ->
     """A new warehouse that holds only ``tables``: raw ones linked in place, the others derived from those."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path, f"sandbox_{uuid.uuid4().hex[:12]}_")
     if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-        atexit.register(_drop_namespaces, warehouse)
+        atexit.register(drop_namespaces, warehouse)
     for table in tables:
         if isinstance(table, RawTable):
             warehouse.link(table, raw_path(data_dir, table.name))
@@ -31,7 +31,7 @@ def store_derived(warehouse: Warehouse, data_dir: str, tables: Sequence[Table])
         DerivedTables(warehouse.spark, data_dir, keep=tables, warehouse=warehouse).read_all(*tables)
 
 
-def _drop_namespaces(warehouse: Warehouse) -> None:
+def drop_namespaces(warehouse: Warehouse) -> None:
     """Take a sandbox's names out of a catalog that outlives the session, if the session is still running."""
     if SparkSession.getActiveSession() is None:
         return

@@ -10,8 +10,8 @@ from learnlake.quality.quarantine import held_records, without_held
 from learnlake.runtime.concurrency import map_concurrently, once_per_item
 from learnlake.runtime.scratch import materialize, scratch_scope
 from learnlake.settings import Settings
-from learnlake.sources.parquet import spread
 from learnlake.sources.raw import with_payload
+from learnlake.sources.tasks import spread
 from learnlake.sources.warehouse import Warehouse
 from learnlake.tables import RawTable, Table, gold, quality
 

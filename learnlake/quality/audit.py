@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import record_id, row_json
+from learnlake.functions.sql import any_of, sql_text, unless
 from learnlake.operators.frames import literal_rows, named, row_counts, union_all
 from learnlake.operators.joins import flag_matching, not_matching
 from learnlake.quality.quarantine import record_key
-from learnlake.quality.rules import Checklist, NotEmptyRule, Rule, SetRule, any_of, unless
+from learnlake.quality.rules import Checklist, NotEmptyRule, Rule, SetRule
 from learnlake.runtime.concurrency import map_concurrently
 from learnlake.runtime.scratch import materialize
-from learnlake.sources.parquet import spread
 from learnlake.sources.raw import with_payload
+from learnlake.sources.tasks import spread
 from learnlake.tables import RawTable, Table, TableReader
 
 WARNING = "WARNING"
@@ -47,12 +48,12 @@ def failures(checklists: Sequence[Checklist], tables: TableReader) -> DataFrame:
 
 def rule_counts(checklists: Sequence[Checklist], tables: TableReader, failed: DataFrame) -> DataFrame:
     """One row per table and rule: severity, reason, the table's size and its number of ``failed`` rows."""
+    applied = [(checklist.table, rule) for checklist in checklists for rule in checklist.rules]
     rules = literal_rows(
         tables.spark,
         (
-            (checklist.table.qualified_name, *_description(rule, checklist.table), isinstance(rule, NotEmptyRule))
-            for checklist in checklists
-            for rule in checklist.rules
+            (table.qualified_name, rule.name, _severity(rule, table), rule.reason, isinstance(rule, NotEmptyRule))
+            for table, rule in applied
         ),
         "source_table string, rule_name string, severity string, details string, needs_rows boolean",
     )
@@ -85,12 +86,7 @@ def _failures(checklist: Checklist, tables: TableReader) -> DataFrame:
     for rule, offenders in zip(checklist.set_rules, _offenders(checklist.set_rules, rows, tables), strict=True):
         conditions[rule] = f"_fails_{rule.name}"
         flagged = flag_matching(flagged, offenders, conditions[rule])
-    verdicts = (
-        "if({}, struct({!r} AS rule_name, {!r} AS severity, {!r} AS reason), NULL)".format(
-            condition, *_description(rule, table)
-        )
-        for rule, condition in conditions.items()
-    )
+    verdicts = (f"if({condition}, {_verdict(rule, table)}, NULL)" for rule, condition in conditions.items())
     copies = flagged.where(any_of(conditions.values())).select(
         *named(
             source_table=f"'{table.qualified_name}'",
@@ -118,5 +114,10 @@ def _parsed(rows: DataFrame, table: Table) -> DataFrame:
     return with_payload(spread(rows), table) if isinstance(table, RawTable) else rows
 
 
-def _description(rule: Rule, table: Table) -> tuple[str, str, str]:
-    return rule.name, WARNING if rule.warning else HARD_SEVERITY[table.layer], rule.reason
+def _severity(rule: Rule, table: Table) -> str:
+    return WARNING if rule.warning else HARD_SEVERITY[table.layer]
+
+
+def _verdict(rule: Rule, table: Table) -> str:
+    fields = {"rule_name": rule.name, "severity": _severity(rule, table), "reason": rule.reason}
+    return f"struct({', '.join(f'{sql_text(value)} AS {name}' for name, value in fields.items())})"

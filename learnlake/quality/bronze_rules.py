@@ -1,6 +1,7 @@
 """The 68 rules that a raw row must pass to be admitted to Silver."""
 
-from learnlake.quality.rules import Checklist, RowRule, Rule, SetRule, any_of, blank, one_of, repeated, unless
+from learnlake.functions.sql import any_null, any_of, blank, one_of, unless
+from learnlake.quality.rules import Checklist, RowRule, Rule, SetRule, repeated
 from learnlake.tables import RawTable, bronze
 from learnlake.vocabulary import (
     AFTER_PRACTICE,
@@ -54,7 +55,7 @@ CONTENT_RULES: dict[RawTable, list[Rule]] = {
         RowRule(
             "missing_all_four_options",
             "The question does not have all four options.",
-            any_of(f"payload.option_{letter.lower()}_text IS NULL" for letter in OPTION_LETTERS),
+            any_null(f"payload.option_{letter.lower()}_text" for letter in OPTION_LETTERS),
         ),
         RowRule(
             "question_difficulty_outside_1_5",

@@ -7,8 +7,8 @@ from learnlake.functions.identifiers import PART_SEPARATOR, record_id
 from learnlake.operators.dedupe import repeated_values
 from learnlake.operators.frames import named, union_all
 from learnlake.operators.joins import lookup
-from learnlake.sources.parquet import spread
 from learnlake.sources.raw import with_payload
+from learnlake.sources.tasks import spread
 from learnlake.tables import RawTable, Table, bronze
 
 CATEGORY_COLUMNS = ("source_system", "source_type", "event_type", "feedback_stage")

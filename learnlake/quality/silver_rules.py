@@ -7,24 +7,11 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from learnlake.functions.sql import any_null, any_of, blank, one_of, outside, unless
 from learnlake.operators.frames import named
 from learnlake.operators.joins import not_matching
 from learnlake.operators.merge import unseen
-from learnlake.quality.rules import (
-    Checklist,
-    NotEmptyRule,
-    Offenders,
-    RowRule,
-    Rule,
-    SetRule,
-    any_of,
-    blank,
-    one_of,
-    outside,
-    repeated,
-    unknown_to,
-    unless,
-)
+from learnlake.quality.rules import Checklist, NotEmptyRule, Offenders, RowRule, Rule, SetRule, repeated, unknown_to
 from learnlake.silver.activity import grade
 from learnlake.silver.evidence import EVIDENCE_KINDS
 from learnlake.silver.feedback import FREE_TEXT_COLUMNS, TABLE_OF_STAGE
@@ -208,10 +195,7 @@ def _evidence_rules(table: Table) -> list[Rule]:
         RowRule(
             "missing_required_fields_by_evidence_type",
             "An id or measure that this kind of evidence carries is missing.",
-            any_of(
-                f"evidence_type = '{kind.name}' AND ({any_of(f'{column} IS NULL' for column in kind.carries)})"
-                for kind in EVIDENCE_KINDS
-            ),
+            any_of(f"evidence_type = '{kind.name}' AND ({any_null(kind.carries)})" for kind in EVIDENCE_KINDS),
         ),
         RowRule(
             "invalid_numeric_ranges",

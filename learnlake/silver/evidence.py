@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import hash_id
+from learnlake.functions.sql import by_value
 from learnlake.functions.text import normalized, slug_name
 from learnlake.operators.dedupe import first_per_key
 from learnlake.operators.frames import named, union_all
@@ -127,8 +128,8 @@ def evidence_ledger(
             check_in_evidence(topic_ratings, taxonomy),
         ]
     )
-    sources = " ".join(f"WHEN '{kind.name}' THEN 'silver_{kind.source.name}'" for kind in EVIDENCE_KINDS)
-    stamps = {"source_table": F.expr(f"CASE evidence_type {sources} END"), "processing_time": F.lit(processing_time)}
+    source_table = by_value("evidence_type", {kind.name: f"'silver_{kind.source.name}'" for kind in EVIDENCE_KINDS})
+    stamps = {"source_table": F.expr(source_table), "processing_time": F.lit(processing_time)}
     return silver.LEARNER_CONCEPT_EVIDENCE.conform(entries.withColumns(stamps))
 
 

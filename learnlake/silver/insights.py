@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import hash_id
+from learnlake.functions.sql import by_value
 from learnlake.operators.frames import named
 from learnlake.operators.joins import lookup
 from learnlake.operators.substring import substring_join
@@ -83,14 +84,13 @@ def _best_passages(names: DataFrame, library: DataFrame) -> DataFrame:
 
 
 def _verdicts(best: DataFrame, library: DataFrame) -> DataFrame:
-    weights = " ".join(f"WHEN '{level}' THEN {weight}" for level, weight in SOURCE_WEIGHTS.items())
-    source_weight = f"CASE reliability_level {weights} ELSE {UNKNOWN_SOURCE_WEIGHT} END"
+    source_weight = by_value("reliability_level", SOURCE_WEIGHTS, UNKNOWN_SOURCE_WEIGHT)
+    reliability = f"{MATCH_SHARE} * points / 10 + {SOURCE_SHARE} * {source_weight}"
     return best.join(library.select("reference_id", "title", "reliability_level"), "reference_id").selectExpr(
         "search_name",
         "reference_id",
         "points / 10 AS semantic_match_score",
-        f"CAST(round({MATCH_SHARE} * points / 10 + {SOURCE_SHARE} * {source_weight}, 2) AS double)"
-        " AS reliability_score",
+        f"CAST(round({reliability}, 2) AS double) AS reliability_score",
         f"""CASE WHEN points >= {VALIDATED_POINTS} THEN 'validated'
                  WHEN points >= {WEAK_MATCH_POINTS} THEN 'weak_match'
                  ELSE 'no_reference' END AS validation_status""",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import hash_id
+from learnlake.functions.sql import by_value
 from learnlake.functions.text import normalized
 from learnlake.operators.frames import named, union_all, with_whole_key
 from learnlake.operators.joins import lookup
@@ -22,8 +23,7 @@ NEW_CONCEPT = "new_concept_candidate"
 
 def own_name(prefix: str = "") -> Column:
     """A node's name at its own level; with the prefix ``normalized_``, its normalized form."""
-    by_level = " ".join(f"WHEN '{level}' THEN {prefix}{level}" for level in PATH)
-    return F.expr(f"CASE taxonomy_level {by_level} ELSE {prefix}concept_name END")
+    return F.expr(by_value("taxonomy_level", {level: prefix + level for level in PATH}, f"{prefix}concept_name"))
 
 
 def question_subtopics(questions: DataFrame) -> DataFrame:

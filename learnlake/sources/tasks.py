@@ -1,9 +1,9 @@
-"""Keeping every core busy on Parquet tables that Spark cannot split."""
+"""A sensible number of tasks for scans that Spark would give too few or too many."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LEAST_BYTES_PER_TASK = 2**20
-_MOST_BYTES_PER_CORE = 128 * 2**20
+_MOST_BYTES_PER_TASK = 128 * 2**20
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -13,15 +13,25 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = _size_in_bytes(scan)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size > cores * _MOST_BYTES_PER_CORE:
+    if tasks < 2 or size > cores * _MOST_BYTES_PER_TASK:
         return scan
     files = scan.inputFiles()
     readers = _row_groups(spark, files[0]) * len(files) if files else tasks
     return scan.repartition(tasks) if 2 * readers <= tasks else scan
 
 
+def packed(scan: DataFrame) -> DataFrame:
+    """Read a multitude of small files in tasks of ordinary size, so that no multitude of files is written again."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(cores, _size_in_bytes(scan) // _MOST_BYTES_PER_TASK))
+
+
+def _size_in_bytes(scan: DataFrame) -> int:
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def _row_groups(spark: SparkSession, uri: str) -> int:
     hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
     path, settings = hadoop.fs.Path(spark._jvm.java.net.URI(uri)), spark._jsc.hadoopConfiguration()

@@ -15,6 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from learnlake.functions.sql import sql_text
 from learnlake.operators import merge
 from learnlake.runtime.folders import MARK_SUCCESS, Folder
 from learnlake.runtime.scratch import materialize, scratch_scope
@@ -95,7 +96,7 @@ class Warehouse:
         """Replace all rows at once. ``rows`` may be derived from the table itself."""
         target = self._home(table).next_version()
         self._in_stored_layout(table, rows).write.options(**MARK_SUCCESS).parquet(target.path)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(target.path)}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {sql_text(target.path)}")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are."""
@@ -168,7 +169,7 @@ class Warehouse:
     def _register(self, table: Table, path: str, columns: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} {columns} "
-            f"USING parquet OPTIONS (mergeSchema true) LOCATION {_quoted(path)}"
+            f"USING parquet OPTIONS (mergeSchema true) LOCATION {sql_text(path)}"
         )
 
     def _use_namespace(self, layer: str) -> None:
@@ -176,12 +177,8 @@ class Warehouse:
         if layer in self._checked_layers:
             return
         namespace, folder = self.namespace_prefix + layer, self.root / layer
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(folder.path)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(folder.path)}")
         actual = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
         if Folder(self.spark, actual).qualified() != folder:
             raise ValueError(f"namespace {namespace} is in use at {actual}; choose another namespace prefix")
         self._checked_layers.add(layer)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -151,7 +151,7 @@ class GivenTables:
     def read(self, table):
         return frame(self.spark, table, self._records.get(table, []))
 
-    usable = read
+    admitted = usable = read
 
 
 @pytest.fixture(scope="module")

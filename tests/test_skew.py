@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from learnlake.operators.joins import lookup, not_matching
 from learnlake.operators.point_in_time import as_of_join
 from learnlake.operators.timeline import number_within, with_following
-from learnlake.sources.parquet import spread
+from learnlake.sources.tasks import spread
 from tests.support.frames import physical_plan
 
 ROWS = 90_000

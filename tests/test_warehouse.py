@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from learnlake.jobs.provision import provision
 from learnlake.operators.frames import literal_rows
+from learnlake.plans.sandbox import drop_namespaces, sandbox
 from learnlake.sources.documents import publish_document, read_latest
 from learnlake.sources.warehouse import Warehouse
 from learnlake.tables import CORE_TABLES, Table, bronze
 from tests.support.frames import frame, values_of
-from tests.support.records import profile
+from tests.support.records import profile, write_tables
 
 SCORES = Table("silver", "scores", ("name",), "name string, score int")
 
@@ -117,6 +118,15 @@ def test_another_warehouses_namespace_is_refused(spark, warehouse, tmp_path):
         Warehouse(spark, tmp_path, warehouse.namespace_prefix).read(SCORES)
 
 
+def test_a_sandbox_takes_only_its_own_names_out_of_the_catalog(spark, warehouse, tmp_path):
+    trial = sandbox(spark, write_tables(tmp_path, {}), bronze.TABLES)
+    warehouse.create(SCORES)
+    drop_namespaces(trial)
+    assert not spark.catalog.databaseExists(f"{trial.namespace_prefix}bronze")
+    assert spark.catalog.tableExists(warehouse.name(SCORES))
+    assert len(list(tmp_path.glob("*.parquet"))) == 5
+
+
 def test_reading_a_missing_table_names_it(warehouse):
     with pytest.raises(LookupError, match="silver.scores"):
         warehouse.read(SCORES)
