@@ -33,7 +33,7 @@ def passing_rows(checklist: Checklist, tables: TableReader) -> DataFrame:
     rows = tables.read(checklist.table)
     decisive = [rule for rule in checklist.set_rules if not rule.safeguard]
     passing = _parsed(rows, checklist.table).where(unless(any_of(rule.fails_when for rule in checklist.row_rules)))
-    for offenders in _offenders(decisive, rows, tables):
+    for offenders in _offenders(decisive, rows, tables).values():
         passing = not_matching(passing, offenders)
     return passing
 
@@ -83,7 +83,7 @@ def _failures(checklist: Checklist, tables: TableReader) -> DataFrame:
     rows = tables.read(table)
     conditions: dict[Rule, str] = {rule: rule.fails_when for rule in checklist.row_rules}
     flagged = _parsed(rows, table)
-    for rule, offenders in zip(checklist.set_rules, _offenders(checklist.set_rules, rows, tables), strict=True):
+    for rule, offenders in _offenders(checklist.set_rules, rows, tables).items():
         conditions[rule] = f"_fails_{rule.name}"
         flagged = flag_matching(flagged, offenders, conditions[rule])
     verdicts = (f"if({condition}, {_verdict(rule, table)}, NULL)" for rule, condition in conditions.items())
@@ -100,14 +100,16 @@ def _failures(checklist: Checklist, tables: TableReader) -> DataFrame:
     return copies.selectExpr("* EXCEPT (verdicts)", "inline(array_compact(verdicts))")
 
 
-def _offenders(rules: Sequence[SetRule], rows: DataFrame, tables: TableReader) -> list[DataFrame]:
-    """Each rule's offending values, all written by a single job."""
+def _offenders(rules: Sequence[SetRule], rows: DataFrame, tables: TableReader) -> dict[SetRule, DataFrame]:
+    """Each rule's offending values, all written by a single job; nothing at all if no rule has any."""
     if not rules:
-        return []
-    found = [rule.offenders(rows, tables) for rule in rules]
-    tagged = (values.selectExpr("*", f"{index} AS _rule") for index, values in enumerate(found))
+        return {}
+    found = {rule: rule.offenders(rows, tables) for rule in rules}
+    tagged = (values.selectExpr("*", f"'{rule.name}' AS _rule") for rule, values in found.items())
     written = materialize(union_all(tagged), "offenders")
-    return [written.where(f"_rule = {index}").select(*values.columns) for index, values in enumerate(found)]
+    if written.isEmpty():
+        return {}
+    return {rule: written.where(f"_rule = '{rule.name}'").select(*values.columns) for rule, values in found.items()}
 
 
 def _parsed(rows: DataFrame, table: Table) -> DataFrame:

@@ -52,7 +52,8 @@ class Warehouse:
 
     def recreate(self, table: Table) -> None:
         """Start the table over, empty and with its declared columns. Its files are superseded, not removed."""
-        self._use_namespace(table.layer)
+        if self.exists(table) and self.spark.catalog.getTable(self.name(table)).tableType != "EXTERNAL":
+            raise ValueError(f"dropping the managed table {self.name(table)} would remove its files")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self._start_empty(table, self._home(table).next_version())
 

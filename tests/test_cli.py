@@ -3,7 +3,7 @@ import pytest
 from learnlake.cli import EXIT_BLOCKED, EXIT_ERROR, EXIT_OK, main
 from learnlake.tables import bronze, gold, quality, silver
 from tests.support.frames import frame, values_of
-from tests.support.records import at, before, message, profile, write_export, write_messages
+from tests.support.records import at, before, message, profile, write_export, write_messages, write_tables
 
 
 @pytest.fixture
@@ -25,6 +25,21 @@ def test_the_processing_time_stamps_stored_rows(run, warehouse, tmp_path):
     assert values_of(warehouse.read(bronze.LEARNING_EVENTS), "ingestion_time") == [(at(days=1),)]
 
 
+def test_the_jobs_outside_the_regular_run_work_on_a_new_warehouse(run, tmp_path):
+    calls = [
+        ["provision"],
+        ["import-raw", write_tables(tmp_path / "raw", {})],
+        *([job, "--archive", tmp_path / "empty"] for job in ("route-stream", "grade-stream", "track-progress")),
+        ["append-files", tmp_path / "empty"],
+        ["release", "bronze.question_bank", "missing_question_text"],
+        ["recreate", "silver.question_bank"],
+        *([job] for job in ("purge-test-events", "update-question-catalog", "regrade-attempts")),
+        *([job] for job in ("rebuild-learners", "migrate-learners", "export-dashboard", "superseded-folders")),
+    ]
+    (tmp_path / "empty").mkdir()
+    assert [call[0] for call in calls if run(*call) != EXIT_OK] == []
+
+
 def test_an_error_exits_with_one(run, caplog):
     assert run("build-facts") == EXIT_ERROR
     assert "does not exist" in caplog.text

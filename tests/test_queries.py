@@ -14,6 +14,8 @@ from tests.support.expected import Expected, on, started_ahead
 from tests.support.frames import records_of
 from tests.support.predictions import assert_fit, topic_session
 
+pytestmark = pytest.mark.slow
+
 SQL_OF_QUERY = {
     jobs.processing_run: "stage_outcomes",
     jobs.bronze_quality: "bronze_quality_results",
