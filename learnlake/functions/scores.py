@@ -16,6 +16,7 @@ SCORE_DECIMALS = 4
 SCORE_UNITS = 10**SCORE_DECIMALS
 
 _WHOLE = "decimal(38, 0)"
+_FIXED_POINT_ONE = 2**56
 
 
 @dataclass(frozen=True)
@@ -70,3 +71,9 @@ def score_units(score: str) -> Column:
 def mean_score(score: str) -> Column:
     """The aggregate mean of scores of at most four decimals, identical under any partitioning."""
     return F.try_divide(F.sum(score_units(score)), F.count(score) * SCORE_UNITS)
+
+
+def mean_share(share: str) -> Column:
+    """The aggregate mean of any values from 0 to 1, summed as fixed-point numbers for the same reason."""
+    total = f"sum(CAST(floor({share} * {_FIXED_POINT_ONE}) AS {_WHOLE}))"
+    return F.expr(f"try_divide(CAST({total} AS double), count({share})) / {_FIXED_POINT_ONE}")

@@ -12,14 +12,15 @@ WITH event_days AS (
         avg(perceived_understanding_score) FILTER (feedback_stage = 'general_check_in') AS avg_understanding
     FROM fact_learning_feedback GROUP BY ALL
 ), validation_days AS (
-    SELECT user_key, validation_time::DATE AS date, avg(reliability_score) AS avg_reliability_score
+    SELECT user_key, validation_time::DATE AS date,
+        sum(round(reliability_score * 10000)) / (10000 * count(reliability_score)) AS avg_reliability_score
     FROM fact_ai_insight_validation GROUP BY ALL
 ), state_days AS (
     SELECT user_key, valid_from::DATE AS date,
         count(*) FILTER (mastery_score < 0.6) AS n_weak,
         count(*) FILTER (struggle_risk_score >= 0.6) AS n_at_risk,
         sum(repeated_mistake_count)::BIGINT AS n_mistakes,
-        avg(mastery_score) AS avg_mastery_score
+        sum(round(mastery_score * 10000)) / (10000 * count(mastery_score)) AS avg_mastery_score
     FROM fact_learner_concept_state GROUP BY ALL
 )
 SELECT user_key, date,

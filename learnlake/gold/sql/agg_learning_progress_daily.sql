@@ -3,7 +3,8 @@ WITH attempt_days AS (
         count(*) FILTER (is_correct) AS n_correct, count(*) FILTER (hints_used > 0) / count(*) AS hint_usage_rate
     FROM fact_practice_attempt GROUP BY ALL
 ), state_days AS (
-    SELECT user_key, valid_from::DATE AS date, avg(mastery_score) AS avg_mastery_score
+    SELECT user_key, valid_from::DATE AS date,
+        sum(round(mastery_score * 10000)) / (10000 * count(mastery_score)) AS avg_mastery_score
     FROM fact_learner_concept_state GROUP BY ALL
 ), feedback_days AS (
     SELECT user_key, feedback_time::DATE AS date, avg(still_confused::INT) AS still_confused_rate

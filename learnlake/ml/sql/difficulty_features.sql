@@ -1,12 +1,14 @@
 WITH validated AS (
     SELECT anchor.user_key, anchor.topic_key, anchor.session_id,
-        avg(extraction_confidence) AS extraction_confidence_avg, avg(reliability_score) AS reliability_score_avg
+        avg(extraction_confidence) AS extraction_confidence_avg,
+        sum(round(reliability_score * 10000)) / (10000 * count(reliability_score)) AS reliability_score_avg
     FROM prediction_times AS anchor
     JOIN fact_ai_insight_validation USING (user_key, topic_key)
     WHERE validation_time < prediction_time
     GROUP BY ALL
 ), gaps AS (
-    SELECT anchor.user_key, anchor.topic_key, anchor.session_id, avg(illusion_gap_score) AS mean_gap
+    SELECT anchor.user_key, anchor.topic_key, anchor.session_id,
+        sum(round(illusion_gap_score * 10000)) / (10000 * count(illusion_gap_score)) AS mean_gap
     FROM prediction_times AS anchor
     JOIN (FROM agg_illusion_of_learning JOIN prediction_times USING (user_key, topic_key, session_id)) AS other
         USING (user_key, topic_key)

@@ -9,7 +9,8 @@ WITH RECURSIVE lineage AS (
     FROM lineage GROUP BY ALL
 ), subtrees AS (
     SELECT ancestor AS topic_key, count(DISTINCT descendant) AS subtree_nodes, count(mastery_score) AS state_rows,
-        count(DISTINCT user_key) AS learner_count, avg(mastery_score) AS mean_mastery
+        count(DISTINCT user_key) AS learner_count,
+        sum(round(mastery_score * 10000)) / (10000 * count(mastery_score)) AS mean_mastery
     FROM lineage
     LEFT JOIN fact_learner_concept_state AS state ON state.topic_key = descendant AND mastery_score IS NOT NULL
     GROUP BY ancestor

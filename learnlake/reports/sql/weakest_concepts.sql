@@ -1,6 +1,7 @@
 WITH concepts AS (
     SELECT topic_key, coalesce(topic_name, 'Topic ' || topic_key) AS concept,
-        avg(mastery_score) AS mastery_score, count(DISTINCT user_key) AS learner_count
+        sum(round(mastery_score * 10000)) / (10000 * count(mastery_score)) AS mastery_score,
+        count(DISTINCT user_key) AS learner_count
     FROM fact_learner_concept_state
     JOIN dim_topic USING (topic_key)
     WHERE mastery_score IS NOT NULL

@@ -4,7 +4,7 @@ WITH learners AS (
     GROUP BY taxonomy_id, user_id
 ), subtopics AS (
     SELECT taxonomy_id, normalized_topic, normalized_subtopic, count(*) AS learner_count,
-        sum(attempts)::BIGINT AS attempt_count, avg(mastery) AS mean_mastery,
+        sum(attempts)::BIGINT AS attempt_count, sum(round(mastery * 10000)) / (10000 * count(mastery)) AS mean_mastery,
         count(*) FILTER (mastery < 0.6) AS weak_learners
     FROM learners
     JOIN question_tree USING (taxonomy_id)
