@@ -181,6 +181,10 @@ COMMANDS = {
     "build-aggregates": Command("stage 7: derive the aggregates and features", _stage(layers.build_aggregates)),
     "check-gold": Command("stage 8: gate on Gold's integrity", _stage(gates.check_gold)),
     "train": Command("stage 9: train the struggle model and store its predictions", _train),
+    "check-all-feedback": Command(
+        "gate on the lateness rule over all raw feedback, quarantined or not",
+        lambda call: gates.check_late_feedback(call.warehouse, call.settings, include_quarantined=True),
+    ),
     "export-dashboard": Command("publish the dashboard's JSON document", _stage(export_dashboard)),
     "route-stream": Command("store the live events that arrived in time", _route_stream, reads_topic=True),
     "grade-stream": Command("grade the answers in live practice messages", _grade_stream, reads_topic=True),

@@ -77,7 +77,7 @@ def concept_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def learner_overview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's daily activity, weak and at-risk topics, reliability and mood."""
     reused = [gold.FACT_LEARNING_INTERACTION, gold.FACT_PRACTICE_ATTEMPT]
-    return DerivedTables(spark, data_dir, keep=reused).plan(gold.AGG_LEARNER_OVERVIEW_DAILY)
+    return DerivedTables(spark, data_dir, reuse=reused).plan(gold.AGG_LEARNER_OVERVIEW_DAILY)
 
 
 def concept_weakness_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""The jobs that run against a warehouse. Every one of them can be repeated after a stop."""
+"""The jobs that run against a warehouse. All but the plain append can be repeated after a stop."""

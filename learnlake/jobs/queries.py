@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.jobs import audit, gates, layers, maintenance, processing, training
-from learnlake.ml.queries import FEATURE_HISTORIES
 from learnlake.plans.sandbox import sandbox, store_derived
 from learnlake.quality.audit import WARNING
 from learnlake.reports import sections
@@ -96,12 +95,12 @@ def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature rows, read back from a training history that started empty."""
-    return training.update_training_history(_ready_for_training(spark, data_dir), Settings())
+    return training.update_training_history(sandbox(spark, data_dir, training.REQUIRED_TABLES), Settings())
 
 
 def struggle_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the struggle model, and give the predictions that it stored."""
-    run = training.train_struggle_model(_ready_for_training(spark, data_dir), Settings())
+    run = training.train_struggle_model(sandbox(spark, data_dir, training.REQUIRED_TABLES), Settings())
     return run.predictions.drop(*_RUN_STAMPS)
 
 
@@ -128,7 +127,3 @@ def audited_silver(spark: SparkSession, data_dir: str, also: Sequence[Table] = (
     )
     audit.audit_silver(warehouse, settings)
     return warehouse
-
-
-def _ready_for_training(spark: SparkSession, data_dir: str) -> Warehouse:
-    return sandbox(spark, data_dir, list({*training.REQUIRED_TABLES, *FEATURE_HISTORIES}))

@@ -9,42 +9,34 @@ from learnlake.ml import features, model
 from learnlake.ml.registry import ModelRegistry, version_name
 from learnlake.ml.training import LABEL, assess, labelled_rows
 from learnlake.operators.frames import named
-from learnlake.plans.derived import DerivedTables
+from learnlake.plans.derived import FEATURE_HISTORIES, DerivedTables
 from learnlake.runtime.scratch import materialize, scratch_folder
 from learnlake.tables import gold
 
 # Backtests treat what happened before this moment as the past, unless they are given another one.
 BACKTEST_CUTOFF = datetime(2025, 3, 1, tzinfo=UTC)
 
-# The tables that feature building reads more than once.
-FEATURE_HISTORIES = (
-    gold.FACT_PRACTICE_ATTEMPT,
-    gold.FACT_LEARNING_FEEDBACK,
-    gold.FACT_AI_INSIGHT_VALIDATION,
-    gold.AGG_ILLUSION_OF_LEARNING,
-)
-
 
 def trailing_week_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner, topic and session: that learner's attempts on the topic in the seven days before."""
-    tables = DerivedTables(spark, data_dir, keep=FEATURE_HISTORIES)
+    tables = DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES)
     return features.recent_practice(tables.read(gold.FACT_PRACTICE_ATTEMPT))
 
 
 def prior_feedback_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner, topic and session: the self-ratings given earlier, without the session's own outcome."""
-    tables = DerivedTables(spark, data_dir, keep=FEATURE_HISTORIES)
+    tables = DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES)
     return features.earlier_self_ratings(*tables.read_all(gold.FACT_PRACTICE_ATTEMPT, gold.FACT_LEARNING_FEEDBACK))
 
 
 def difficulty_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The struggle model's 15 point-in-time features per learner, topic and session."""
-    return DerivedTables(spark, data_dir, keep=FEATURE_HISTORIES).plan(gold.ML_FEATURES)
+    return DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES).plan(gold.ML_FEATURES)
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: can the labelled rows train a model, and how well does it fit them?"""
-    training = training_rows(DerivedTables(spark, data_dir, keep=FEATURE_HISTORIES))
+    training = training_rows(DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES))
     readiness = assess(training)
     tree = model.fit(training, readiness.training_rows) if readiness.ready else None
     assessment = named(
@@ -58,7 +50,7 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the model leans on each feature, and in how many training rows that feature was observed."""
-    training = training_rows(DerivedTables(spark, data_dir, keep=FEATURE_HISTORIES))
+    training = training_rows(DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES))
     observed = training.agg(*named(**{feature: f"count({feature})" for feature in features.FEATURES}))
     importances = model.feature_importances(spark, model.fit_if_ready(training))
     return importances.join(observed.unpivot([], None, "feature", "observed_rows"), "feature")
@@ -66,7 +58,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_predictions(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
     """Predictions for the sessions from ``cutoff`` on, by a model trained on earlier ones, saved and loaded."""
-    tables = DerivedTables(spark, data_dir, keep=FEATURE_HISTORIES)
+    tables = DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES)
     training = training_rows(tables)
     is_past = F.col("prediction_time") < cutoff
     tree = model.fit_if_ready(training.where(is_past))

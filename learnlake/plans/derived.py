@@ -19,21 +19,42 @@ from learnlake.sources.raw import read_raw
 from learnlake.sources.warehouse import Warehouse
 from learnlake.tables import RawTable, Table, gold, silver
 
+# The tables that feature building reads more than once.
+FEATURE_HISTORIES = (
+    gold.FACT_PRACTICE_ATTEMPT,
+    gold.FACT_LEARNING_FEEDBACK,
+    gold.FACT_AI_INSIGHT_VALIDATION,
+    gold.AGG_ILLUSION_OF_LEARNING,
+)
+
 # Tables that take parsing or shuffles to compute and usually have several readers. Of the other Silver
 # tables, two have a single reader and the validations are a cheap lookup on the insights.
-_ALWAYS_KEPT = {*silver.TABLES, gold.DIM_LEARNER, gold.DIM_TOPIC} - {
+_ALWAYS_REUSED = {*silver.TABLES, gold.DIM_LEARNER, gold.DIM_TOPIC} - {
     silver.LEARNING_EVENTS,
     silver.LEARNER_CONCEPT_EVIDENCE,
     silver.VALIDATED_LEARNING_INSIGHTS,
 }
 
+# Copied payloads and hashed ids, which make up most of their table's size, and from which nothing derives.
+_BULKY_COLUMNS = {
+    silver.AI_EXTRACTED_INSIGHTS: ("ai_attributes",),
+    gold.FACT_LEARNING_INTERACTION: ("interaction_key",),
+    gold.FACT_PRACTICE_ATTEMPT: ("attempt_key", "attempt_id"),
+    gold.FACT_LEARNING_FEEDBACK: ("feedback_key",),
+    gold.FACT_AI_INSIGHT_VALIDATION: ("validation_key", "validation_id", "insight_id"),
+    gold.FACT_LEARNER_CONCEPT_STATE: ("concept_state_key",),
+}
+
 
 class DerivedTables:
     """Derives tables on demand from the raw tables in ``data_dir``.
 
+    A table that is neither reused nor kept stays a plan, from which Spark prunes what its reader does not use.
+
     Args:
-        keep: Tables that will be read more than once, and so are written down when first needed. The
-            others stay plans, from which Spark prunes whatever their reader does not use.
+        reuse: Tables that will be read more than once. They are written down when first needed, without
+            their bulky columns.
+        keep: Tables to write down whole.
         warehouse: Where to store the ``keep`` tables, instead of in scratch space.
     """
 
@@ -42,19 +63,22 @@ class DerivedTables:
         spark: SparkSession,
         data_dir: str,
         settings: Settings | None = None,
+        *,
+        reuse: Iterable[Table] = (),
         keep: Iterable[Table] = (),
         warehouse: Warehouse | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings or Settings()
         self._data_dir = data_dir
-        self._keep = set(keep)
+        self._reused = {*_ALWAYS_REUSED, *reuse}
+        self._kept = set(keep)
         self._warehouse = warehouse
         self.read = once_per_item(self._read)
         self.usable = once_per_item(self._usable)
 
     def plan(self, table: Table) -> DataFrame:
-        """A table's rows without writing them down: the way to get a final result."""
+        """A whole table without writing it down: the way to get a final result."""
         if isinstance(table, RawTable):
             return read_raw(self.spark, self._data_dir, table)
         return derive(table, self, self.settings)
@@ -72,12 +96,21 @@ class DerivedTables:
 
     def _read(self, table: Table) -> DataFrame:
         rows = self.plan(table)
-        if table in self._keep and self._warehouse is not None:
-            self._warehouse.replace(table, rows)
-            return self._warehouse.read(table)
-        return materialize(rows, table.name) if table in self._keep or table in _ALWAYS_KEPT else rows
+        if table in self._kept:
+            return self._keep(table, rows)
+        if table in self._reused:
+            return materialize(rows.drop(*_BULKY_COLUMNS.get(table, ())), table.name)
+        return rows
+
+    def _keep(self, table: Table, rows: DataFrame) -> DataFrame:
+        if self._warehouse is None:
+            return materialize(rows, table.name)
+        self._warehouse.replace(table, rows)
+        return self._warehouse.read(table)
 
     def _usable(self, table: Table) -> DataFrame:
         if isinstance(table, RawTable):
-            return passing_rows(bronze_checklist(table), self)
-        return passing_rows(silver_checklist(table, self.settings.event_types), self)
+            return passing_rows(self.read(table), bronze_checklist(table), self)
+        # A copy of an admitted payload is never blank, so the rules need not look at it.
+        checked = table.without(*_BULKY_COLUMNS.get(table, ()))
+        return passing_rows(self.read(table), silver_checklist(checked, self.settings.event_types), self)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from learnlake.plans.derived import DerivedTables
+from learnlake.plans.derived import FEATURE_HISTORIES, DerivedTables
 from learnlake.runtime.scratch import scratch_folder, scratch_scope
 from learnlake.sources.raw import raw_path
 from learnlake.sources.warehouse import Warehouse
@@ -28,7 +28,8 @@ def sandbox(spark: SparkSession, data_dir: str, tables: Sequence[Table] = ()) ->
 def store_derived(warehouse: Warehouse, data_dir: str, tables: Sequence[Table]) -> None:
     """Fill ``tables`` with what a first run on the raw tables would store, without running the jobs before them."""
     with scratch_scope(warehouse.spark):
-        DerivedTables(warehouse.spark, data_dir, keep=tables, warehouse=warehouse).read_all(*tables)
+        derived = DerivedTables(warehouse.spark, data_dir, reuse=FEATURE_HISTORIES, keep=tables, warehouse=warehouse)
+        derived.read_all(*tables)
 
 
 def drop_namespaces(warehouse: Warehouse) -> None:

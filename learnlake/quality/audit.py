@@ -28,9 +28,8 @@ HARD_SEVERITY = {"bronze": "FAIL", "silver": "CRITICAL"}
 COUNT_COLUMNS = ("source_table", "rule_name", "severity", "total_rows", "failed_rows")
 
 
-def passing_rows(checklist: Checklist, tables: TableReader) -> DataFrame:
+def passing_rows(rows: DataFrame, checklist: Checklist, tables: TableReader) -> DataFrame:
     """The rows of a raw or freshly derived table that fail no rule. Raw rows come with their ``payload``."""
-    rows = tables.read(checklist.table)
     decisive = [rule for rule in checklist.set_rules if not rule.safeguard]
     passing = _parsed(rows, checklist.table).where(unless(any_of(rule.fails_when for rule in checklist.row_rules)))
     for offenders in _offenders(decisive, rows, tables).values():

@@ -117,12 +117,13 @@ def gold_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible scores and rates in Gold, and broken validity periods in the learner history."""
     reused = [gold.FACT_PRACTICE_ATTEMPT, gold.FACT_LEARNING_FEEDBACK, gold.FACT_LEARNER_CONCEPT_STATE]
-    tables = DerivedTables(spark, data_dir, keep=reused)
+    tables = DerivedTables(spark, data_dir, reuse=reused)
     return gold_checks.value_checks(_gold_tables(tables, gold.DIM_LEARNER, *gold_checks.VALUE_RANGES))
 
 
 def _silver_checks(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
-    return count_failures([Checklist(table, own_rules(table)) for table in tables], DerivedTables(spark, data_dir))
+    derived = DerivedTables(spark, data_dir, keep={silver.AI_EXTRACTED_INSIGHTS, silver.LEARNING_EVENTS} & set(tables))
+    return count_failures([Checklist(table, own_rules(table)) for table in tables], derived)
 
 
 def _gold_tables(derived: DerivedTables, *tables: Table) -> gold_checks.GoldTables:

@@ -41,9 +41,9 @@ def silver_checklist(table: Table, event_types: Sequence[str] = (TUTORING_EVENT,
 
 def own_rules(table: Table, event_types: Sequence[str] = (TUTORING_EVENT,)) -> list[Rule]:
     """The rules about a table's content and links. ``event_types`` are the ones that Silver is to keep."""
-    if table == silver.LEARNING_EVENTS:
+    if table.name == silver.LEARNING_EVENTS.name:
         return _event_rules(table, event_types)
-    return _RULES_OF_TABLE[table](table)
+    return _RULES_OF_TABLE[table.name](table)
 
 
 def _profile_rules(table: Table) -> list[Rule]:
@@ -290,14 +290,14 @@ HIERARCHY_RULES = (
 )
 
 _RULES_OF_TABLE = {
-    silver.LEARNER_PROFILES: _profile_rules,
-    silver.QUESTION_BANK: _question_rules,
-    silver.REFERENCE_MATERIALS: _reference_rules,
-    silver.PRACTICE_ATTEMPTS: _attempt_rules,
-    **dict.fromkeys(TABLE_OF_STAGE.values(), _form_rules),
-    silver.LEARNER_CHECK_IN_TOPICS: _topic_rating_rules,
-    silver.AI_EXTRACTED_INSIGHTS: _insight_rules,
-    silver.VALIDATED_LEARNING_INSIGHTS: _validation_rules,
-    silver.CONTENT_TAXONOMY: _taxonomy_rules,
-    silver.LEARNER_CONCEPT_EVIDENCE: _evidence_rules,
+    silver.LEARNER_PROFILES.name: _profile_rules,
+    silver.QUESTION_BANK.name: _question_rules,
+    silver.REFERENCE_MATERIALS.name: _reference_rules,
+    silver.PRACTICE_ATTEMPTS.name: _attempt_rules,
+    **{table.name: _form_rules for table in TABLE_OF_STAGE.values()},
+    silver.LEARNER_CHECK_IN_TOPICS.name: _topic_rating_rules,
+    silver.AI_EXTRACTED_INSIGHTS.name: _insight_rules,
+    silver.VALIDATED_LEARNING_INSIGHTS.name: _validation_rules,
+    silver.CONTENT_TAXONOMY.name: _taxonomy_rules,
+    silver.LEARNER_CONCEPT_EVIDENCE.name: _evidence_rules,
 }

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlake.ml import model
-from learnlake.ml.queries import FEATURE_HISTORIES, training_rows
-from learnlake.plans.derived import DerivedTables
+from learnlake.ml.queries import training_rows
+from learnlake.plans.derived import FEATURE_HISTORIES, DerivedTables
 from learnlake.quality.lateness import classify_feedback
 from learnlake.reports import mastery, monitoring, practice, sections
 from learnlake.runtime.concurrency import run_concurrently
@@ -16,7 +16,7 @@ from learnlake.tables import bronze, gold, silver
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: learners, events, attempts, weak concepts, mastery and learners at risk."""
-    tables = DerivedTables(spark, data_dir, keep=FEATURE_HISTORIES)
+    tables = DerivedTables(spark, data_dir, reuse=[*FEATURE_HISTORIES, gold.FACT_LEARNER_CONCEPT_STATE])
     training = training_rows(tables)
     counted = tables.read_all(
         gold.DIM_LEARNER, gold.FACT_LEARNING_INTERACTION, gold.FACT_PRACTICE_ATTEMPT, gold.FACT_LEARNER_CONCEPT_STATE
@@ -43,7 +43,7 @@ def learning_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learner_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight riskiest sessions on a topic, with a risk level and the main signal behind each."""
-    training = training_rows(DerivedTables(spark, data_dir, keep=FEATURE_HISTORIES))
+    training = training_rows(DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES))
     predictions = model.score(model.fit_if_ready(training), training)
     return sections.learner_risk(predictions, gold.ML_FEATURES.conform(training))
 

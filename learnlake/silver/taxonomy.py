@@ -20,6 +20,8 @@ NORMALIZED_PATH = tuple(f"normalized_{level}" for level in PATH)
 
 NEW_CONCEPT = "new_concept_candidate"
 
+_WHOLE_SPAN = {"first_detected_at": "min(first_detected_at)", "last_detected_at": "max(last_detected_at)"}
+
 
 def own_name(prefix: str = "") -> Column:
     """A node's name at its own level; with the prefix ``normalized_``, its normalized form."""
@@ -34,12 +36,13 @@ def question_subtopics(questions: DataFrame) -> DataFrame:
 
 def question_tree(questions: DataFrame) -> DataFrame:
     """One node per distinct normalized domain, topic and subtopic, named by its least spelling."""
-    paths = with_whole_key(questions, PATH).withColumns({f"normalized_{level}": normalized(level) for level in PATH})
+    span = named(first_detected_at="min(created_at)", last_detected_at="max(created_at)")
+    spellings = with_whole_key(questions, PATH).groupBy(*PATH, "is_active").agg(*span)
+    paths = spellings.withColumns({f"normalized_{level}": normalized(level) for level in PATH})
     nodes = paths.rollup(*NORMALIZED_PATH).agg(
         *named(
             **{level: f"if(grouping(normalized_{level}) = 0, min({level}), NULL)" for level in PATH},
-            first_detected_at="min(created_at)",
-            last_detected_at="max(created_at)",
+            **_WHOLE_SPAN,
             is_active="bool_or(is_active)",
         )
     )
@@ -102,8 +105,7 @@ def content_taxonomy(
     concepts = candidates.groupBy(hash_id(F.lit("concept"), *concept_path).alias("taxonomy_id")).agg(
         *named(
             **{column: f"min({column})" for column in least_of},
-            first_detected_at="min(first_detected_at)",
-            last_detected_at="max(last_detected_at)",
+            **_WHOLE_SPAN,
             validation_status="if(bool_or(is_validated), 'approved', 'pending')",
         )
     )
@@ -120,19 +122,15 @@ def content_taxonomy(
 
 def _classified_names(insights: DataFrame, validations: DataFrame, tree: DataFrame) -> DataFrame:
     """One row per distinct concept name: when it was seen, its best passage and what the tree knows of it."""
+    span = named(first_detected_at="min(extracted_at)", last_detected_at="max(extracted_at)")
     mentions = union_all(
         [
-            insights.select("dynamic_concept_name", "extracted_at"),
-            validations.select("dynamic_concept_name", "reference_id", "validation_status"),
+            insights.groupBy("dynamic_concept_name").agg(*span),
+            validations.select("dynamic_concept_name", "reference_id", "validation_status").distinct(),
         ]
     )
     names = mentions.groupBy("dynamic_concept_name").agg(
-        *named(
-            first_detected_at="min(extracted_at)",
-            last_detected_at="max(extracted_at)",
-            reference_id="min(reference_id)",
-            is_validated="bool_or(validation_status = 'validated')",
-        )
+        *named(**_WHOLE_SPAN, reference_id="min(reference_id)", is_validated="bool_or(validation_status = 'validated')")
     )
     known = (
         tree.where("taxonomy_level != 'domain'")
@@ -158,7 +156,11 @@ def _classified_names(insights: DataFrame, validations: DataFrame, tree: DataFra
 
 
 def _passage_places(references: DataFrame, tree: DataFrame) -> DataFrame:
-    """Where each passage sits: under a subtopic of its topic that its title mentions, else under the topic."""
+    """Where each passage sits: under a subtopic of its topic that its title mentions, else under the topic.
+
+    Placing passages rather than insights keeps this join to the library and the subtopics of each topic,
+    neither of which grows with the learners' activity.
+    """
     topic_path = ["normalized_domain", "normalized_topic"]
     passages = references.select(
         "reference_id",
