@@ -93,6 +93,16 @@ def test_estimates_of_large_counts_stay_within_two_percent(spark):
     assert len(estimates) == 4
 
 
+def test_repeated_and_rearranged_rows_change_no_estimate(spark):
+    events = spark.range(50_000).selectExpr(
+        "string(id) AS user_id", "string(-id) AS session_id", "timestamp_seconds(0) AS event_time"
+    )
+    repeated = events.union(events.where("user_id < 10000"))
+    layouts = [values_of(monitoring.active_learners(rows))[0] for rows in (events, repeated, repeated.repartition(7))]
+    assert [figures[1] for figures in layouts] == [50_000, 60_000, 60_000]
+    assert layouts[0][2:] == layouts[1][2:] == layouts[2][2:] == pytest.approx((50_000,) * 3, rel=0.02)
+
+
 def test_delay_percentiles_are_close_to_their_true_ranks(spark):
     forms = spark.range(-5, 200_001).selectExpr(
         "string(id) AS feedback_id",
