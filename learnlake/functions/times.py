@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from learnlake.functions import ColumnOrName
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
-_TIME = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+_TIME = r"[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?"
 _OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
+# The basic format, as in 20250301T080000Z, is read by first giving it the separators of the extended one.
+_SEPARATORS = {
+    r"\A(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})": "$1-$2-$3T$4:$5:$6",
+    r"\A(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})": "$1-$2-$3T$4:$5",
+}
+
 
 def iso_date(text: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` text as a date; null for anything else."""
@@ -21,9 +27,11 @@ def iso_timestamp(text: ColumnOrName) -> Column:
     A plain cast is both too lenient and too strict: it reads ``2025`` and ``10:30`` as instants, but
     rejects an offset that directly follows the minutes.
     """
+    for basic, extended in _SEPARATORS.items():
+        text = F.regexp_replace(text, basic, extended)
     recognised = F.regexp_extract(text, rf"\A{_DATE}(?:{_TIME}{_OFFSET}?)?\z", 0)
     with_seconds = F.regexp_replace(recognised, r"([T ]\d{2}:\d{2})(?=[Z+-])", "$1:00")
-    return with_seconds.try_cast("timestamp")
+    return F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

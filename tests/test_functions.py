@@ -89,6 +89,9 @@ def test_only_iso_text_is_read_as_a_time(spark):
         "2025-03-01T10:30+02:30": eight,
         "2025-03-01T03:00:00-0500": eight,
         "2025-03-01T08:00:00.123456789Z": eight.replace(microsecond=123456),
+        "2025-03-01T08:00:00,5Z": eight.replace(microsecond=500_000),
+        "20250301T080000Z": eight,
+        "20250301T1030+0230": eight,
         "2025-03-01": eight.replace(hour=0),
         **dict.fromkeys(["2025", "10:30", "2025-02-30T08:00:00Z", "just now", "now", "", None]),
     }
