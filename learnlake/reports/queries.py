@@ -54,8 +54,8 @@ def weakest_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
     events, questions = run_concurrently(
         spark, lambda: tables.usable(bronze.LEARNING_EVENTS), lambda: tables.read(silver.QUESTION_BANK)
     )
-    graded = grade(submitted_answers(events), questions)
-    attributed = graded.join(question_subtopics(questions), list(silver.QUESTION_BANK.key))
+    placed = questions.join(question_subtopics(questions), list(silver.QUESTION_BANK.key))
+    attributed = grade(submitted_answers(events), placed, "taxonomy_id").where("taxonomy_id IS NOT NULL")
     return mastery.weakest_subtopics(attributed, question_tree(questions))
 
 

@@ -40,14 +40,16 @@ def submitted_answers(events: DataFrame) -> DataFrame:
     )
 
 
-def grade(answers: DataFrame, questions: DataFrame) -> DataFrame:
+def grade(answers: DataFrame, questions: DataFrame, *also: str) -> DataFrame:
     """Compare each answer with the key of the very question version it was given for.
 
-    ``is_correct`` is null without a letter or without such a question; ``score`` is then 0.
+    ``is_correct`` is null without a letter or without such a question; ``score`` is then 0. The columns named
+    in ``also`` are taken from the question in the same lookup.
     """
-    answer_key = questions.select(*silver.QUESTION_BANK.key, "correct_option_letter")
+    answer_key = questions.select(*silver.QUESTION_BANK.key, "correct_option_letter", *also)
     return answers.join(answer_key, list(silver.QUESTION_BANK.key), "left").selectExpr(
         *answers.columns,
+        *also,
         "selected_option_letter = correct_option_letter AS is_correct",
         "if(selected_option_letter = correct_option_letter, 1D, 0D) AS score",
     )
