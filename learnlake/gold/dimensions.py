@@ -18,17 +18,17 @@ from learnlake.tables import Table, gold
 # numerical reasoning, text interpretation, visual reasoning and memorization; then its description.
 CONTENT_TYPES = """
     (1, 'verbal', 'Verbal', 'verbal', 'humanistic', false, false, true, false, false,
-     'Content that primarily requires reading and textual interpretation.'),
+     'Learnt by working out what a passage says and means.'),
     (2, 'visual', 'Visual', 'visual', 'mixed', false, false, false, true, false,
-     'Content that relies on diagrams, graphs, layouts, or visual reasoning.'),
+     'Learnt from pictures, such as a chart or a sketch of how parts fit together.'),
     (3, 'quantitative', 'Quantitative', 'quantitative', 'realistic', true, true, false, false, false,
-     'Content that requires numerical reasoning and calculation.'),
+     'Learnt by computing with quantities and checking the result.'),
     (4, 'logical', 'Logical', 'practical', 'realistic', true, false, false, false, false,
-     'Content that primarily requires logical reasoning and structured problem solving.'),
+     'Learnt by arguing step by step from premises to a conclusion.'),
     (5, 'memory_based', 'Memory Based', 'verbal', 'mixed', false, false, true, false, true,
-     'Content where recall or memorization is central.'),
+     'Learnt by heart, like terms, dates and definitions.'),
     (6, 'mixed', 'Mixed', 'mixed', 'mixed', true, false, true, true, false,
-     'Content combining multiple cognitive and content characteristics.')"""
+     'Calls on reading, pictures and argument together.')"""
 
 
 def learner_dimension(profiles: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -42,11 +42,16 @@ def learner_dimension(profiles: DataFrame, stored: DataFrame | None = None) -> D
 
 
 def topic_dimension(taxonomy: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The active, approved or pending nodes of the content tree, linked to their parents by key."""
-    nodes = (
-        taxonomy.where("is_active AND validation_status IN ('approved', 'pending')")
-        .withColumns({"topic_name": own_name(), "normalized_topic_name": own_name("normalized_")})
-        .selectExpr("*", "concat_ws('_', taxonomy_level, replace(normalized_topic_name, ' ', '_')) AS topic_id")
+    """The active, approved or pending nodes of the content tree, linked to their parents by key.
+
+    A stored node that no longer qualifies keeps its row and key, and shows its new state.
+    """
+    qualifies = "(is_active AND validation_status IN ('approved', 'pending'))"
+    nodes = taxonomy.where(qualifies)
+    if stored is not None:
+        nodes = nodes.unionByName(taxonomy.where(f"{qualifies} IS NOT TRUE").join(stored, "taxonomy_id", "left_semi"))
+    nodes = nodes.withColumns({"topic_name": own_name(), "normalized_topic_name": own_name("normalized_")}).selectExpr(
+        "*", "concat_ws('_', taxonomy_level, replace(normalized_topic_name, ' ', '_')) AS topic_id"
     )
     keyed = surrogate_keys(nodes, stored, gold.DIM_TOPIC.key, "topic_key")
     all_nodes = _upserted_into(stored, keyed, gold.DIM_TOPIC)
