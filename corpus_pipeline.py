@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.llm.decontamination import drop_contaminated
-from learnlake.llm.documents import without
+from learnlake.llm.documents import unused_name, without
 from learnlake.llm.mixing import document_sizes, mix
 from learnlake.llm.queries import classify_by_labels, production_mix_plan, read_table
 from learnlake.llm.secret_scan import redact_secrets
@@ -33,11 +33,13 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, but redact its secrets and bring ``n_chars``, if there is one, up to date."""
-    redacted = redact_secrets(docs)
+    """Keep every row, but redact its secrets. Where that changes a text, its ``n_chars`` is counted anew."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return redact_secrets(docs)
+    before = unused_name(docs, "text_hash")
+    redacted = redact_secrets(docs.withColumn(before, F.xxhash64("text")))
+    n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
+    return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
