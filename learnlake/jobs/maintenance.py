@@ -57,18 +57,17 @@ def update_question_catalog(warehouse: Warehouse, questions: DataFrame) -> DataF
 def regrade_attempts(warehouse: Warehouse, events: DataFrame, questions: DataFrame) -> DataFrame:
     """Refresh the stored attempts from all admitted ``events``, and return how each one changed.
 
-    A late event renumbers the attempts after it and thereby changes their ids, so a merge on the id would
-    leave the superseded rows behind. The table is replaced instead.
+    A late event renumbers the attempts after it and thereby changes their ids, so the superseded rows are deleted.
     """
     before = warehouse.read_or_create(silver.PRACTICE_ATTEMPTS)
-    warehouse.replace(silver.PRACTICE_ATTEMPTS, grade_attempts(events, questions))
+    warehouse.refresh(silver.PRACTICE_ATTEMPTS, grade_attempts(events, questions))
     return attempt_changes(before, warehouse.read(silver.PRACTICE_ATTEMPTS))
 
 
 def load_learner_versions(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
     """Upsert cleaned profile versions into the learner dimension, and return it."""
     stored = warehouse.read_or_create(gold.DIM_LEARNER)
-    warehouse.replace(gold.DIM_LEARNER, learner_dimension(profiles, stored))
+    warehouse.refresh(gold.DIM_LEARNER, learner_dimension(profiles, stored))
     return warehouse.read(gold.DIM_LEARNER)
 
 
@@ -97,6 +96,6 @@ def migrate_learner_history(warehouse: Warehouse, profiles: DataFrame) -> DataFr
     warehouse.update(table, versions, _HISTORY_COLUMNS)
     missing = surrogate_keys(unseen(before, versions, table.key), before, table.key, "user_key")
     # Added all at once: after a half-finished append, the next attempt would leave gaps in the keys.
-    warehouse.replace(table, warehouse.read(table).unionByName(table.conform(missing)))
+    warehouse.upsert(table, table.conform(missing))
     known = before.selectExpr("user_key", "'updated' AS migration_action")
     return warehouse.read(table).join(known, "user_key", "left").fillna({"migration_action": "appended"})

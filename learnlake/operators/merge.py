@@ -6,6 +6,13 @@ Incoming rows must hold each key once. As in SQL's ``MERGE``, a key with a null
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+CHANGE = "row_change"
+INSERTED, UPDATED, ADJUSTED, DELETED = "inserted", "updated", "adjusted", "deleted"
+
+# Sums of doubles differ in their last digits from one run to the next.
+_DOUBLE_TOLERANCE = 1e-9
 
 
 def unseen(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -34,6 +41,33 @@ def remaining(stored: DataFrame, delete_when: Column) -> DataFrame:
     return stored.where(~delete_when.eqNullSafe(True))
 
 
+def changes(
+    stored: DataFrame, wanted: DataFrame, key: Sequence[str], ignored: Sequence[str] = (), minor: Sequence[str] = ()
+) -> DataFrame:
+    """What turns ``stored`` into ``wanted``: one row per key that differs, with the kind of its ``row_change``.
+
+    A row has the wanted values, and the stored ones in the columns that ``wanted`` lacks. Here nulls equal each other,
+    in keys too. ``ignored`` columns are not compared, and a row that differs only in ``minor`` ones is adjusted.
+    """
+    types = dict(wanted.dtypes)
+
+    def same(columns: Sequence[str]) -> str:
+        nearly = {name: f" OR abs(old.{name} - new.{name}) <= {_DOUBLE_TOLERANCE}" for name in columns}
+        tests = (f"(old.{name} <=> new.{name}{nearly[name] if types[name] == 'double' else ''})" for name in columns)
+        return " AND ".join(tests) or "true"
+
+    compared = [column for column in types if column not in (*key, *ignored, *minor)]
+    kind = f"""
+        CASE WHEN _is_stored IS NULL THEN '{INSERTED}' WHEN _is_wanted IS NULL THEN '{DELETED}'
+             WHEN ({same(compared)}) IS NOT TRUE THEN '{UPDATED}'
+             WHEN ({same(minor)}) IS NOT TRUE THEN '{ADJUSTED}' END AS {CHANGE}"""
+    old = stored.selectExpr("*", "true AS _is_stored").alias("old")
+    new = wanted.selectExpr("*", "true AS _is_wanted").alias("new")
+    values = (f"coalesce(new.{name}, old.{name}) AS {name}" if name in key else f"new.{name}" for name in types)
+    carried = (f"old.{name}" for name in stored.columns if name not in types)
+    return old.join(new, F.expr(same(key)), "full").selectExpr(*values, *carried, kind).where(F.isnotnull(CHANGE))
+
+
 def _merged(stored: DataFrame, incoming: DataFrame, key: Sequence[str], update: Sequence[str], how: str) -> DataFrame:
     old = stored.selectExpr("*", "true AS _is_stored").alias("old")
     new = incoming.selectExpr("*", "true AS _is_incoming").alias("new")

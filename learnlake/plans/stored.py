@@ -1,5 +1,6 @@
 """Following the lineage in a warehouse, where the stored quarantines decide which rows may be used."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,11 @@ from learnlake.runtime.concurrency import map_concurrently, once_per_item
 from learnlake.runtime.scratch import materialize, scratch_scope
 from learnlake.settings import Settings
 from learnlake.sources.raw import with_payload
-from learnlake.sources.tasks import spread
 from learnlake.sources.warehouse import Warehouse
-from learnlake.tables import RawTable, Table, gold, quality
+from learnlake.tables import RawTable, Table, bronze, gold, quality
+
+# The Bronze tables that feed several Silver tables, and the columns that none of those reads.
+_PARSED_ONCE = {bronze.LEARNING_EVENTS: (), bronze.LEARNING_FEEDBACK: ("raw_payload",)}
 
 
 class StoredTables:
@@ -29,17 +32,18 @@ class StoredTables:
         return self.warehouse.read(table)
 
     def admitted(self, table: RawTable) -> DataFrame:
-        return self._not_held(self.read(table), table)
+        return self.not_held(self.read(table), table)
+
+    def not_held(self, rows: DataFrame, table: Table) -> DataFrame:
+        """The ``rows`` whose record of ``table`` has no open quarantine entry."""
+        return without_held(rows, table, self._held_in_layer(table.layer))
 
     def _usable(self, table: Table) -> DataFrame:
         if not isinstance(table, RawTable):
-            return self._not_held(self.read(table), table)
+            return self.not_held(self.read(table), table)
         # Released or unaudited records can bring back null and repeated keys.
-        unique = one_row_per_key(self._not_held(spread(self.read(table)), table), table.key)
-        return with_payload(unique, table)
-
-    def _not_held(self, rows: DataFrame, table: Table) -> DataFrame:
-        return without_held(rows, table, self._held_in_layer(table.layer))
+        parsed = with_payload(one_row_per_key(self.admitted(table), table.key), table)
+        return materialize(parsed.drop(*_PARSED_ONCE[table]), table.name) if table in _PARSED_ONCE else parsed
 
     def _held(self, layer: str) -> DataFrame:
         """Written down without the entries' bulky copies, so that Spark can tell whether to broadcast them."""
@@ -53,23 +57,25 @@ class _RebuiltTables(StoredTables):
         super().__init__(warehouse)
         self._stale = stale
         self._settings = settings
-        self._rebuild_once = once_per_item(self._rebuild)
+        self.rebuild = once_per_item(self._rebuild)
 
     def read(self, table: Table) -> DataFrame:
-        return self._rebuild_once(table) if table in self._stale else super().read(table)
+        if table in self._stale:
+            self.rebuild(table)
+        return super().read(table)
 
-    def _rebuild(self, table: Table) -> DataFrame:
+    def _rebuild(self, table: Table) -> Counter[str] | None:
         keeps_its_keys = table in gold.DIMENSIONS and self.warehouse.exists(table)
         options = {"stored": self.warehouse.read(table)} if keeps_its_keys else {}
-        self.warehouse.replace(table, derive(table, self, self._settings, **options))
-        return self.warehouse.read(table)
+        return self.warehouse.refresh(table, derive(table, self, self._settings, **options))
 
 
-def rebuild(warehouse: Warehouse, tables: Sequence[Table], settings: Settings) -> None:
-    """Bring ``tables`` up to date with their stored inputs, independent ones side by side.
+def rebuild(warehouse: Warehouse, tables: Sequence[Table], settings: Settings) -> dict[Table, Counter[str] | None]:
+    """Bring ``tables`` up to date with their stored inputs, independent ones side by side, and count the changes.
 
-    Dimensions are upserted. Every other table is derived whole, so replacing its contents updates the known
-    keys, inserts the new ones, and also drops rows that a late or quarantined record has superseded.
+    Each table is derived from all of its inputs, so a late record or a changed catalog has its effect however far back
+    that reaches. Only the rows that come out differently are inserted, updated or deleted. Dimensions lose no row.
     """
     with scratch_scope(warehouse.spark):
-        map_concurrently(warehouse.spark, _RebuiltTables(warehouse, tables, settings).read, tables)
+        changes = map_concurrently(warehouse.spark, _RebuiltTables(warehouse, tables, settings).rebuild, tables)
+    return dict(zip(tables, changes, strict=True))

@@ -19,7 +19,6 @@ from learnlake.quality.rules import Checklist, NotEmptyRule, Rule, SetRule
 from learnlake.runtime.concurrency import map_concurrently
 from learnlake.runtime.scratch import materialize
 from learnlake.sources.raw import with_payload
-from learnlake.sources.tasks import spread
 from learnlake.tables import RawTable, Table, TableReader
 
 WARNING = "WARNING"
@@ -90,7 +89,7 @@ def _failures(checklist: Checklist, tables: TableReader) -> DataFrame:
         *named(
             source_table=f"'{table.qualified_name}'",
             record_id=record_id(record_key(table)),
-            fingerprint=F.sha2(row_json(table.columns_except("processing_time")), 256),
+            fingerprint=F.sha2(row_json(table.columns_except(*table.run_stamps)), 256),
             raw_record=row_json(table.columns),
             raw_payload="raw_payload" if isinstance(table, RawTable) else "CAST(NULL AS string)",
             verdicts=f"array({', '.join(verdicts)})",
@@ -112,7 +111,7 @@ def _offenders(rules: Sequence[SetRule], rows: DataFrame, tables: TableReader) -
 
 
 def _parsed(rows: DataFrame, table: Table) -> DataFrame:
-    return with_payload(spread(rows), table) if isinstance(table, RawTable) else rows
+    return with_payload(rows, table) if isinstance(table, RawTable) else rows
 
 
 def _severity(rule: Rule, table: Table) -> str:

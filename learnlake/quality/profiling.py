@@ -8,7 +8,6 @@ from learnlake.operators.dedupe import repeated_values
 from learnlake.operators.frames import named, union_all
 from learnlake.operators.joins import lookup
 from learnlake.sources.raw import with_payload
-from learnlake.sources.tasks import spread
 from learnlake.tables import RawTable, Table, bronze
 
 CATEGORY_COLUMNS = ("source_system", "source_type", "event_type", "feedback_stage")
@@ -66,7 +65,7 @@ def orphan_keys(profiles: DataFrame, questions: DataFrame, events: DataFrame, fe
             _mentions(profiles, _defines("event_user", "user_id"), _defines("feedback_user", "user_id")),
             _mentions(questions, _defines("answer_question", question)),
             _mentions(
-                with_payload(spread(events), bronze.LEARNING_EVENTS),
+                with_payload(events, bronze.LEARNING_EVENTS),
                 _uses("event_user", "user_id"),
                 _defines("feedback_practice", "payload.practice_id"),
                 f"coalesce(flatten({answers}), array())",

@@ -1,16 +1,15 @@
 """Folders on any file system that Spark can reach."""
 
-import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_VERSION_NAME = re.compile(r"v(\d+)")
-
-# Writer options that make Spark mark a finished write, whatever the cluster's default is.
+# Writer options that decide whether Spark marks a finished write, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+NO_SUCCESS_MARK = dict.fromkeys(MARK_SUCCESS, "false")
 
 
 @dataclass(frozen=True)
@@ -23,11 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @property
+    @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -38,6 +37,21 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def names_after(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names of the folder's entries that start with it."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def write_text(self, text: str) -> None:
+        """Create a file at this path that holds a short text."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
     def required(self) -> "Folder":
         """The same path, after making sure that it exists. Spark reads some missing paths as empty."""
         if not self.exists():
@@ -88,7 +102,4 @@ class Folder:
         self.create()
 
     def _version_numbers(self) -> list[int]:
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
-        return sorted(int(match[1]) for name in names if (match := _VERSION_NAME.fullmatch(name)))
+        return sorted(int(number) for number in self.names_after("v") if number.isdecimal())

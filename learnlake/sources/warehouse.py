@@ -1,27 +1,32 @@
-"""Parquet tables in Spark's catalog, changed in ways that an interruption cannot corrupt.
+"""Partitioned Parquet tables in Spark's catalog, changed in ways that an interruption cannot corrupt.
 
-Parquet tables support neither ``MERGE`` nor ``DELETE``, and overwriting one in place loses its rows if the
-job stops halfway. So new contents are written to the table's next numbered folder and the table is then
-pointed at it. Inserts only add files. Nothing is ever removed: readers of an earlier folder are not
-disturbed, and ``superseded_folders`` tells a retention policy what may go.
+Parquet tables support neither ``MERGE`` nor ``DELETE``. Inserts only add files. Any other change writes just the
+partitions that it touches anew, beside their earlier contents, and the catalog is then pointed at them. Nothing is
+ever removed: earlier readers are not disturbed, and ``superseded_folders`` tells a retention policy what may go.
 
 Each table must have one writer at a time.
 """
 
-import json
-import random
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from learnlake.functions.sql import sql_text
 from learnlake.operators import merge
-from learnlake.runtime.folders import MARK_SUCCESS, Folder
+from learnlake.operators.joins import matching, not_matching
+from learnlake.runtime.folders import Folder
 from learnlake.runtime.scratch import materialize, scratch_scope
 from learnlake.runtime.session import prepare
+from learnlake.sources.partitions import LINKED, PART, VERSION, Partitions
 from learnlake.tables import Table
 
+PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd", "hour": "yyyy-MM-dd-HH"}
+
+# How many consecutive surrogate keys share a partition, in the tables that have no time.
+_KEYS_PER_PARTITION = 10_000
+
 
 class Warehouse:
     """The tables beneath one location, in one namespace per layer.
@@ -29,13 +34,17 @@ class Warehouse:
     Args:
         location: A folder that every executor can reach.
         namespace_prefix: Tells apart several warehouses in one catalog, as in ``staging_gold.dim_topic``.
+        period: How much time new rows share a partition for. Stored rows are found wherever they lie, so it may be
+            shortened as the data grows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, namespace_prefix: str = "") -> None:
+    def __init__(self, spark: SparkSession, location: str, namespace_prefix: str = "", period: str = "month") -> None:
         self.spark = prepare(spark)
         self.root = Folder(spark, str(location)).qualified()
         self.namespace_prefix = namespace_prefix
+        self._period_format = PERIOD_FORMATS[period]
         self._checked_layers: set[str] = set()
+        self._scans: dict[str, DataFrame] = {}
 
     def name(self, table: Table) -> str:
         """The table's name in Spark SQL."""
@@ -48,40 +57,58 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Create the table and its namespace where missing. An existing table is left as it is."""
         if not self.exists(table):
-            self._start_empty(table, self._home(table).version(0))
+            self._start(table)
 
     def recreate(self, table: Table) -> None:
         """Start the table over, empty and with its declared columns. Its files are superseded, not removed."""
         if self.exists(table) and self.spark.catalog.getTable(self.name(table)).tableType != "EXTERNAL":
             raise ValueError(f"dropping the managed table {self.name(table)} would remove its files")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self._start_empty(table, self._home(table).next_version())
+        self._start(table)
 
     def link(self, table: Table, path: str) -> None:
-        """Create a table that starts with the Parquet data at ``path``, without copying or ever changing it."""
-        self._use_namespace(table.layer)
-        self._register(table, Folder(self.spark, path).required().qualified().path, f"({table.schema})")
+        """Create a table with the Parquet data at ``path`` as its first partition, which is never written to.
+
+        Only a change to one of those rows copies them into partitions of the warehouse's own. Spark SQL reads only
+        folders as partitions, so the rows of a single file show in ``read`` alone; use that for trials only.
+        """
+        if not self.exists(table):
+            self._publish(table, self._start(table, Folder(self.spark, path).required().qualified().path))
 
     def exists(self, table: Table) -> bool:
         """Is the table there? One that only the catalog has forgotten, as in a new local session, is."""
         self._use_namespace(table.layer)
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        newest = self._home(table).newest_complete_version()
-        if newest is not None:
-            has_files = self.spark.read.schema(table.schema).parquet(newest.path).inputFiles()
-            self._register(table, newest.path, "" if has_files else f"({table.schema})")
-        return newest is not None
+        if self._home(table).newest_complete_version() is None:
+            return False
+        partitions = self.partitions(table)
+        self._register(table, partitions, self._schema_of_files(table, partitions))
+        self._publish(table, partitions)
+        return True
 
     def table_names(self, layer: str) -> list[str]:
         """The names of the tables that the catalog lists for a layer."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace_prefix}{layer}").collect()
         return [row.tableName for row in listed if not row.isTemporary]
 
+    def partitions(self, table: Table) -> Partitions:
+        root = self._home(table).newest_complete_version()
+        if root is None:
+            raise LookupError(f"table {self.name(table)} is not stored in this warehouse")
+        return Partitions(root)
+
     def read(self, table: Table) -> DataFrame:
-        if not self.exists(table):
-            raise LookupError(f"table {self.name(table)} does not exist")
-        return self.spark.table(self.name(table))
+        """The rows as this object first found them or last left them. Later changes do not affect the result."""
+        if self.name(table) not in self._scans:
+            if not self.exists(table):
+                raise LookupError(f"table {self.name(table)} does not exist")
+            self._scans[self.name(table)] = self._scan(table).drop(PART)
+        return self._scans[self.name(table)]
+
+    def read_or_create(self, table: Table) -> DataFrame:
+        self.create(table)
+        return self.read(table)
 
     def missing_columns(self, table: Table) -> list[str]:
         """The declared columns that the stored table lacks; all of them if it does not exist."""
@@ -92,32 +119,30 @@ class Warehouse:
         if missing := self.missing_columns(table):
             declarations = ", ".join(f"{column} {table.types[column]}" for column in missing)
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({declarations})")
+            self._scans.pop(self.name(table), None)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows at once. ``rows`` may be derived from the table itself."""
-        target = self._home(table).next_version()
-        self._in_stored_layout(table, rows).write.options(**MARK_SUCCESS).parquet(target.path)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {sql_text(target.path)}")
+        self.create(table)
+        partitions = self.partitions(table)
+        partitions.rewrite(partitions.live(), _gathered(table, self._placed(table, rows)))
+        self._publish(table, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are."""
-        rows = self._in_stored_layout(table, rows)
-        current = self._current_folder(table)
-        if current is None:
-            self.replace(table, self.read(table).unionByName(rows))
-            return
-        # Appends would otherwise share one staging folder and commit what a killed job left in it.
-        own_staging = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
-        rows.write.options(**own_staging).mode("append").parquet(current.path)
-        self.spark.catalog.refreshTable(self.name(table))
+        self.create(table)
+        partitions = self.partitions(table)
+        partitions.append(_gathered(table, self._placed(table, rows)))
+        self._publish(table, partitions)
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. Repeating the call, even after a stop, doubles nothing.
+        """Add the rows whose key no partition holds yet. Repeating the call, even after a stop, doubles nothing.
 
         The stored keys are first narrowed down to the incoming ones. Those are written down, so Spark knows
         when they are few enough to broadcast, and a small batch then costs a scan of the keys but no shuffle.
         """
-        stored = self.read_or_create(table)
+        self.create(table)
+        stored = self._scan(table).drop(PART)
         if stored.isEmpty():
             self.append(table, rows)
             return
@@ -128,50 +153,143 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame, update: Sequence[str] | None = None) -> None:
         """Update the ``update`` columns (by default all) of rows with a known key and add the others."""
-        self.replace(table, merge.upserted(self.read_or_create(table), rows, table.key, update))
+        self.create(table)
+        self._merge(table, rows, lambda stored, incoming: merge.upserted(stored, incoming, table.key, update))
 
     def update(self, table: Table, rows: DataFrame, update: Sequence[str]) -> None:
         """Update the ``update`` columns of rows with a known key and ignore the others."""
-        self.replace(table, merge.updated(self.read(table), rows, table.key, update))
+        self.create(table)
+        self._merge(table, rows, lambda stored, incoming: merge.updated(stored, incoming, table.key, update))
 
     def delete(self, table: Table, predicate: Column) -> None:
-        """Delete the rows for which the predicate is true. If there are none, nothing is rewritten."""
-        stored = self.read(table)
-        if not stored.where(predicate).isEmpty():
-            self.replace(table, merge.remaining(stored, predicate))
+        """Delete the rows for which the predicate is true."""
+        nothing = self.read(table).limit(0)
+        self._rewrite(table, self._scan(table).where(predicate), lambda rows: merge.remaining(rows, predicate), nothing)
 
-    def read_or_create(self, table: Table) -> DataFrame:
+    def exchange(self, table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
+        """In one step, delete the rows that equal one of ``outgoing`` in its columns, and add ``incoming``."""
         self.create(table)
-        return self.spark.table(self.name(table))
+        with scratch_scope(self.spark):
+            outgoing, incoming = materialize(outgoing, "outgoing"), materialize(incoming, "incoming")
+            leaving = matching(self._scan(table), outgoing)
+            self._rewrite(table, leaving, lambda stored: not_matching(stored, outgoing), incoming)
+
+    def refresh(self, table: Table, rows: DataFrame) -> Counter[str] | None:
+        """Make the table hold exactly ``rows``, one per key, by inserting, updating and deleting what differs.
+
+        Returns the number of each kind of ``merge.changes``; none for a first load, which inserts every row.
+        """
+        self.create(table)
+        if not self.partitions(table).live():
+            self.replace(table, rows)
+            return None
+        with scratch_scope(self.spark):
+            wanted = self._placed(table, rows).drop(PART)
+            changes = merge.changes(self._scan(table), wanted, table.key, table.run_stamps, table.bookkeeping)
+            changes = materialize(changes, "changes")
+            if counts := Counter(dict(changes.groupBy(merge.CHANGE).count().collect())):
+                kind = changes[merge.CHANGE]
+                leaving, arriving = changes.where(kind != merge.INSERTED), changes.where(kind != merge.DELETED)
+                self._rewrite(table, leaving, lambda stored: not_matching(stored, leaving.select(*table.key)), arriving)
+            else:
+                self._publish(table, self.partitions(table))
+            return counts
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The folders of earlier contents, which no new reader of the table will use."""
-        current = self._current_folder(table) if self.exists(table) else None
-        versions = self._home(table).versions()
-        return [] if current is None else [folder.path for folder in versions[: versions.index(current)]]
+        if not self.exists(table):
+            return []
+        partitions = self.partitions(table)
+        self._publish(table, partitions)
+        starts, live = self._home(table).versions(), partitions.live()
+        replaced = (partitions.folder(part, version) for part, version in partitions.finished() if version < live[part])
+        return [folder.path for folder in (*starts[: starts.index(partitions.root)], *replaced)]
+
+    def _merge(self, table: Table, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        stored = self._scan(table).drop(PART)
+        if table.partitioned_by is None:
+            self.replace(table, merged(stored, rows))
+            return
+        with scratch_scope(self.spark):
+            incoming = materialize(rows, "incoming")
+            affected = materialize(stored.join(incoming, list(table.key), "left_semi"), "affected")
+            self.exchange(table, affected.select(*table.key), merged(affected, incoming))
+
+    def _rewrite(
+        self, table: Table, leaving: DataFrame, staying: Callable[[DataFrame], DataFrame], arriving: DataFrame
+    ) -> None:
+        """Write the partitions anew that rows are ``leaving`` or ``arriving`` in. Only their names are collected."""
+        partitions, placed = self.partitions(table), self._placed(table, arriving)
+        touched = {row[PART] for row in leaving.select(PART).union(placed.select(PART)).distinct().collect()}
+        if LINKED in touched:
+            self.replace(table, staying(self._scan(table)).unionByName(placed))
+            return
+        if touched:
+            partitions.rewrite(touched, _gathered(table, staying(self._scan(table, touched)).unionByName(placed)))
+        self._publish(table, partitions)
 
     def _home(self, table: Table) -> Folder:
         return self.root / table.layer / table.name
 
-    def _current_folder(self, table: Table) -> Folder | None:
-        """The numbered folder that the table points at; none while it is linked to outside data."""
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} AS JSON").first()[0]
-        location = Folder(self.spark, json.loads(description)["location"]).qualified()
-        return location if location in self._home(table).versions() else None
+    def _stored_types(self, table: Table) -> dict[str, str]:
+        return {name: kind for name, kind in self.spark.table(self.name(table)).dtypes if name not in (VERSION, PART)}
+
+    def _scan(self, table: Table, parts: set[str] | None = None) -> DataFrame:
+        return self.partitions(table).scan(", ".join(map(" ".join, self._stored_types(table).items())), parts)
+
+    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows in the stored columns and types, with the partition that each belongs in."""
+        column = table.partitioned_by
+        if column is None:
+            part = "'all'"
+        elif table.types[column] == "bigint":
+            part = f"string({column} div {_KEYS_PER_PARTITION})"
+        else:
+            part = f"date_format({column}, '{self._period_format}')"
+        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._stored_types(table).items())
+        return rows.selectExpr(*columns, f"coalesce({part}, 'none') AS {PART}")
+
+    def _schema_of_files(self, table: Table, partitions: Partitions) -> str:
+        """The columns of a table that the catalog has forgotten: those in its own files, or else the declared ones."""
+        folders = [partitions.folder(*partition).path for partition in partitions.live().items()]
+        options = {"recursiveFileLookup": True, "mergeSchema": True}
+        if not folders or not self.spark.read.schema(table.schema).parquet(*folders, **options).inputFiles():
+            return table.schema
+        return ", ".join(map(" ".join, self.spark.read.parquet(*folders, **options).dtypes))
+
+    def _start(self, table: Table, linked_path: str | None = None) -> Partitions:
+        partitions = Partitions(self._home(table).next_version())
+        partitions.start(linked_path)
+        self._register(table, partitions, table.schema)
+        return partitions
+
+    def _register(self, table: Table, partitions: Partitions, schema: str) -> None:
+        self._scans.pop(self.name(table), None)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema}, {VERSION} int, {PART} string) USING parquet "
+            f"PARTITIONED BY ({VERSION}, {PART}) LOCATION {sql_text(partitions.root.path)}"
+        )
 
-    def _in_stored_layout(self, table: Table, rows: DataFrame) -> DataFrame:
-        layout = self.read_or_create(table).dtypes
-        return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in layout))
+    def _publish(self, table: Table, partitions: Partitions) -> None:
+        """Point the catalog at the partitions in force. This also makes up for a stop before an earlier call."""
 
-    def _start_empty(self, table: Table, folder: Folder) -> None:
-        folder.mark_complete()
-        self._register(table, folder.path, f"({table.schema})")
+        def clause(partition: tuple[str, int]) -> str:
+            return f"PARTITION ({VERSION} = {partition[1]}, {PART} = {sql_text(partition[0])})"
 
-    def _register(self, table: Table, path: str, columns: str) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} {columns} "
-            f"USING parquet OPTIONS (mergeSchema true) LOCATION {sql_text(path)}"
-        )
+        def located(partition: tuple[str, int]) -> str:
+            is_outside = partition == (LINKED, 0)
+            return clause(partition) + (f" LOCATION {sql_text(partitions.linked_path())}" if is_outside else "")
+
+        name, live = self.name(table), set(partitions.live().items())
+        self._scans.pop(name, None)
+        paths = (row.partition.split("/") for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
+        known = {(part.partition("=")[2], int(version.partition("=")[2])) for version, part in paths}
+        if live - known:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(located, live - known))}")
+        if known - live:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(clause, known - live))}")
+        if known & live:
+            self.spark.catalog.refreshTable(name)
 
     def _use_namespace(self, layer: str) -> None:
         """Create the layer's namespace, and refuse one of the same name that belongs to another warehouse."""
@@ -183,3 +301,8 @@ class Warehouse:
         if Folder(self.spark, actual).qualified() != folder:
             raise ValueError(f"namespace {namespace} is in use at {actual}; choose another namespace prefix")
         self._checked_layers.add(layer)
+
+
+def _gathered(table: Table, placed: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, so that not every task writes to all. Spark splits the large ones."""
+    return placed if table.partitioned_by is None else placed.hint("rebalance", PART)

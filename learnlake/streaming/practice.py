@@ -3,13 +3,15 @@
 Only an event's first message counts, but offsets need not follow time, so a later batch can bring an earlier
 message. It then takes over the event and the effect of its predecessor is undone. Each consumer records
 which message stands for each event, and does so last, so that an interrupted batch is simply worked again.
+A batch writes only to the partitions of the dates that it touches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from learnlake.operators.dedupe import first_per_key
 from learnlake.operators.frames import named
-from learnlake.operators.joins import matching, not_matching
+from learnlake.operators.joins import matching
 from learnlake.runtime.scratch import materialize
 from learnlake.silver.activity import grade, submitted_answers
 from learnlake.sources.raw import with_payload
@@ -27,11 +29,11 @@ def grade_live_answers(
 
     def handle(events: DataFrame) -> None:
         change = _Takeover(warehouse, live.GRADED_MESSAGES, events)
+        graded = grade(submitted_answers(with_payload(change.winners, bronze.LEARNING_EVENTS)), questions)
         if change.displaces_any:
-            outdated = change.displaced.select("event_id")
-            warehouse.replace(live.GRADED_ANSWERS, not_matching(warehouse.read(live.GRADED_ANSWERS), outdated))
-        answers = submitted_answers(with_payload(change.winners, bronze.LEARNING_EVENTS))
-        warehouse.insert_new(live.GRADED_ANSWERS, grade(answers, questions))
+            warehouse.exchange(live.GRADED_ANSWERS, change.winners.select("event_id"), graded)
+        else:
+            warehouse.insert_new(live.GRADED_ANSWERS, graded)
         change.record()
 
     warehouse.create(live.GRADED_ANSWERS)
@@ -49,9 +51,11 @@ def track_daily_progress(warehouse: Warehouse, messages: DataFrame, consumer: st
     def handle(events: DataFrame) -> None:
         change = _Takeover(warehouse, live.COUNTED_MESSAGES, events)
         touched = change.winners.select(*day).union(change.displaced.select(*day)).where("date IS NOT NULL").distinct()
-        recounted = _daily_totals(matching(change.standing, touched))
-        untouched = not_matching(warehouse.read(live.DAILY_PROGRESS), touched)
-        warehouse.replace(live.DAILY_PROGRESS, untouched.unionByName(recounted))
+        # As constants, the batch's dates let the scan skip the files of all others.
+        days = touched.selectExpr("unix_date(date)").distinct().collect()
+        dates = [F.date_from_unix_date(F.lit(number)) for (number,) in days]
+        recounted = _daily_totals(matching(change.standing.where(F.col("date").isin(dates)), touched))
+        warehouse.exchange(live.DAILY_PROGRESS, touched, recounted)
         change.record()
 
     warehouse.create(live.DAILY_PROGRESS)
@@ -83,7 +87,7 @@ class _Takeover:
 
     def record(self) -> None:
         if self.displaces_any:
-            self._warehouse.replace(self._table, self.standing)
+            self._warehouse.exchange(self._table, self.displaced.select("event_id"), self._table.conform(self.winners))
         else:
             self._warehouse.append(self._table, self.winners)
 

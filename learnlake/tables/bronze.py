@@ -6,6 +6,7 @@ LEARNER_PROFILES = RawTable(
     "bronze",
     "learner_profiles",
     key=("user_id", "profile_updated_at"),
+    partitioned_by="ingestion_time",
     own_time="profile_updated_at",
     schema="""
         user_id string, profile_updated_at timestamp, ingestion_time timestamp, source_system string,
@@ -19,6 +20,7 @@ QUESTION_BANK = RawTable(
     "bronze",
     "question_bank",
     key=("question_id", "question_version"),
+    partitioned_by="ingestion_time",
     own_time="created_at",
     schema="""
         question_id string, question_version int, source_system string, created_at timestamp,
@@ -47,6 +49,7 @@ LEARNING_EVENTS = RawTable(
     "bronze",
     "learning_events",
     key=("event_id",),
+    partitioned_by="ingestion_time",
     own_time="event_time",
     schema="""
         event_id string, user_id string, session_id string, event_type string, event_time timestamp,
@@ -64,6 +67,7 @@ LEARNING_FEEDBACK = RawTable(
     "bronze",
     "learning_feedback",
     key=("feedback_id",),
+    partitioned_by="ingestion_time",
     own_time="feedback_time",
     schema="""
         feedback_id string, user_id string, session_id string, practice_id string, feedback_stage string,

@@ -9,6 +9,7 @@ DIM_LEARNER = Table(
     "gold",
     "dim_learner",
     key=("user_id", "profile_updated_at"),
+    partitioned_by="user_key",
     schema="""
         user_key bigint, user_id string, registration_date date, preferred_language string,
         background_level string, learning_goal string, main_domain string, profile_updated_at timestamp,
@@ -52,6 +53,7 @@ FACT_LEARNING_INTERACTION = Table(
     "gold",
     "fact_learning_interaction",
     key=("interaction_key",),
+    partitioned_by="event_time",
     schema="""
         interaction_key string, event_id string, user_key bigint, session_id string, event_time timestamp,
         event_date date, event_hour int, event_type string, source_system string,
@@ -62,6 +64,7 @@ FACT_PRACTICE_ATTEMPT = Table(
     "gold",
     "fact_practice_attempt",
     key=("attempt_key",),
+    partitioned_by="attempt_time",
     schema="""
         attempt_key string, attempt_id string, event_id string, user_key bigint, session_id string,
         topic_key bigint, practice_id string, question_id string, question_version int,
@@ -73,6 +76,7 @@ FACT_LEARNING_SESSION = Table(
     "gold",
     "fact_learning_session",
     key=("session_id", "user_key"),
+    partitioned_by="session_start_time",
     schema="""
         session_id string, user_key bigint, session_start_time timestamp, session_end_time timestamp,
         session_duration_minutes int, main_source_system string, total_events bigint,
@@ -84,6 +88,7 @@ FACT_LEARNING_FEEDBACK = Table(
     "gold",
     "fact_learning_feedback",
     key=("feedback_key",),
+    partitioned_by="feedback_time",
     schema="""
         feedback_key string, user_key bigint, session_id string, topic_key bigint, practice_id string,
         feedback_stage string, feedback_time timestamp, ingestion_time timestamp, delay_minutes int,
@@ -95,6 +100,7 @@ FACT_AI_INSIGHT_VALIDATION = Table(
     "gold",
     "fact_ai_insight_validation",
     key=("validation_key",),
+    partitioned_by="validation_time",
     schema="""
         validation_key string, validation_id string, insight_id string, event_id string, user_key bigint,
         session_id string, topic_key bigint, reference_key bigint, dynamic_concept_name string,
@@ -107,6 +113,7 @@ FACT_LEARNER_CONCEPT_STATE = Table(
     "gold",
     "fact_learner_concept_state",
     key=("user_key", "topic_key", "state_version"),
+    partitioned_by="last_evidence_time",
     schema="""
         user_key bigint, topic_key bigint, state_version int, mastery_score double,
         difficulty_score double, confidence_score double, struggle_risk_score double,
@@ -119,6 +126,7 @@ AGG_LEARNER_OVERVIEW_DAILY = Table(
     "gold",
     "agg_learner_overview_daily",
     key=("user_key", "date"),
+    partitioned_by="date",
     schema="""
         user_key bigint, date date, total_sessions bigint, total_learning_events bigint,
         topics_practiced bigint, weak_topics_count bigint, repeated_mistakes_count bigint,
@@ -130,6 +138,7 @@ AGG_CONCEPT_WEAKNESS_DAILY = Table(
     "gold",
     "agg_concept_weakness_daily",
     key=("user_key", "topic_key", "date"),
+    partitioned_by="date",
     schema="""
         user_key bigint, topic_key bigint, date date, failure_rate double, avg_score double,
         avg_hints_used double, repeated_mistake_count bigint, avg_confidence_score double,
@@ -140,6 +149,7 @@ AGG_LEARNING_PROGRESS_DAILY = Table(
     "gold",
     "agg_learning_progress_daily",
     key=("user_key", "date"),
+    partitioned_by="date",
     schema="""
         user_key bigint, date date, avg_mastery_score double, avg_practice_score double,
         total_attempts bigint, successful_attempts bigint, hint_usage_rate double,
@@ -150,6 +160,7 @@ AGG_ILLUSION_OF_LEARNING = Table(
     "gold",
     "agg_illusion_of_learning",
     key=TOPIC_SESSION_KEY,
+    partitioned_by="user_key",
     schema="""
         user_key bigint, topic_key bigint, session_id string, confidence_before int, practice_score double,
         confidence_after int, confidence_drop int, illusion_gap_score double, illusion_flag boolean""",
@@ -159,6 +170,7 @@ ML_FEATURES = Table(
     "gold",
     "ml_learning_difficulty_features",
     key=TOPIC_SESSION_KEY,
+    partitioned_by="user_key",
     schema="""
         user_key bigint, topic_key bigint, session_id string, avg_score_last_7_days double,
         failure_rate_last_7_days double, hints_used_last_7_days bigint, avg_attempt_duration double,
@@ -172,6 +184,7 @@ ML_TRAINING = Table(
     "gold",
     "ml_learning_difficulty_training",
     key=TOPIC_SESSION_KEY,
+    partitioned_by="training_row_created_at",
     schema=f"""{ML_FEATURES.schema},
         session_avg_score double, struggle_label double, training_row_created_at timestamp""",
 )
@@ -180,6 +193,7 @@ ML_PREDICTIONS = Table(
     "gold",
     "ml_learning_difficulty_predictions",
     key=(*TOPIC_SESSION_KEY, "model_version"),
+    partitioned_by="prediction_created_at",
     schema="""
         user_key bigint, topic_key bigint, session_id string, struggle_label double, prediction double,
         struggle_probability double, model_version string, prediction_created_at timestamp""",

@@ -12,9 +12,13 @@ _QUARANTINE_SCHEMA = """
     quarantine_status string"""
 
 BRONZE_RESULTS = Table("quality", "bronze_quality_results", ("check_id",), _RESULTS_SCHEMA)
-BRONZE_QUARANTINE = Table("quality", "bronze_quarantine", ("quarantine_id",), _QUARANTINE_SCHEMA)
+BRONZE_QUARANTINE = Table(
+    "quality", "bronze_quarantine", ("quarantine_id",), _QUARANTINE_SCHEMA, partitioned_by="detected_at"
+)
 SILVER_RESULTS = Table("quality", "silver_quality_results", ("check_id",), _RESULTS_SCHEMA)
-SILVER_QUARANTINE = Table("quality", "silver_quarantine", ("quarantine_id",), _QUARANTINE_SCHEMA)
+SILVER_QUARANTINE = Table(
+    "quality", "silver_quarantine", ("quarantine_id",), _QUARANTINE_SCHEMA, partitioned_by="detected_at"
+)
 
 TABLES = (BRONZE_RESULTS, BRONZE_QUARANTINE, SILVER_RESULTS, SILVER_QUARANTINE)
 

@@ -6,6 +6,7 @@ LEARNER_PROFILES = Table(
     "silver",
     "learner_profiles",
     key=("user_id", "profile_updated_at"),
+    partitioned_by="profile_updated_at",
     schema="""
         user_id string, registration_date date, preferred_language string, background_level string,
         learning_goal string, main_domain string, profile_updated_at timestamp, ingestion_time timestamp,
@@ -39,6 +40,7 @@ LEARNING_EVENTS = Table(
     "silver",
     "learning_events",
     key=("event_id",),
+    partitioned_by="event_time",
     schema="""
         event_id string, user_id string, session_id string, event_type string, event_time timestamp,
         ingestion_time timestamp, source_system string, event_date date, event_hour int,
@@ -49,6 +51,8 @@ PRACTICE_ATTEMPTS = Table(
     "silver",
     "practice_attempts",
     key=("attempt_id",),
+    partitioned_by="attempt_time",
+    bookkeeping=("answer_position",),
     schema="""
         attempt_id string, event_id string, user_id string, session_id string, practice_id string,
         question_id string, question_version int, attempt_time timestamp, selected_option_letter string,
@@ -60,6 +64,7 @@ PRE_PRACTICE_FEEDBACK = Table(
     "silver",
     "pre_practice_feedback",
     key=("feedback_id",),
+    partitioned_by="feedback_time",
     schema="""
         feedback_id string, user_id string, session_id string, practice_id string, feedback_time timestamp,
         ingestion_time timestamp, delay_minutes int, confidence_before_score int,
@@ -70,6 +75,7 @@ POST_PRACTICE_FEEDBACK = Table(
     "silver",
     "post_practice_feedback",
     key=("feedback_id",),
+    partitioned_by="feedback_time",
     schema="""
         feedback_id string, user_id string, session_id string, practice_id string, feedback_time timestamp,
         ingestion_time timestamp, delay_minutes int, confidence_after_score int,
@@ -81,6 +87,7 @@ LEARNER_CHECK_IN = Table(
     "silver",
     "learner_check_in",
     key=("feedback_id",),
+    partitioned_by="feedback_time",
     schema="""
         feedback_id string, user_id string, session_id string, feedback_time timestamp,
         ingestion_time timestamp, delay_minutes int, overall_confidence_score int,
@@ -91,6 +98,7 @@ LEARNER_CHECK_IN_TOPICS = Table(
     "silver",
     "learner_check_in_topics",
     key=("feedback_id", "topic_id"),
+    partitioned_by="feedback_time",
     schema="""
         feedback_id string, user_id string, session_id string, topic_id string, feedback_time timestamp,
         perceived_understanding_score int, topic_confidence_score int, still_confused boolean""",
@@ -100,6 +108,7 @@ AI_EXTRACTED_INSIGHTS = Table(
     "silver",
     "ai_extracted_insights",
     key=("insight_id",),
+    partitioned_by="extracted_at",
     schema="""
         insight_id string, event_id string, user_id string, session_id string, extracted_at timestamp,
         dynamic_concept_name string, extraction_confidence double, processing_model string,
@@ -110,6 +119,7 @@ VALIDATED_LEARNING_INSIGHTS = Table(
     "silver",
     "validated_learning_insights",
     key=("insight_id",),
+    partitioned_by="validation_time",
     schema="""
         validation_id string, insight_id string, reference_id string, user_id string, session_id string,
         dynamic_concept_name string, validation_time timestamp, semantic_match_score double,
@@ -133,6 +143,8 @@ LEARNER_CONCEPT_EVIDENCE = Table(
     "silver",
     "learner_concept_evidence",
     key=("evidence_id",),
+    partitioned_by="evidence_time",
+    run_stamps=("processing_time",),
     schema="""
         evidence_id string, user_id string, session_id string, taxonomy_id string, event_id string,
         attempt_id string, feedback_id string, insight_id string, validation_id string,

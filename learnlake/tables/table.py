@@ -1,18 +1,28 @@
 """How a table is declared."""
 
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 
 from pyspark.sql import DataFrame
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the warehouse, its grain and its flat ``name type, ...`` schema."""
+    """A table's place in the warehouse, its grain and its flat ``name type, ...`` schema.
+
+    Attributes:
+        partitioned_by: The time, date or surrogate key by whose ranges a growing table is stored.
+        run_stamps: Columns that only say which run wrote a row. A row is never written again for their sake.
+        bookkeeping: Columns that are kept current, but whose change alone is not reported as an update.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...]
     schema: str
+    _: KW_ONLY
+    partitioned_by: str | None = None
+    run_stamps: tuple[str, ...] = ()
+    bookkeeping: tuple[str, ...] = ()
 
     @property
     def qualified_name(self) -> str:

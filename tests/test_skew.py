@@ -3,13 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from learnlake.gold.dimensions import with_current_learner
 from learnlake.operators.joins import lookup, not_matching
 from learnlake.operators.point_in_time import as_of_join
 from learnlake.operators.timeline import number_within, with_following
-from learnlake.sources.tasks import spread
-from tests.support.frames import physical_plan
+from learnlake.silver.activity import grade
+from learnlake.silver.evidence import insight_evidence
+from learnlake.tables import silver
+from tests.support.frames import frame
 
 ROWS = 90_000
+EVERY_KEY = "if(id = 5000, 'hot', string(id))"
 
 
 @pytest.fixture
@@ -56,14 +60,25 @@ def test_an_anti_join_with_distinct_values_spreads_a_hot_key(skewed):
     assert largest_task_share(not_matching(skewed, unwanted), "key") < 0.1
 
 
-def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, tmp_path):
-    def is_shuffled(rows: int, files: int, row_group_bytes: int = 2**27) -> bool:
-        path = str(tmp_path / f"{rows} rows, {files} files, groups of {row_group_bytes}")
-        texts = spark.range(0, rows, 1, files).selectExpr("sha2(string(id), 256) AS text")
-        texts.write.option("parquet.block.size", row_group_bytes).parquet(path)
-        return "Exchange" in physical_plan(spread(spark.read.parquet(path)))
+def test_a_shared_account_is_spread_when_learner_keys_are_attached(spark, skewed):
+    learners = spark.range(5001).selectExpr(f"{EVERY_KEY} AS user_id", "id AS user_key", "true AS is_current")
+    events = skewed.withColumnRenamed("key", "user_id")
+    assert largest_task_share(with_current_learner(events, learners), "user_key") < 0.1
 
-    assert is_shuffled(rows=50_000, files=1) == (spark.sparkContext.defaultParallelism > 1)
-    assert not is_shuffled(rows=50_000, files=4)
-    assert not is_shuffled(rows=50_000, files=1, row_group_bytes=2**19)
-    assert not is_shuffled(rows=50, files=1)
+
+def test_a_popular_question_is_spread_when_answers_are_graded(spark, skewed):
+    version = "int(id < 0) AS question_version"
+    questions = spark.range(5001).selectExpr(f"{EVERY_KEY} AS question_id", version, "'A' AS correct_option_letter")
+    answers = skewed.selectExpr("id", "key AS question_id", version, "'A' AS selected_option_letter")
+    assert largest_task_share(grade(answers, questions), "is_correct") < 0.1
+
+
+def test_a_popular_concept_is_spread_when_insights_are_attributed(spark, skewed):
+    def filled(rows, table, **values):
+        return table.conform(rows.selectExpr(*(f"{values.get(name, 'NULL')} AS {name}" for name in table.columns)))
+
+    insights = filled(skewed, silver.AI_EXTRACTED_INSIGHTS, insight_id="id", dynamic_concept_name="key")
+    nodes = {"taxonomy_id": "id", "taxonomy_level": "'concept'", "normalized_concept_name": EVERY_KEY}
+    taxonomy = filled(spark.range(5001), silver.CONTENT_TAXONOMY, **nodes)
+    evidence = insight_evidence(insights, frame(spark, silver.VALIDATED_LEARNING_INSIGHTS, []), taxonomy)
+    assert 0 < largest_task_share(evidence.withColumnRenamed("insight_id", "id"), "taxonomy_id") < 0.1

@@ -33,7 +33,8 @@ def test_changes_are_visible_to_sql(spark, warehouse, scores):
     warehouse.update(SCORES, scores(d=4, e=4), ["score"])
     warehouse.delete(SCORES, F.col("name") == "a")
     warehouse.append(SCORES, scores(b=5))
-    assert values_of(spark.sql(f"SELECT * FROM {warehouse.name(SCORES)}")) == [("b", 1), ("b", 5), ("c", 3), ("d", 4)]
+    in_sql = spark.sql(f"SELECT name, score FROM {warehouse.name(SCORES)}")
+    assert values_of(in_sql) == [("b", 1), ("b", 5), ("c", 3), ("d", 4)]
 
 
 def test_a_failed_write_loses_nothing(warehouse, new_warehouse, scores):
@@ -50,10 +51,10 @@ def test_a_failed_write_loses_nothing(warehouse, new_warehouse, scores):
 
 def test_what_a_killed_append_had_staged_is_never_committed(warehouse, scores):
     warehouse.append(SCORES, scores(a=1))
-    folder = local(warehouse.root.path) / "silver" / "scores" / "v000000"
+    folder = local(warehouse.partitions(SCORES).root.path)
     staged = folder / "_temporary" / "0" / "task_202501010000_0001_m_000000"
     staged.mkdir(parents=True)
-    shutil.copy(next(folder.glob("*.parquet")), staged / "part-left-behind.parquet")
+    shutil.copy(next(folder.rglob("*.parquet")), staged / "part-left-behind.parquet")
 
     warehouse.insert_new(SCORES, scores(b=2))
     assert values_of(warehouse.read(SCORES)) == [("a", 1), ("b", 2)]
@@ -64,7 +65,7 @@ def test_replacing_disturbs_no_reader_and_removes_nothing(warehouse, scores):
     earlier = warehouse.read(SCORES)
     warehouse.replace(SCORES, scores(b=2))
     assert values_of(earlier) == [("a", 1)]
-    assert [local(folder).name for folder in warehouse.superseded_folders(SCORES)] == ["v000000", "v000001"]
+    assert list(map(local, warehouse.superseded_folders(SCORES))) == [local(earlier.inputFiles()[0]).parent]
 
 
 def test_a_delete_without_matches_rewrites_nothing(warehouse, scores):
@@ -101,13 +102,14 @@ def test_a_recreated_table_is_empty_and_has_its_declared_columns(warehouse, new_
     warehouse.recreate(SCORES)
     for reader in (warehouse, new_warehouse(warehouse.root.path)):
         assert (reader.read(SCORES).columns, reader.read(SCORES).count()) == (SCORES.columns, 0)
-    assert list(local(warehouse.superseded_folders(SCORES)[-1]).glob("*.parquet"))
+    assert list(local(warehouse.superseded_folders(SCORES)[-1]).rglob("*.parquet"))
 
 
 def test_a_location_may_hold_awkward_characters(new_warehouse, scores, tmp_path):
     warehouse = new_warehouse(tmp_path / "teacher's données 100%")
     warehouse.replace(SCORES, scores(a=1))
-    warehouse.append(SCORES, scores(b=2))
+    warehouse.append(SCORES, scores(b=1))
+    warehouse.upsert(SCORES, scores(b=2))
     assert values_of(warehouse.read(SCORES)) == [("a", 1), ("b", 2)]
     assert len(warehouse.superseded_folders(SCORES)) == 1
 
