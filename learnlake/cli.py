@@ -13,13 +13,14 @@ from learnlake.jobs import audit, gates, ingest, layers, maintenance, processing
 from learnlake.jobs.export import export_dashboard
 from learnlake.jobs.gates import Verdict
 from learnlake.jobs.provision import provision
-from learnlake.jobs.training import train_struggle_model
+from learnlake.jobs.training import forecast_struggles, train_struggle_model
 from learnlake.ml.model import confusion_counts
 from learnlake.plans.stored import StoredTables
 from learnlake.runtime.session import start_session
-from learnlake.settings import LATE_LIMIT, MINIMUM_GOLD_ROWS, Settings
+from learnlake.settings import LATE_LIMIT, MINIMUM_GOLD_ROWS, TRAINING_PARTITIONS, Settings
+from learnlake.sources.documents import publish_rows
 from learnlake.sources.topic import archived_messages, broker_messages
-from learnlake.sources.warehouse import Warehouse
+from learnlake.sources.warehouse import PERIOD_FORMATS, Warehouse
 from learnlake.streaming.ingest import ingest_events, route_by_lateness
 from learnlake.streaming.practice import grade_live_answers, track_daily_progress
 from learnlake.tables import CORE_TABLES, Table, bronze, quality, silver
@@ -65,7 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("learnlake").setLevel(logging.INFO)
     try:
-        warehouse = Warehouse(start_session(f"learnlake {options.job}"), options.warehouse, options.namespace_prefix)
+        spark = start_session(f"learnlake {options.job}")
+        warehouse = Warehouse(spark, options.warehouse, options.namespace_prefix, options.partition_period)
         outcome = COMMANDS[options.job].run(Call(warehouse, _settings(options), options))
         _show(outcome.report if isinstance(outcome, Verdict) else outcome)
     except Exception:
@@ -95,6 +97,10 @@ def _train(call: Call) -> Verdict:
     return Verdict(run.readiness.ready, confusion_counts(run.predictions))
 
 
+def _forecast(call: Call) -> str:
+    return publish_rows(forecast_struggles(call.warehouse, call.settings), call.warehouse.report_folder("forecast"))
+
+
 def _route_stream(call: Call) -> DataFrame:
     routed = route_by_lateness(call.warehouse, call.messages, call.settings)
     return routed.groupBy("late_arrival_status", "is_stored").count()
@@ -181,6 +187,9 @@ COMMANDS = {
     "build-aggregates": Command("stage 7: derive the aggregates and features", _stage(layers.build_aggregates)),
     "check-gold": Command("stage 8: gate on Gold's integrity", _stage(gates.check_gold)),
     "train": Command("stage 9: train the struggle model and store its predictions", _train),
+    "refresh": Command("merge audited Bronze into Silver and Gold, counting changes", _stage(layers.refresh_layers)),
+    "reconcile": Command("account for the rows lost between Bronze and Gold", _stage(gates.check_row_counts)),
+    "forecast": Command("publish each learner's risk of struggling in their next session", _forecast),
     "check-all-feedback": Command(
         "gate on the lateness rule over all raw feedback, quarantined or not",
         lambda call: gates.check_late_feedback(call.warehouse, call.settings, include_quarantined=True),
@@ -217,11 +226,14 @@ def _parser() -> argparse.ArgumentParser:
     option = common.add_argument
     option("--warehouse", required=True, help="location of the warehouse")
     option("--namespace-prefix", default="", help="prefix of the warehouse's namespaces in the catalog")
+    option("--partition-period", choices=PERIOD_FORMATS, default="month", help="the time that a partition spans")
     option("--processing-time", type=_instant, help="ISO-8601 time of the run (default: now); repeat it to resume")
     option("--run-id", default=Settings.run_id, help="id under which Bronze quality results are kept")
     option("--late-limit-hours", type=float, default=LATE_LIMIT / timedelta(hours=1), help="how late data may arrive")
     option("--event-type", action="append", choices=EVENT_SOURCES, help="an event type for Silver to keep")
     option("--minimum-rows", action="append", type=_minimum, default=[], metavar="TABLE=N", help="a Gold minimum")
+    option("--exact-rows", action="append", type=_exact, default=[], metavar="TABLE=N", help="an exact row count")
+    option("--training-partitions", type=int, default=TRAINING_PARTITIONS, help="the tasks that fit the model")
     option("--waive", action="append", default=[], metavar="TABLE.RULE", help="a Gold check that may fail")
 
     parser = argparse.ArgumentParser("learnlake", description=main.__doc__)
@@ -244,7 +256,9 @@ def _settings(options: argparse.Namespace) -> Settings:
         event_types=tuple(options.event_type or Settings.event_types),
         late_limit=timedelta(hours=options.late_limit_hours),
         minimum_gold_rows=MINIMUM_GOLD_ROWS | dict(options.minimum_rows),
+        exact_rows=dict(options.exact_rows),
         waived_gold_checks=options.waive,
+        training_partitions=options.training_partitions,
     )
 
 
@@ -254,9 +268,17 @@ def _instant(text: str) -> datetime:
 
 
 def _minimum(text: str) -> tuple[str, int]:
+    return _row_count(text, "Gold", list(MINIMUM_GOLD_ROWS))
+
+
+def _exact(text: str) -> tuple[str, int]:
+    return _row_count(text, "Silver or Gold", [*MINIMUM_GOLD_ROWS, *(table.name for table in silver.TABLES)])
+
+
+def _row_count(text: str, kind: str, tables: Sequence[str]) -> tuple[str, int]:
     table, _, rows = text.partition("=")
-    if table not in MINIMUM_GOLD_ROWS or not rows.isdigit():
-        raise argparse.ArgumentTypeError(f"expected a Gold table and a row count, not {text}")
+    if table not in tables or not rows.isdigit():
+        raise argparse.ArgumentTypeError(f"expected a {kind} table and a row count, not {text}")
     return table, int(rows)
 
 

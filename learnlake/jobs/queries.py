@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.jobs import audit, gates, layers, maintenance, processing, training
+from learnlake.plans.derived import FEATURE_HISTORIES
 from learnlake.plans.sandbox import sandbox, store_derived
 from learnlake.quality.audit import WARNING
 from learnlake.reports import sections
@@ -104,12 +105,27 @@ def struggle_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.drop(*_RUN_STAMPS)
 
 
+def struggle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the struggle model, and forecast each learner's next session on each topic they have practised."""
+    inputs = dict.fromkeys([*training.REQUIRED_TABLES, *FEATURE_HISTORIES, gold.FACT_LEARNER_CONCEPT_STATE])
+    warehouse, settings = sandbox(spark, data_dir, list(inputs)), Settings()
+    training.train_struggle_model(warehouse, settings)
+    return training.forecast_struggles(warehouse, settings)
+
+
 def processing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all nine stages from Bronze to predictions, and give each one's outcome."""
     warehouse = sandbox(spark, data_dir, bronze.TABLES)
     return processing.run_report(warehouse, processing.process(warehouse, Settings()))
 
 
+def reconciled_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a run of all stages, where each flow lost its rows and whether Gold holds exactly the rest."""
+    warehouse, settings = sandbox(spark, data_dir, bronze.TABLES), Settings()
+    processing.process(warehouse, settings)
+    return gates.check_row_counts(warehouse, settings).report
+
+
 def events_without_test_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Bronze events after those from the stream's test traffic have been deleted."""
     warehouse = sandbox(spark, data_dir, [bronze.LEARNING_EVENTS])

@@ -5,11 +5,12 @@ Nothing from that moment or later enters a feature, so the model cannot see the
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from learnlake.functions.scores import SCORE_UNITS, score_units
 from learnlake.operators.frames import named
-from learnlake.operators.point_in_time import History, totals_before
+from learnlake.operators.point_in_time import History, as_of_join, totals_before
 from learnlake.runtime.scratch import materialize
 from learnlake.tables import gold
 from learnlake.vocabulary import AFTER_PRACTICE, BEFORE_PRACTICE
@@ -41,7 +42,7 @@ _TOPIC_FEATURES = {
 }
 
 # Places that the model's input reserves but that nothing fills yet.
-_RESERVED_FEATURES = ("overall_motivation_avg", "overall_stress_avg", "topic_self_reported_understanding_avg")
+RESERVED_FEATURES = ("overall_motivation_avg", "overall_stress_avg", "topic_self_reported_understanding_avg")
 
 
 def prediction_times(attempts: DataFrame) -> DataFrame:
@@ -64,24 +65,55 @@ def earlier_self_ratings(attempts: DataFrame, feedback: DataFrame) -> DataFrame:
     return totals.select(*anchors.columns, *named(earlier_forms="forms - own_forms", **_SELF_RATING_FEATURES))
 
 
+def state_before(attempts: DataFrame, state_history: DataFrame) -> DataFrame:
+    """The newest version of the concept state from strictly before the first attempt, however old; else nulls."""
+    measures = ["state_version", "valid_from", "mastery_score", "difficulty_score", "repeated_mistake_count"]
+    versions = materialize(state_history.select(*_LEARNER_TOPIC, *measures, "valid_to"), "state_versions")
+    known = as_of_join(prediction_times(attempts), versions, _LEARNER_TOPIC, "prediction_time", measures)
+    renamed = known.withColumnsRenamed({score: f"historical_{score}" for score in measures if score.endswith("_score")})
+    return renamed.fillna({"repeated_mistake_count": 0})
+
+
 def difficulty_features(
     attempts: DataFrame, feedback: DataFrame, validations: DataFrame, state: DataFrame, illusions: DataFrame
 ) -> DataFrame:
     """The model's 15 features per learner, topic and session, from one pass over all the histories."""
-    anchors = prediction_times(attempts)
-    histories = [
-        _recent_attempts(attempts),
-        *_self_ratings(feedback),
-        _validated_insights(validations),
-        _earlier_gaps(illusions, anchors),
-    ]
+    sessions = prediction_times(attempts)
+    return _features_at(sessions, attempts, feedback, validations, state, _earlier_gaps(illusions, sessions))
+
+
+def forecast_time(attempts: DataFrame) -> Column:
+    """The first midnight after the latest attempt, as a constant."""
+    next_day = "unix_micros(timestamp(date_add(to_date(max(attempt_time)), 1)))"
+    return F.timestamp_micros(F.lit(attempts.selectExpr(next_day).first()[0]).cast("bigint"))
+
+
+def next_session_features(
+    time: Column,
+    attempts: DataFrame,
+    feedback: DataFrame,
+    validations: DataFrame,
+    state: DataFrame,
+    illusions: DataFrame,
+) -> DataFrame:
+    """The features of a session without id or forms that would begin at ``time``, per learner and practised topic."""
+    sessions = prediction_times(attempts)
+    practised = sessions.select(*_LEARNER_TOPIC).distinct()
+    anchors = materialize(practised.select("*", *named(session_id="string(NULL)", prediction_time=time)), "anchors")
+    return _features_at(anchors, attempts, feedback, validations, state, _earlier_gaps(illusions, sessions))
+
+
+def _features_at(
+    anchors: DataFrame, attempts: DataFrame, feedback: DataFrame, insights: DataFrame, state: DataFrame, gaps: History
+) -> DataFrame:
+    histories = [_recent_attempts(attempts), *_self_ratings(feedback), _validated_insights(insights), gaps]
     mistakes = state.where("is_current").selectExpr(*_LEARNER_TOPIC, "valid_from", "repeated_mistake_count AS mistakes")
     known = totals_before(anchors, "prediction_time", histories).join(mistakes, list(_LEARNER_TOPIC), "left")
     features = named(
         **_RECENT_PRACTICE_FEATURES,
         **_SELF_RATING_FEATURES,
         **_TOPIC_FEATURES,
-        **dict.fromkeys(_RESERVED_FEATURES, "NULL"),
+        **dict.fromkeys(RESERVED_FEATURES, "NULL"),
         repeated_mistake_count="if(valid_from < prediction_time, mistakes, 0)",
         topic_confidence_avg=_SELF_RATING_FEATURES["confidence_before_avg"],
     )

@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlake.gold.mastery import concept_state_history
 from learnlake.ml import features, model
 from learnlake.ml.registry import ModelRegistry, version_name
 from learnlake.ml.training import LABEL, assess, labelled_rows
 from learnlake.operators.frames import named
 from learnlake.plans.derived import FEATURE_HISTORIES, DerivedTables
+from learnlake.runtime.concurrency import run_concurrently
 from learnlake.runtime.scratch import materialize, scratch_folder
 from learnlake.tables import gold
 
@@ -29,6 +31,15 @@ def prior_feedback_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.earlier_self_ratings(*tables.read_all(gold.FACT_PRACTICE_ATTEMPT, gold.FACT_LEARNING_FEEDBACK))
 
 
+def prior_concept_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner, topic and session: the mastery, difficulty and repeated mistakes on record before it began."""
+    tables = DerivedTables(spark, data_dir)
+    attempts, state_inputs = run_concurrently(
+        spark, lambda: tables.read(gold.FACT_PRACTICE_ATTEMPT), lambda: tables.inputs(gold.FACT_LEARNER_CONCEPT_STATE)
+    )
+    return features.state_before(attempts, concept_state_history(*state_inputs))
+
+
 def difficulty_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The struggle model's 15 point-in-time features per learner, topic and session."""
     return DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES).plan(gold.ML_FEATURES)
@@ -38,7 +49,7 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: can the labelled rows train a model, and how well does it fit them?"""
     training = training_rows(DerivedTables(spark, data_dir, reuse=FEATURE_HISTORIES))
     readiness = assess(training)
-    tree = model.fit(training, readiness.training_rows) if readiness.ready else None
+    tree = model.fit(training) if readiness.ready else None
     assessment = named(
         training_rows=f"{readiness.training_rows}L",
         struggling_rows=f"{readiness.struggling_rows}L",

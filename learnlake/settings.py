@@ -9,6 +9,9 @@ from learnlake.vocabulary import TUTORING_EVENT
 # Feedback and live events that take longer than this to arrive are too late.
 LATE_LIMIT = timedelta(hours=48)
 
+# The tasks that fit the struggle model.
+TRAINING_PARTITIONS = 16
+
 # The fewest rows each Gold table must hold before a model may be trained.
 MINIMUM_GOLD_ROWS = {
     "dim_learner": 4,
@@ -40,7 +43,10 @@ class Settings:
         event_types: The event types that Silver keeps as learning events.
         late_limit: How long feedback and live events may take to arrive.
         minimum_gold_rows: The Gold gate's minimum row count by table name; other tables need none.
+        exact_rows: Row counts by table name that the Gold gate and the row reconciliation demand exactly.
         waived_gold_checks: Checks, as ``table.rule``, whose failures are reported but do not block training.
+        training_partitions: MLlib samples its thresholds per partition, so this is a parameter of the model, like its
+            seed. Raise it to about one per million training rows.
     """
 
     processing_time: datetime = field(default_factory=lambda: datetime.now(UTC))
@@ -48,7 +54,9 @@ class Settings:
     event_types: tuple[str, ...] = (TUTORING_EVENT,)
     late_limit: timedelta = LATE_LIMIT
     minimum_gold_rows: Mapping[str, int] = field(default_factory=MINIMUM_GOLD_ROWS.copy)
+    exact_rows: Mapping[str, int] = field(default_factory=dict)
     waived_gold_checks: Collection[str] = ()
+    training_partitions: int = TRAINING_PARTITIONS
 
     def __post_init__(self) -> None:
         if self.processing_time.tzinfo is None:

@@ -26,11 +26,20 @@ def assert_fit(predictions: list[dict], training: list[dict]) -> None:
     assert len(leaves) <= 8
     assert all(probability == pytest.approx(np.mean(labels)) for probability, labels in leaves.items())
     accuracy = np.mean([row["prediction"] == row["struggle_label"] for row in predictions])
-    assert accuracy >= _best_threshold_accuracy(training) - 0.03
+    assert accuracy >= threshold_rule_accuracy(training, training) - 0.03
 
 
-def _best_threshold_accuracy(training: list[dict]) -> float:
-    labels = np.array([row["struggle_label"] for row in training])
-    columns = (np.array([row.get(feature) or 0 for row in training]) for feature in FEATURES)
-    shares = [np.mean((values > threshold) == labels) for values in columns for threshold in np.unique(values)]
-    return max(max(shares), 1 - min(shares))
+def threshold_rule_accuracy(training: list[dict], tested: list[dict]) -> float:
+    """The accuracy on ``tested`` of the threshold on a single feature that is most accurate on ``training``."""
+
+    def column(rows: list[dict], name: str) -> np.ndarray:
+        return np.array([row.get(name) or 0 for row in rows])
+
+    labels, columns = column(training, "struggle_label"), {feature: column(training, feature) for feature in FEATURES}
+    _, feature, threshold, above = max(
+        (np.mean(((values > threshold) == above) == labels), feature, threshold, above)
+        for feature, values in columns.items()
+        for threshold in np.unique(values)
+        for above in (True, False)
+    )
+    return np.mean(((column(tested, feature) > threshold) == above) == column(tested, "struggle_label"))

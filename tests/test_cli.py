@@ -32,7 +32,7 @@ def test_the_jobs_outside_the_regular_run_work_on_a_new_warehouse(run, tmp_path)
         *([job, "--archive", tmp_path / "empty"] for job in ("route-stream", "grade-stream", "track-progress")),
         ["append-files", tmp_path / "empty"],
         ["release", "bronze.question_bank", "missing_question_text"],
-        ["check-all-feedback"],
+        *([job] for job in ("check-all-feedback", "reconcile", "forecast")),
         ["recreate", "silver.question_bank"],
         *([job] for job in ("purge-test-events", "update-question-catalog", "regrade-attempts")),
         *([job] for job in ("rebuild-learners", "migrate-learners", "export-dashboard", "superseded-folders")),

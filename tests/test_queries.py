@@ -18,6 +18,7 @@ pytestmark = pytest.mark.slow
 
 SQL_OF_QUERY = {
     jobs.processing_run: "stage_outcomes",
+    jobs.struggle_forecast: "next_session_features",
     jobs.bronze_quality: "bronze_quality_results",
     jobs.bronze_quarantine: "bronze_quarantine_entries",
     jobs.held_after_releasing_warnings: "held_after_releasing_warnings",
@@ -87,6 +88,7 @@ SQL_OF_QUERY = {
     quality.gold_value_checks: "gold_value_checks",
     ml.trailing_week_history: "trailing_week_history",
     ml.prior_feedback_history: "prior_feedback_history",
+    ml.prior_concept_state: "prior_concept_state",
     ml.difficulty_features: "difficulty_features",
     reports.kpis: "headline_figures",
     reports.weakest_concepts: "weakest_concepts",
@@ -108,6 +110,7 @@ FREE_COLUMNS = {
     jobs.bronze_quarantine: ["quarantine_id", "raw_record"],
     jobs.silver_quarantine: ["quarantine_id", "raw_record"],
     jobs.training_history: ["training_row_created_at"],
+    jobs.struggle_forecast: ["struggle_probability", "prediction", "model_version"],
     silver.evidence_ledger: ["processing_time"],
     reports.kpis: ["at_risk_learners"],
     streaming.ingested_events: ["ingestion_time"],
@@ -142,6 +145,22 @@ def test_the_stored_predictions_fit_the_training_rows(result, expected):
     assert len({row["model_version"] for row in result}) == 1
 
 
+@on(jobs.struggle_forecast)
+def test_a_forecast_comes_from_the_leaves_of_one_tree(result):
+    assert len({row["model_version"] for row in result}) == 1
+    assert len({row["struggle_probability"] for row in result}) <= 8
+    assert all(row["prediction"] == (row["struggle_probability"] > 0.5) for row in result)
+
+
+@on(jobs.reconciled_row_counts)
+def test_every_flow_is_reconciled_with_the_sizes_that_sql_gives(result, expected):
+    sizes = {row["table_name"]: row["row_count"] for row in expected.records("silver_table_sizes")}
+    assert [row["status"] for row in result] == ["PASS"] * 8
+    assert all(row["silver_rows"] == sizes[row["silver_table"]] for row in result)
+    forms = [row for row in result if row["silver_table"].endswith("feedback")]
+    assert all(row["bronze_rows"] - row["quarantined_rows"] - row["late_rows"] == row["silver_rows"] for row in forms)
+
+
 @on(ml.model_accuracy)
 def test_the_accuracy_report_adds_up(result, expected):
     labels, [report] = [row["struggle_label"] for row in expected.records("labelled_features")], result

@@ -8,7 +8,7 @@ import pytest
 from learnlake.plans.derived import DerivedTables
 from learnlake.quality.audit import count_failures, failures, rule_counts
 from learnlake.quality.bronze_rules import bronze_checklist
-from learnlake.quality.gold_checks import REFERRING_TABLES, VALUE_RANGES, gold_verdict
+from learnlake.quality.gold_checks import REFERRING_TABLES, VALUE_RANGES, gold_verdict, row_count_checks
 from learnlake.quality.quarantine import held_records, quarantine_entries, without_held
 from learnlake.quality.results import bronze_results, silver_results
 from learnlake.quality.rules import NotEmptyRule
@@ -258,3 +258,13 @@ def test_a_waived_failure_is_reported_but_leaves_the_gate_open(spark):
     verdict = records_of(gold_verdict(gold_frames(spark, {}), {"dim_topic": 2}, ["dim_topic.minimum_rows_2"]))
     outcomes = sorted((check["status"], check["failed_rows"], check["gate_passed"]) for check in verdict)
     assert outcomes == [("PASS", 0, True)] * 74 + [("WAIVED", 2, True)]
+
+
+def test_an_exact_row_count_fails_a_shortfall_and_a_surplus(spark):
+    tables = {table: spark.range(3) for table in gold.DERIVED}
+    checks = row_count_checks(tables, {"dim_topic": 9}, {"dim_learner": 1, "dim_topic": 3, "dim_content_type": 4})
+    assert values_of(checks.where("rule_name LIKE 'exact%'"), "rule_name", "failed_rows") == [
+        ("exact_rows_1", 2),
+        ("exact_rows_3", 0),
+        ("exact_rows_4", 1),
+    ]
