@@ -105,8 +105,8 @@ def classify(documents: DataFrame, ranker: Ranker, reject_share: float | None =
 
     The ``reject_share`` quantile of all strengths gets ``PASS_SCORE``, and what lies below is not accepted. By default
     that share is the one the ranker expects to be poor in this corpus, so a clean corpus loses next to nothing. Equal
-    strengths are never parted: if the quantile falls among them, all are accepted. A null text counts as empty. Ids
-    are passed through and other columns are ignored.
+    strengths are never parted: they are rejected only if most of them fall below the quantile. A null text counts as
+    empty. Ids are passed through and other columns are ignored.
     """
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must be between 0 and 1")
@@ -171,7 +171,7 @@ def _cut(histogram: list[tuple[int, int]], reject_share: float | None) -> float:
     """Log-odds that part the rejected bins from the others; as near to even odds as the gap between them allows."""
     bins, counts = np.array(histogram, np.int64).reshape(-1, 2).T
     poor = counts @ _sigmoid(-bins * _BIN_WIDTH) if reject_share is None else reject_share * counts.sum()
-    rejected = np.cumsum(counts) <= round(poor)
+    rejected = np.cumsum(counts) - counts / 2 < poor
     lowest = (bins[rejected] + 0.5).max(initial=-np.inf)
     highest = (bins[~rejected] - 0.5).min(initial=np.inf)
     return float(np.clip(0, lowest, highest) * _BIN_WIDTH)

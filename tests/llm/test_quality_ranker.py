@@ -50,6 +50,12 @@ def test_equal_texts_are_never_parted(spark, ranker):
     assert classify(copies, ranker, reject_share=0.5).where("accepted").count() == 10
 
 
+def test_a_large_group_of_poor_copies_is_rejected_as_a_whole(spark, ranker):
+    unsure = ranker._replace(slope=ranker.slope / 3, intercept=ranker.intercept / 3)
+    documents = corpus(spark, [(number, made_up_text(number if number % 40 == 1 else 4)) for number in range(2000)])
+    assert values_of(classify(documents, unsure).where("accepted"), "doc_id") == list(zip(range(1, 2000, 40)))
+
+
 def test_an_order_is_learnt_from_preferences_between_neighbouring_grades(spark):
     def graded(number):
         return prose(number, 200).replace(" ", " # ", 50 * (number % 3))
