@@ -10,12 +10,18 @@ from learnlake.sources.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_configure(config):
+    config.pluginmanager.import_plugin("tests.support.workers")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One session for all tests. It refuses any plan that amounts to a cross join."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "5g",
+        # The jobs are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
