@@ -1,3 +1,3 @@
 """Learning analytics on Spark: from raw tutoring, practice and feedback records to mastery and risk."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -31,8 +31,12 @@ def read_inputs(table: Table, tables: TableReader, settings: Settings) -> list[D
     def fetch(source: Table) -> DataFrame:
         return tables.read(source) if source.layer == table.layer else tables.usable(source)
 
+    return map_concurrently(tables.spark, fetch, sources_of(table, tables, settings))
+
+
+def sources_of(table: Table, tables: TableReader, settings: Settings) -> list[Table]:
     _, sources = _lineage(tables, settings)[table]
-    return map_concurrently(tables.spark, fetch, sources)
+    return sources
 
 
 def _lineage(tables: TableReader, settings: Settings) -> Lineage:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from learnlake.operators.dedupe import one_row_per_key
+from learnlake.operators.joins import matching
 from learnlake.plans.lineage import derive
 from learnlake.quality.quarantine import held_records, without_held
 from learnlake.runtime.concurrency import map_concurrently, once_per_item
@@ -53,29 +54,45 @@ class StoredTables:
 class _RebuiltTables(StoredTables):
     """Rebuilds each of the ``stale`` tables before it is first read, which puts inputs before their users."""
 
-    def __init__(self, warehouse: Warehouse, stale: Sequence[Table], settings: Settings) -> None:
+    def __init__(
+        self, warehouse: Warehouse, stale: Sequence[Table], settings: Settings, learners: DataFrame | None
+    ) -> None:
         super().__init__(warehouse)
         self._stale = stale
         self._settings = settings
+        self._learners = learners
+        self._owners = once_per_item(self._listed_owners)
         self.rebuild = once_per_item(self._rebuild)
 
     def read(self, table: Table) -> DataFrame:
         if table in self._stale:
             self.rebuild(table)
-        return super().read(table)
+        rows = super().read(table)
+        owner = next((column for column in ("user_key", "user_id") if column in table.columns), None)
+        return rows if self._learners is None or owner is None else matching(rows, self._owners(owner))
+
+    def _listed_owners(self, column: str) -> DataFrame:
+        if column in self._learners.columns:
+            return self._learners
+        listed = matching(self.warehouse.read(gold.DIM_LEARNER).where("is_current"), self._learners)
+        return materialize(listed.select(column), "learner_ids")
 
     def _rebuild(self, table: Table) -> Counter[str] | None:
         keeps_its_keys = table in gold.DIMENSIONS and self.warehouse.exists(table)
         options = {"stored": self.warehouse.read(table)} if keeps_its_keys else {}
-        return self.warehouse.refresh(table, derive(table, self, self._settings, **options))
+        return self.warehouse.refresh(table, derive(table, self, self._settings, **options), within=self._learners)
 
 
-def rebuild(warehouse: Warehouse, tables: Sequence[Table], settings: Settings) -> dict[Table, Counter[str] | None]:
+def rebuild(
+    warehouse: Warehouse, tables: Sequence[Table], settings: Settings, learners: DataFrame | None = None
+) -> dict[Table, Counter[str] | None]:
     """Bring ``tables`` up to date with their stored inputs, independent ones side by side, and count the changes.
 
     Each table is derived from all of its inputs, so a late record or a changed catalog has its effect however far back
     that reaches. Only the rows that come out differently are inserted, updated or deleted. Dimensions lose no row.
+    Given the ``user_key`` of some ``learners``, facts and aggregates are derived and compared for those alone.
     """
     with scratch_scope(warehouse.spark):
-        changes = map_concurrently(warehouse.spark, _RebuiltTables(warehouse, tables, settings).rebuild, tables)
+        rebuilt = _RebuiltTables(warehouse, tables, settings, learners)
+        changes = map_concurrently(warehouse.spark, rebuilt.rebuild, tables)
     return dict(zip(tables, changes, strict=True))

@@ -174,9 +174,10 @@ class Warehouse:
             leaving = matching(self._scan(table), outgoing)
             self._rewrite(table, leaving, lambda stored: not_matching(stored, outgoing), incoming)
 
-    def refresh(self, table: Table, rows: DataFrame) -> Counter[str] | None:
+    def refresh(self, table: Table, rows: DataFrame, within: DataFrame | None = None) -> Counter[str] | None:
         """Make the table hold exactly ``rows``, one per key, by inserting, updating and deleting what differs.
 
+        With ``within``, this concerns only the stored rows that equal one of its rows in its columns.
         Returns the number of each kind of ``merge.changes``; none for a first load, which inserts every row.
         """
         self.create(table)
@@ -185,7 +186,8 @@ class Warehouse:
             return None
         with scratch_scope(self.spark):
             wanted = self._placed(table, rows).drop(PART)
-            changes = merge.changes(self._scan(table), wanted, table.key, table.run_stamps, table.bookkeeping)
+            concerned = self._scan(table) if within is None else matching(self._scan(table), within)
+            changes = merge.changes(concerned, wanted, table.key, table.run_stamps, table.bookkeeping)
             changes = materialize(changes, "changes")
             if counts := Counter(dict(changes.groupBy(merge.CHANGE).count().collect())):
                 kind = changes[merge.CHANGE]
