@@ -51,8 +51,11 @@ def links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     masks = np.array([sum(1 << bit for bit in bits) for bits in flipped_bits], np.uint64).view(np.int64)
     ball = F.expr(f"array({', '.join(f'{mask}L' for mask in masks)})")
 
+    # Left to itself, Spark would size these tasks by their few input bytes and not by the balls that they emit.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    centres = fingerprints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     # A variant travels with the number of its mask, which is far shorter than the fingerprint and gives it back.
-    emitted = fingerprints.select("fingerprint").distinct().select("*", F.posexplode(ball).alias("flip", "mask"))
+    emitted = centres.select("*", F.posexplode(ball).alias("flip", "mask"))
     variants = emitted.selectExpr("fingerprint ^ mask AS variant", "flip")
     met = variants.withColumn("nearest", F.min("flip").over(Window.partitionBy("variant"))).where("flip <> nearest")
     variant = F.col("variant")
