@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+_LINE = re.compile(rb"[^\x00-\x1f]+")
 _PERCENT_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}")
 
 # Backslash escapes, %u escapes, HTML entities, and in UTF-8 the full-width forms of ASCII and invisible characters.
@@ -79,19 +80,21 @@ def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
 
 
 def _unescaped(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[bytes], bytes]) -> Iterator[Layer]:
-    """Decode escapes where they stand, since a secret may be only partly escaped. None is shorter than its value."""
-    first = pattern.search(layer.data)
-    if first is None:
-        return
-    data, starts, ends = bytearray(layer.data), layer.starts.copy(), layer.ends.copy()
-    stays = np.ones(len(data), bool)
-    for escape in pattern.finditer(layer.data, first.start()):
-        (start, end), value = escape.span(), decode(escape[0])
-        data[start : start + len(value)] = value
-        stays[start + len(value) : end] = False
-        starts[start:end], ends[start:end] = layer.origin(start, end)
-    decoded = np.frombuffer(data, np.uint8)[stays].tobytes()
-    yield Layer(decoded, starts[stays], ends[stays], (*layer.encodings, encoding), layer.origin(first.start(), end))
+    """Each line that has escapes, with those decoded where they stand, since a secret may be only partly escaped.
+
+    No escape is shorter than its value.
+    """
+    lines = _LINE.finditer(layer.data) if pattern.search(layer.data) else ()
+    for line in (line for line in lines if pattern.search(line[0])):
+        data, stays = bytearray(line[0]), np.ones(len(line[0]), bool)
+        starts, ends = (places[line.start() : line.end()].copy() for places in (layer.starts, layer.ends))
+        for escape in pattern.finditer(line[0]):
+            (start, end), value = escape.span(), decode(escape[0])
+            data[start : start + len(value)] = value
+            stays[start + len(value) : end] = False
+            starts[start:end], ends[start:end] = starts[start], ends[end - 1]
+        decoded = np.frombuffer(data, np.uint8)[stays].tobytes()
+        yield Layer(decoded, starts[stays], ends[stays], (*layer.encodings, encoding), layer.origin(*line.span()))
 
 
 def _plain_character(escape: bytes) -> bytes:
