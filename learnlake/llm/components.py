@@ -10,21 +10,21 @@ from learnlake.runtime.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, each ``node`` that is linked to another, and one node that names its ``component``.
 
-    The graph is contracted in rounds: nodes merge into a nearby node of low rank, and the edges follow them. Ranks
-    are hashes that change with the round, so even a chain shrinks by about half each time, whatever its ids, and a
-    star collapses at once. Every round is written to shared storage, and no node's neighbours are ever gathered.
+    The graph is contracted step by step: nodes merge into a nearby node of low rank, and the edges follow them. Ranks
+    are hashes that change with the step, so even a chain shrinks by about half each time, whatever its ids, and a
+    star collapses at once. Every step is written to shared storage, and no node's neighbours are ever gathered.
 
     Direction, repeated edges, loops and edges with a null end make no difference.
     """
-    rounds: list[Lookup] = []
+    steps: list[Lookup] = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        rounds.append(merges := _merges(edges, seed=len(rounds)))
+        steps.append(merges := _merges(edges, seed=len(steps)))
         edges = _simplified(_moved(_moved(edges, merges), merges))
-    if not rounds:
+    if not steps:
         return edges.selectExpr("a AS node", "a AS component")
-    final = rounds.pop()
-    for merges in reversed(rounds):
+    final = steps.pop()
+    for merges in reversed(steps):
         followed = final.join(merges.table.selectExpr("node AS member", "component AS node"), ["member"], "left")
         final = Lookup(followed.selectExpr("member AS node", "coalesce(component, node) AS component"), "node")
     return final.table

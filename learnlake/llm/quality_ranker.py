@@ -64,10 +64,10 @@ def features(text: bytes) -> np.ndarray:
     return np.sqrt(np.concatenate([shape, byte_shares, word_shares]), dtype=np.float32)
 
 
-def preferences_from_labels(labels: DataFrame, max_documents: int = 8_000, rounds: int = 3) -> DataFrame:
+def preferences_from_labels(labels: DataFrame, max_documents: int = 8_000, opponents: int = 3) -> DataFrame:
     """Pairs ``(better_id, worse_id)`` from rows of ``doc_id`` and ``quality``, which is 1 for good and 0 for poor.
 
-    At most ``max_documents`` take part, chosen by a hash of their id. In each round every one meets an opponent of
+    At most ``max_documents`` take part, chosen by a hash of their id. Each one draws at least ``opponents`` from
     the other class. Null ids, other labels and documents whose labels disagree are left out.
     """
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -76,7 +76,7 @@ def preferences_from_labels(labels: DataFrame, max_documents: int = 8_000, round
     good, poor = ([doc_id for doc_id, quality in sample if quality == label] for label in (1, 0))
     shuffled = np.random.default_rng(0).permutation
     pairs = set()
-    for _ in range(rounds if good and poor else 0):
+    for _ in range(opponents if good and poor else 0):
         pairs.update(zip(*(np.resize(shuffled(ids), max(len(good), len(poor))).tolist() for ids in (good, poor))))
     return literal_rows(labels.sparkSession, sorted(pairs), "better_id long, worse_id long")
 

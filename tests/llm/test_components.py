@@ -30,7 +30,7 @@ def test_loops_nulls_and_repeated_edges_make_no_difference(spark):
     assert_components(spark, [])
 
 
-def test_a_star_takes_one_round_and_a_long_chain_few(spark, monkeypatch):
+def test_a_star_takes_one_step_and_a_long_chain_few(spark, monkeypatch):
     seeds, merges = [], components._merges
     monkeypatch.setattr(components, "_merges", lambda edges, seed: seeds.append(seed) or merges(edges, seed))
     assert_components(spark, [(0, leaf) for leaf in range(1, 500)])
