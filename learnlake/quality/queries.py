@@ -15,6 +15,7 @@ from learnlake.runtime.concurrency import map_concurrently
 from learnlake.silver.feedback import TABLE_OF_STAGE
 from learnlake.sources.raw import read_raw
 from learnlake.tables import RawTable, Table, bronze, gold, silver
+from learnlake.tables.reader import TableReader
 
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,12 @@ def silver_taxonomy_evidence_checks(spark: SparkSession, data_dir: str) -> DataF
 
 def taxonomy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that have no proper place in the content tree, for an editor to sort out."""
-    broken = failures([Checklist(silver.CONTENT_TAXONOMY, HIERARCHY_RULES)], DerivedTables(spark, data_dir))
+    return misplaced_nodes(DerivedTables(spark, data_dir))
+
+
+def misplaced_nodes(tables: TableReader) -> DataFrame:
+    """Each node of the content tree, derived or stored, once for every rule of the hierarchy that it breaks."""
+    broken = failures([Checklist(silver.CONTENT_TAXONOMY, HIERARCHY_RULES)], tables)
     details = ("taxonomy_level", "domain", "topic", "concept_name")
     fields = ", ".join(map(repr, details))
     return broken.selectExpr(

@@ -7,6 +7,7 @@ from learnlake.gold.mastery import concept_state_history
 from learnlake.ml.features import state_before
 from learnlake.operators.frames import literal_rows
 from learnlake.quality import profiling
+from learnlake.quality.queries import misplaced_nodes
 from learnlake.reports import mastery
 from learnlake.reports.practice import question_performance, repeated_mistakes
 from learnlake.silver.evidence import practice_topics
@@ -203,3 +204,20 @@ def test_a_concept_that_names_a_topic_and_a_subtopic_counts_as_the_topic(spark,
     found = classify_concepts(questions, frame(spark, silver.REFERENCE_MATERIALS, []), insights, validations)
     expected = [("i1", "use_existing_topic"), ("i2", "use_existing_subtopic"), ("i3", "new_concept_candidate")]
     assert values_of(found, "insight_id", "taxonomy_action") == expected
+
+
+def test_nodes_without_a_proper_place_in_the_tree_are_listed_once_per_rule(spark, warehouse):
+    sound = [("d", "domain", None), ("t", "topic", "d"), ("s", "subtopic", "t")]
+    concepts = [("under_subtopic", "concept", "s"), ("under_topic", "concept", "t"), ("under_domain", "concept", "d")]
+    broken = [("nested", "domain", "d"), ("loose", "topic", None), ("orphan", "topic", "?"), ("both", "domain", "?")]
+    columns = "taxonomy_id taxonomy_level parent_taxonomy_id"
+    tree = rows_of(spark, silver.CONTENT_TAXONOMY, columns, *sound, *concepts, *broken)
+    warehouse.replace(silver.CONTENT_TAXONOMY, tree)
+    assert values_of(misplaced_nodes(warehouse), "taxonomy_id", "taxonomy_level", "rule_name") == [
+        ("both", "domain", "invalid_parent_level"),
+        ("both", "domain", "missing_parent"),
+        ("loose", "topic", "invalid_parent_level"),
+        ("nested", "domain", "invalid_parent_level"),
+        ("orphan", "topic", "missing_parent"),
+        ("under_domain", "concept", "invalid_parent_level"),
+    ]
