@@ -13,7 +13,8 @@ The texts are dealt once into chunks of a fixed size, and the hashes into as man
 4. Each bucket answers where the passages that occur twice occur first.
 5. Each chunk chains overlapping passages into maximal repeats and cuts them out.
 
-A chunk sends a hash once however often it has it, so no bucket runs hot. Step 2 may err only towards more hits.
+A chunk sends a hash once however often it has it, so no bucket runs hot. Rows that agree in id and text are counted
+where they are read and enter a chunk only once, so no chunk runs hot either. Step 2 may err only towards more hits.
 Passages are equal if their bucket and 64 further bits of hash are, which in 100 TB confuses less than one pair.
 """
 
@@ -28,13 +29,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from learnlake.llm.documents import text_bytes
-from learnlake.llm.words import FIRST_MIXER, SECOND_MIXER, joined_word_hashes, window_hashes
+from learnlake.llm.documents import document_key, only, text_bytes, whole_text, without
+from learnlake.llm.words import FIRST_MIXER, SECOND_MIXER, joined_word_hashes, window_hashes, words_in
+from learnlake.operators.frames import named
+from learnlake.runtime.scratch import materialize
 
 MIN_WORDS = 20
 
 _NO_ID = np.iinfo(np.int64).max
 _ROW_OVERHEAD_BYTES = 64
+_COPIES_PER_BATCH = 10_000
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 _ANCHORS = "part int, sender int, key array<int>, is_anchor boolean"
@@ -55,15 +59,47 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, chunk_bytes
     and first stood at ``source_start`` of ``source_id``; repeats from different places may overlap. Words that stay
     keep the white space after them.
 
-    A null text counts as empty. Null ids come last and equal ids are ordered by a hash of their text, so a repeated
-    row is a later copy of itself. Other columns are ignored. ``chunk_bytes`` is the text that a task holds at a time,
-    and has no effect on the result.
+    A null text counts as empty. Null ids come last and equal ids are ordered by a hash of their text. A repeated row
+    is a later copy of itself, with its own id as the source of its one repeat. Other columns are ignored.
+    ``chunk_bytes`` is the text that a task holds at a time, and has no effect on the result.
     """
     if min_words < 2:
         raise ValueError("a passage needs at least two words")
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    size = texts.agg(F.sum(F.length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    sized = texts.select(*named(document=document_key(), size=f"octet_length(text) + {_ROW_OVERHEAD_BYTES}L"))
+    census = materialize(sized.groupBy("document", "size").agg(*named(copies="count(*)")), "census")
+    size, has_repeated_rows = census.selectExpr("coalesce(sum(size), 0)", "bool_or(copies > 1)").first()
     parts = max(math.ceil(size / chunk_bytes), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not has_repeated_rows:
+        return _cut_in_chunks(texts, min_words, parts)
+
+    listed = materialize(census.where("copies > 1").select("document"), "repeated_keys")
+    repeated = materialize(only(texts, listed).groupBy("doc_id", "text").agg(*named(copies="count(*)")), "repeated")
+    distinct = without(texts, listed).unionByName(repeated.drop("copies"))
+    return _cut_in_chunks(distinct, min_words, parts).unionByName(_later_copies(repeated, min_words, parts))
+
+
+def _later_copies(repeated: DataFrame, min_words: int, parts: int) -> DataFrame:
+    """The results for all but the first of each row's ``copies``, emitted in batches by many tasks."""
+    is_cut = f"n_words >= {min_words}"
+    repeat = "named_struct('start', 0, 'end', int(n_words), 'source_id', doc_id, 'source_start', 0)"
+    counted = repeated.withColumn("n_words", F.size(words_in(F.col("text"))).cast("long"))
+    batches = counted.where("copies > 1").selectExpr(
+        "doc_id",
+        "n_words",
+        f"if({is_cut}, n_words, 0) AS n_removed",
+        f"if({is_cut}, '', text) AS text",
+        f"if({is_cut}, array({repeat}), array()) AS repeats",
+        "xxhash64(doc_id, text) AS lot",
+        f"explode(sequence(copies - 1, 1, -{_COPIES_PER_BATCH})) AS copies_left",
+    )
+    batch = F.explode(F.expr(f"sequence(1, least(copies_left, {_COPIES_PER_BATCH}))"))
+    return batches.repartition(parts, "lot", "copies_left").withColumn("copy", batch).drop("lot", "copies_left", "copy")
+
+
+def _cut_in_chunks(documents: DataFrame, min_words: int, parts: int) -> DataFrame:
+    """The five steps, for documents of which no two agree in both id and text."""
+    texts = documents.select("doc_id", text_bytes().alias("text"))
 
     def dealt(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(parts, "part").groupBy("part")

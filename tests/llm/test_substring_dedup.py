@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from learnlake.llm import substring_dedup
 from learnlake.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support.frames import physical_plan, records_of
@@ -69,6 +70,31 @@ def test_a_passage_shared_by_many_is_one_maximal_repeat_and_the_rest_keeps_its_l
     assert physical_plan(cleaned).count("ReusedExchange") >= 2
 
 
+def test_a_row_repeated_many_times_enters_a_chunk_once(spark, monkeypatch, either_join):
+    passage, dealt, cut_in_chunks = prose(1, 20), [], substring_dedup._cut_in_chunks
+
+    def recording(documents, *arguments):
+        dealt.append(documents.count())
+        return cut_in_chunks(documents, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_cut_in_chunks", recording)
+    rows = [(1, passage, 20_001), (2, passage, 2), (3, "too short", 3), (None, None, 10_002), (4, "alone", 1)]
+    counted = corpus(spark, rows, "doc_id long, text string, copies int")
+    cleaned = remove_repeats(counted.selectExpr("*", "explode(sequence(1, copies)) AS copy"))
+    found = Counter((row.doc_id, row.n_removed, row.text, *map(tuple, row.repeats)) for row in cleaned.collect())
+    assert found == {
+        (1, 0, passage): 1,
+        (1, 20, "", (0, 20, 1, 0)): 20_000,
+        (2, 20, "", (0, 20, 1, 0)): 1,
+        (2, 20, "", (0, 20, 2, 0)): 1,
+        (3, 0, "too short"): 3,
+        (None, 0, ""): 10_002,
+        (4, 0, "alone"): 1,
+    }
+    assert dealt == [len(rows)]
+    assert physical_plan(cleaned).count("ReusedExchange") >= 2
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (None, prose(906, 100)), (2**63 - 2, prose(910, 30)), (5, "again " * 50_000)]
     assert summary(records_of(remove_repeats(corpus(spark, rows)))) == brute_force(rows, 20)
