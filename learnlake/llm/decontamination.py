@@ -60,7 +60,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, tolerance: Toleran
     alignments = hits.agg(*named(first_hit="min(item_place)", last_hit="max(item_place)"))
     alignments = alignments.join(suspects.select("document", "words").dropDuplicates(["document"]), "document")
     wordings = Lookup(items.selectExpr("item", "words AS item_wording"), "item")
-    return materialize(_verified(wordings.join(alignments, ["document"]), tolerance), "overlaps")
+    return materialize(_verified(wordings.join(_excerpts(alignments, tolerance), ["document"]), tolerance), "overlaps")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -112,6 +112,13 @@ def _seeded(rows: DataFrame, key: Column, tolerance: Tolerance, sieve: Broadcast
     return materialize(seeded.select(seeded.columns[0], "found.*"), "seeds")
 
 
+def _excerpts(alignments: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Keep only the words around the hits, so that a long document does not travel whole with each item it quotes."""
+    placed = alignments.withColumn("skipped", F.expr(f"greatest(first_hit + shift - {tolerance.window}, 0)"))
+    excerpt = f"slice(words, skipped + 1, last_hit + shift + {tolerance.window} + 1 - skipped)"
+    return placed.withColumn("excerpt", F.expr(excerpt)).drop("words")
+
+
 def _verified(alignments: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Compare the words around the hits. An overlap is ``needed`` agreeing places within one ``window``."""
     window = F.least(F.lit(tolerance.window), F.size("item_wording"))
@@ -119,7 +126,7 @@ def _verified(alignments: DataFrame, tolerance: Tolerance) -> DataFrame:
         {"window": window, "needed": window - F.floor(window / tolerance.words_per_substitution).cast("int")}
     )
     around_hits = "sequence(first_hit - window, last_hit + window)"
-    agreeing = f"filter({around_hits}, place -> get(item_wording, place) = get(words, place + shift))"
+    agreeing = f"filter({around_hits}, place -> get(item_wording, place) = get(excerpt, place + shift - skipped))"
     # As a generator this is computed once per row, whatever filters the optimizer moves.
     spans = sized.selectExpr("*", f"explode(array({agreeing})) AS places").selectExpr(
         "*",

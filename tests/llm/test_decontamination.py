@@ -65,6 +65,14 @@ def test_spelling_makes_no_difference_and_the_span_is_reported(spark):
     assert values_of(found) == [(0, 1, 2, 14, 0, 11, 12), (1, 2, 1, 12, 0, 11, 11)]
 
 
+def test_a_long_document_that_quotes_a_whole_benchmark(spark, either_join):
+    items = [prose(number, 30) for number in range(2_000)]
+    quoting = " ".join(f"{item} {prose(10_000 + number, 70)}" for number, item in enumerate(items))
+    found = find_overlaps(corpus(spark, [(1, quoting)]), corpus(spark, enumerate(items), ITEMS))
+    expected = [(number, 100 * number, 100 * number + 30, 30) for number in range(len(items))]
+    assert values_of(found, "item_id", "start_word", "end_word", "matched_words") == expected
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(None, prose(906, 60_000)[-200:]), (1, prose(9081, 20)), *[(1, prose(907, 20))] * 2, (2, None)]
     documents, benchmark = corpus(spark, odd_rows()), corpus(spark, [*items, (3, ""), (4, "alone")], ITEMS)
