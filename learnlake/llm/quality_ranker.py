@@ -9,10 +9,10 @@ the weakest are cut off at a quantile of the whole corpus.
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlake.llm.documents import document_key, per_document, text_bytes
+from learnlake.llm.documents import document_key, per_document, text_bytes, unused_name
 from learnlake.llm.words import word_hashes
 from learnlake.operators.dedupe import first_per_key
 from learnlake.operators.frames import literal_rows, named
@@ -108,16 +108,35 @@ def classify(documents: DataFrame, ranker: Ranker, reject_share: float | None =
     strengths are never parted: they are rejected only if most of them fall below the quantile. A null text counts as
     empty. Ids are passed through and other columns are ignored.
     """
+    ranked = materialize(documents.select(*named(document=document_key(), strength=_strength(ranker))), "strengths")
+    score = _score(ranked, "strength", ranker, reject_share)
+    scored = ranked.select("document", "document.doc_id", "strength", score.alias("score"))
+    return scored.withColumn("accepted", F.col("score") >= PASS_SCORE)
+
+
+def keep_accepted(documents: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
+    """The rows, with all their columns, that ``classify`` accepts.
+
+    The texts are scored once for the quantile and again as they are filtered, so none of them is joined or shuffled.
+    """
+    strength = unused_name(documents, "strength")
+    ranked = documents.withColumn(strength, _strength(ranker))
+    return ranked.where(_score(ranked, strength, ranker, reject_share) >= PASS_SCORE).drop(strength)
+
+
+def _strength(ranker: Ranker) -> Column:
+    return per_document(ranker.strength, "double")(text_bytes())
+
+
+def _score(ranked: DataFrame, strength: str, ranker: Ranker, reject_share: float | None) -> Column:
+    """The score for the column ``strength``, whose quantile is taken over all rows of ``ranked``."""
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must be between 0 and 1")
-    strength = per_document(ranker.strength, "double")(text_bytes())
-    ranked = materialize(documents.select(*named(document=document_key(), strength=strength)), "strengths")
-    log_odds = F.col("strength") * ranker.slope + ranker.intercept
+    log_odds = F.col(strength) * ranker.slope + ranker.intercept
     log_odds = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     histogram = ranked.groupBy(F.floor(log_odds / _BIN_WIDTH + 0.5)).count().collect()
     odds = F.exp(log_odds - _cut(sorted(histogram), reject_share)) * PASS_SCORE / (1 - PASS_SCORE)
-    scored = ranked.select("document", "document.doc_id", "strength", (odds / (1 + odds)).alias("score"))
-    return scored.withColumn("accepted", F.col("score") >= PASS_SCORE)
+    return odds / (1 + odds)
 
 
 def _features_of(documents: DataFrame, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

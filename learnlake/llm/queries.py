@@ -102,10 +102,14 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def ranker_from_labels(documents: DataFrame, labels: DataFrame) -> quality_ranker.Ranker:
+    """Learn from the labels that are not held out."""
+    return quality_ranker.fit_ranker(documents, quality_ranker.preferences_from_labels(labels.where(~is_held_out())))
+
+
 def classify_by_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from the labels that are not held out, and classify all documents."""
-    preferences = quality_ranker.preferences_from_labels(labels.where(~is_held_out()))
-    return quality_ranker.classify(documents, quality_ranker.fit_ranker(documents, preferences))
+    """Classify all documents with the ``ranker_from_labels``."""
+    return quality_ranker.classify(documents, ranker_from_labels(documents, labels))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from learnlake.llm.quality_ranker import PASS_SCORE, classify, fit_ranker, preferences_from_labels
+from learnlake.llm.documents import only
+from learnlake.llm.quality_ranker import PASS_SCORE, classify, fit_ranker, keep_accepted, preferences_from_labels
 from learnlake.operators.frames import literal_rows
 from tests.llm.corpora import corpus, odd_rows, prose
-from tests.support.frames import values_of
+from tests.support.frames import physical_plan, values_of
 
 
 def made_up_text(number: int) -> str:
@@ -45,6 +46,18 @@ def test_a_clean_corpus_is_kept_unless_a_share_is_demanded(spark, ranker):
     assert 45 <= sum(not accepted for *_, accepted in found) <= 50
 
 
+@pytest.mark.parametrize("reject_share", [None, 0.6])
+def test_filtering_keeps_the_accepted_rows_without_a_shuffle(spark, ranker, tmp_path, reject_share):
+    rows = corpus(spark, [*odd_rows(), *((number, made_up_text(number)) for number in range(40))])
+    rows.selectExpr("*", "'extra' AS strength").write.parquet(path := str(tmp_path / "documents"))
+    documents = spark.read.parquet(path)
+    kept = keep_accepted(documents, ranker, reject_share)
+    assert kept.columns == documents.columns
+    assert values_of(kept) == values_of(only(documents, classify(documents, ranker, reject_share).where("accepted")))
+    assert 0 < kept.count() < documents.count()
+    assert "Exchange" not in physical_plan(kept)
+
+
 def test_equal_texts_are_never_parted(spark, ranker):
     copies = corpus(spark, [(number, prose(1, 50)) for number in range(10)])
     assert classify(copies, ranker, reject_share=0.5).where("accepted").count() == 10
@@ -93,4 +106,6 @@ def test_labels_of_one_kind_reject_nothing(spark):
 def test_no_documents(spark):
     documents = corpus(spark, [])
     preferences = preferences_from_labels(labels_of(spark, [(1, 1), (2, 0)]))
-    assert classify(documents, fit_ranker(documents, preferences)).isEmpty()
+    learnt = fit_ranker(documents, preferences)
+    assert classify(documents, learnt).isEmpty()
+    assert keep_accepted(documents, learnt).isEmpty()
