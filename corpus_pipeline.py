@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.llm.decontamination import drop_contaminated
-from learnlake.llm.documents import unused_name, without
+from learnlake.llm.documents import unused_name
 from learnlake.llm.mixing import document_sizes, mix
-from learnlake.llm.queries import classify_by_labels, production_mix_plan, read_table
+from learnlake.llm.quality_ranker import keep_accepted
+from learnlake.llm.queries import production_mix_plan, ranker_from_labels, read_table
 from learnlake.llm.secret_scan import redact_secrets
 from learnlake.llm.simhash import drop_near_duplicates
 from learnlake.runtime.scratch import materialize
@@ -19,7 +20,7 @@ from learnlake.runtime.scratch import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Equal texts fare alike; without labels of both kinds, all stay."""
-    return without(docs, classify_by_labels(docs, read_table(spark, sf_dir, "labels")).where("NOT accepted"))
+    return keep_accepted(docs, ranker_from_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
