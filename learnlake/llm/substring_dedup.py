@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from learnlake.llm.documents import document_key, only, text_bytes, whole_text, without
-from learnlake.llm.words import FIRST_MIXER, SECOND_MIXER, joined_word_hashes, window_hashes, words_in
+from learnlake.llm.words import FIRST_MIXER, SECOND_MIXER, window_hashes, word_codes, words_in
 from learnlake.operators.frames import named
 from learnlake.runtime.scratch import materialize
 
@@ -125,9 +125,9 @@ class _Chunk:
         self.number = rows["part"][0].as_py()
         self.min_words, self.block_words, self.buckets = min_words, (min_words + 1) // 2, buckets
         self.texts = self.rows["text"].to_pylist()
-        self.words, self.bounds = joined_word_hashes(text.split() for text in self.texts)
-        lengths = np.diff(self.bounds).astype(np.int32)
-        self.position = (np.arange(len(self.words)) - np.repeat(self.bounds[:-1], lengths)).astype(np.int32)
+        self.words, self.bounds = word_codes(self.texts)
+        firsts, lengths = self.bounds[:-1].astype(np.int32), np.diff(self.bounds).astype(np.int32)
+        self.position = np.arange(len(self.words), dtype=np.int32) - np.repeat(firsts, lengths)
         self.words_left = np.repeat(lengths, lengths) - self.position
 
     def anchors_and_probes(self) -> pa.Table:
@@ -258,9 +258,14 @@ def _recurring(values: np.ndarray) -> np.ndarray:
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+    """Which hashes are among the ``ordered`` ones. A table of their low bits spares most others the binary search."""
+    low_bits = (1 << (8 * len(ordered)).bit_length()) - 1
+    is_taken = np.zeros(low_bits + 1, bool)
+    is_taken[ordered & low_bits] = True
+    found = is_taken[values & low_bits]
+    likely = np.flatnonzero(found)
+    found[likely] = ordered.take(ordered.searchsorted(values[likely]), mode="clip") == values[likely]
+    return found
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

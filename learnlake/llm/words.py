@@ -1,6 +1,6 @@
 """Words, and hashes of words and of runs of words."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -14,6 +14,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 FIRST_MIXER = 0x9E3779B97F4A7C15
 SECOND_MIXER = 0xC2B2AE3D27D4EB4F
 
+# Texts and windows are hashed in strips of this size, so that the passes over them stay in the processor's cache.
+_STRIP_BYTES = 2**17
+_STRIP_WINDOWS = 2**14
+
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -36,11 +41,60 @@ def joined_word_hashes(documents: Iterable[Sequence[bytes]]) -> tuple[np.ndarray
     return np.concatenate(parts), np.cumsum([len(part) for part in parts])
 
 
+def word_codes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code for each word of many texts, end to end, and bounds: text ``i`` is ``bounds[i]:bounds[i + 1]``.
+
+    The codes are hashes too, but not those of ``word_hashes``: they are computed without an object for each word.
+    """
+    codes, counts = zip(*map(_coded, _strips(texts)), strict=True)
+    return np.concatenate(codes), np.cumsum(np.concatenate([[0], *counts]))
+
+
 def window_hashes(hashes: np.ndarray, offsets: Sequence[int], mixer: int = FIRST_MIXER) -> np.ndarray:
     """For every start that leaves room for them, a hash of the words at the rising ``offsets`` from it."""
     windows = np.zeros(max(len(hashes) - offsets[-1], 0), np.uint64)
-    for offset in offsets:
-        windows += hashes[offset : offset + len(windows)]
-        windows *= np.uint64(mixer)
-        windows ^= windows >> 32
+    for start in range(0, len(windows), _STRIP_WINDOWS):
+        strip = windows[start : start + _STRIP_WINDOWS]
+        for offset in offsets:
+            strip += hashes[start + offset : start + offset + len(strip)]
+            strip *= np.uint64(mixer)
+            strip ^= strip >> 32
     return windows
+
+
+def _strips(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Runs of whole texts. There is always a last one, which may be empty."""
+    strip, size = [], 0
+    for text in texts:
+        strip.append(text)
+        size += len(text)
+        if size >= _STRIP_BYTES:
+            yield strip
+            strip, size = [], 0
+    yield strip
+
+
+def _coded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the words, and how many each text has. A word of up to 16 bytes is read as two numbers."""
+    joined = b" ".join([b"", *texts, b" " * 16])
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+
+    # The space, which no word contains, is turned into zero, so that padding with zeros keeps all words apart.
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data ^ 0x20, strides=1)
+    head, tail = (eight_bytes_from[starts + skip] & _LOW_BYTES.take(lengths - skip, mode="clip") for skip in (0, 8))
+    codes = _scrambled(_scrambled(head) + tail)
+    is_long = lengths > 16
+    codes[is_long] = word_hashes([joined[start:end] for start, end in zip(starts[is_long], ends[is_long], strict=True)])
+
+    bounds = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return codes, np.diff(bounds)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mapping under which every bit affects all others."""
+    for mixer in (FIRST_MIXER, SECOND_MIXER):
+        values = (values ^ values >> 32) * np.uint64(mixer)
+    return values ^ values >> 32
