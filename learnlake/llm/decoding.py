@@ -8,10 +8,13 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import numpy as np
 
+from learnlake.llm.clues import run_of
+
 _LINE = re.compile(rb"[^\x00-\x1f]+")
 _PERCENT_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}")
 
@@ -25,6 +28,7 @@ _UNICODE_ESCAPE = re.compile(
 
 # 22 characters are the fewest that hold 16 bytes. A run goes on after a line break if it has filled its line.
 _BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{22,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+_BASE64_CLUE = run_of(f"{ascii_letters}{digits}+/_-", 22)
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
 
 # How compressed streams begin. The mark of zlib is too short to be looked for anywhere but at the start.
@@ -68,11 +72,11 @@ def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """Whatever one more step of decoding makes of ``layer``. No stream is inflated beyond ``max_bytes``."""
     yield from _unescaped(layer, "url", _PERCENT_ESCAPE, lambda escape: binascii.unhexlify(escape[1:]))
     yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _plain_character)
-    for run in _BASE64.finditer(layer.data):
-        digits = run[0].translate(_STANDARD_ALPHABET, b"\r\n=")
+    for run in _BASE64.finditer(layer.data) if _BASE64_CLUE(layer.data) else ():
+        encoded = run[0].translate(_STANDARD_ALPHABET, b"\r\n=")
         # The run may begin with characters that are no part of the encoding, as in the path of a URL.
         for skipped in range(4):
-            aligned = digits[skipped:]
+            aligned = encoded[skipped:]
             whole = aligned[:-1] if len(aligned) % 4 == 1 else aligned
             yield _unpacked(layer, "base64", run.span(), binascii.a2b_base64(whole + b"=="))
     if layer.encodings:

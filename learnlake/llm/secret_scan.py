@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from learnlake.llm.clues import Clue, any_word_of, run_of
 from learnlake.llm.decoding import Layer, inner_layers, outermost_layer
 from learnlake.llm.documents import per_document, text_bytes
 
@@ -26,11 +27,15 @@ UNCLEARED = "uncleared"
 
 
 class Detector(NamedTuple):
-    """A kind of secret. The secret proper is the pattern's last group, or else all of the match."""
+    """A kind of secret. The secret proper is the pattern's last group, or else all of the match.
+
+    A ``clue`` saves running the pattern on most texts. It must hold for every text in which the pattern matches.
+    """
 
     kind: str
     pattern: re.Pattern
     min_length: int
+    clue: Clue | None = None
 
 
 DETECTORS = (
@@ -38,9 +43,10 @@ DETECTORS = (
         "assign",
         re.compile(rb"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
         12,
+        any_word_of(b"passw", b"secret", b"token", b"apikey", b"api_key"),
     ),
     Detector("access", re.compile(rb"AKIA[A-Z0-9]+"), 18),
-    Detector("hex", re.compile(rb"[0-9a-f]{16,}"), 16),
+    Detector("hex", re.compile(rb"[0-9a-f]{16,}"), 16, run_of("0123456789abcdef", 16)),
 )
 
 
@@ -102,7 +108,9 @@ def secrets_in(text: bytes, detectors: Sequence[Detector] = DETECTORS) -> list[S
 
 
 def _matches(layer: Layer, detectors: Sequence[Detector]) -> Iterator[Secret]:
-    for kind, pattern, min_length in detectors:
+    for kind, pattern, min_length, clue in detectors:
+        if clue and not clue(layer.data):
+            continue
         for match in pattern.finditer(layer.data):
             if len(match[pattern.groups]) >= min_length:
                 value_start, _ = layer.origin(*match.span(pattern.groups))
