@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from learnlake.llm.documents import document_key, per_batch, text_bytes, without
 from learnlake.llm.lookup import Lookup
 from learnlake.llm.sieve import build_sieve, passing
-from learnlake.llm.words import joined_word_hashes, plain_words, window_hashes
+from learnlake.llm.words import plain_text, window_hashes, word_codes
 from learnlake.operators.frames import named
 from learnlake.runtime.scratch import materialize
 
@@ -77,19 +77,19 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tol
     return without(documents, find_overlaps(documents, benchmark, tolerance))
 
 
-def comparable_words(text: bytes) -> list[bytes]:
-    """The words of a text as they are compared."""
+def comparable_text(text: bytes) -> bytes:
+    """The words of a text as they are compared, with spaces between them."""
     if not text.isascii():
         folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
         text = _UNSPACED.sub(r" \g<0> ", _PUNCTUATION.sub(" ", folded)).encode()
-    return plain_words(text)
+    return plain_text(text)
 
 
 def _seeded(rows: DataFrame, key: Column, tolerance: Tolerance, sieve: Broadcast | None) -> DataFrame:
     """The rows with a seed that passes the sieve: codes of their ``words``, those ``seeds`` and their ``places``."""
 
     def seeds_of(texts: list[bytes]) -> list[tuple | None]:
-        words, bounds = joined_word_hashes(map(comparable_words, texts))
+        words, bounds = word_codes(map(comparable_text, texts))
         seeds, places = [], []
         for number, mask in enumerate(tolerance.masks):
             hashes = window_hashes(words, [offset for offset, bit in enumerate(mask) if bit == "1"]) + number

@@ -26,21 +26,19 @@ def words_in(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def plain_text(text: bytes) -> bytes:
+    """A UTF-8 text with A-Z in lower case, and spaces for all of ASCII but letters and digits."""
+    return text.lower().translate(_PUNCTUATION_TO_SPACE)
+
+
 def plain_words(text: bytes) -> list[bytes]:
-    """The words of a UTF-8 text, with A-Z in lower case and all of ASCII but letters and digits as separators."""
-    return text.lower().translate(_PUNCTUATION_TO_SPACE).split()
+    return plain_text(text).split()
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def joined_word_hashes(documents: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of many documents end to end, and bounds: document ``i`` is ``bounds[i]:bounds[i + 1]``."""
-    parts = [word_hashes([]), *map(word_hashes, documents)]
-    return np.concatenate(parts), np.cumsum([len(part) for part in parts])
-
-
 def word_codes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit code for each word of many texts, end to end, and bounds: text ``i`` is ``bounds[i]:bounds[i + 1]``.
 
