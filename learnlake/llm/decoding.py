@@ -8,6 +8,7 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -15,7 +16,8 @@ import numpy as np
 
 from learnlake.llm.clues import run_of
 
-_LINE = re.compile(rb"[^\x00-\x1f]+")
+# Text with all its white space and line breaks. Only a compressed stream goes on across the other control bytes.
+_TEXT_BLOCK = re.compile(rb"[^\x00-\x08\x0e-\x1f]+")
 _PERCENT_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}")
 
 # Backslash escapes, %u escapes, HTML entities, and in UTF-8 the full-width forms of ASCII and invisible characters.
@@ -31,9 +33,11 @@ _BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{22,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Z
 _BASE64_CLUE = run_of(f"{ascii_letters}{digits}+/_-", 22)
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
 
-# How compressed streams begin. The mark of zlib is too short to be looked for anywhere but at the start.
+# How compressed streams begin. The mark of zlib is too short to be looked for anywhere but at the start of a line or
+# after a tab. The groups only name the format; they stand last so that the search can skip to a mark's first byte.
 _COMPRESSED = re.compile(
-    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\A\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)|(?P<xz>\xfd7zXZ\x00)"
+    rb"\x1f\x8b\x08(?P<gzip>)|\x78(?<![^\x09-\x0d]\x78)[\x01\x5e\x9c\xda](?P<zlib>)"
+    rb"|BZh[1-9]1AY(?P<bzip2>)|\xfd7zXZ\x00(?P<xz>)"
 )
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(wbits=31),
@@ -41,6 +45,13 @@ _DECOMPRESSORS = {
     "bzip2": lambda: bz2.BZ2Decompressor(),
     "xz": lambda: lzma.LZMADecompressor(memlimit=2**27),
 }
+_STREAM_FAULTS = (OSError, zlib.error, lzma.LZMAError)
+
+# Enough bytes to tell most chance marks from streams, up to the first one that an escape can begin with.
+_UNESCAPED_HEAD = re.compile(rb"[^%&\\\xc2\xe2\xef]{0,64}")
+
+# Escapes nested more deeply than this are no accident, and are assumed to hide a stream without looking further.
+_STRAY_DEPTH = 8
 
 
 class Layer(NamedTuple):
@@ -70,7 +81,7 @@ def outermost_layer(text: bytes) -> Layer:
 
 def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """Whatever one more step of decoding makes of ``layer``. No stream is inflated beyond ``max_bytes``."""
-    yield from _unescaped(layer, "url", _PERCENT_ESCAPE, lambda escape: binascii.unhexlify(escape[1:]))
+    yield from _unescaped(layer, "url", _PERCENT_ESCAPE, _plain_byte)
     yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _plain_character)
     for run in _BASE64.finditer(layer.data) if _BASE64_CLUE(layer.data) else ():
         encoded = run[0].translate(_STANDARD_ALPHABET, b"\r\n=")
@@ -84,21 +95,55 @@ def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
 
 
 def _unescaped(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[bytes], bytes]) -> Iterator[Layer]:
-    """Each line that has escapes, with those decoded where they stand, since a secret may be only partly escaped.
+    """The layer with its escapes decoded where they stand, since a secret may be only partly escaped.
 
-    No escape is shorter than its value.
+    Binary data is full of stray escapes. Unless it may hold a compressed stream, only its blocks of text that have
+    escapes can show anything new, so the rest is not copied. No escape is shorter than its value.
     """
-    lines = _LINE.finditer(layer.data) if pattern.search(layer.data) else ()
-    for line in (line for line in lines if pattern.search(line[0])):
-        data, stays = bytearray(line[0]), np.ones(len(line[0]), bool)
-        starts, ends = (places[line.start() : line.end()].copy() for places in (layer.starts, layer.ends))
-        for escape in pattern.finditer(line[0]):
+    if not pattern.search(layer.data):
+        return
+    if _TEXT_BLOCK.fullmatch(layer.data) or _may_hold_stream(layer.data):
+        spans = [(0, len(layer.data))]
+    else:
+        spans = (block.span() for block in _TEXT_BLOCK.finditer(layer.data) if pattern.search(block[0]))
+    for first, last in spans:
+        escaped = layer.data[first:last]
+        data, stays = bytearray(escaped), np.ones(len(escaped), bool)
+        starts, ends = (places[first:last].copy() for places in (layer.starts, layer.ends))
+        for escape in pattern.finditer(escaped):
             (start, end), value = escape.span(), decode(escape[0])
             data[start : start + len(value)] = value
             stays[start + len(value) : end] = False
             starts[start:end], ends[start:end] = starts[start], ends[end - 1]
         decoded = np.frombuffer(data, np.uint8)[stays].tobytes()
-        yield Layer(decoded, starts[stays], ends[stays], (*layer.encodings, encoding), layer.origin(*line.span()))
+        yield Layer(decoded, starts[stays], ends[stays], (*layer.encodings, encoding), layer.origin(first, last))
+
+
+def _may_hold_stream(data: bytes) -> bool:
+    """Does a compressed stream begin in the data, as it is or beneath its escapes?"""
+    for _ in range(_STRAY_DEPTH):
+        unquoted = _PERCENT_ESCAPE.sub(lambda escape: _plain_byte(escape[0]), data)
+        if _has_stream_start(data) or _has_stream_start(unquoted):
+            return True
+        plain = _UNICODE_ESCAPE.sub(lambda escape: _plain_character(escape[0]), unquoted)
+        if plain == data:
+            return False
+        data = plain
+    return True
+
+
+def _has_stream_start(data: bytes) -> bool:
+    """Is there a mark that inflates without a fault up to where the next escape could begin?"""
+    for mark in _COMPRESSED.finditer(data):
+        head = data[mark.start() : _UNESCAPED_HEAD.match(data, mark.end()).end()]
+        with suppress(*_STREAM_FAULTS):
+            _DECOMPRESSORS[mark.lastgroup]().decompress(head, 2**16)
+            return True
+    return False
+
+
+def _plain_byte(escape: bytes) -> bytes:
+    return binascii.unhexlify(escape[1:])
 
 
 def _plain_character(escape: bytes) -> bytes:
@@ -116,11 +161,12 @@ def _plain_character(escape: bytes) -> bytes:
 
 def _decompressed(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     for mark in _COMPRESSED.finditer(layer.data):
+        decompressor = _DECOMPRESSORS[mark.lastgroup]()
         try:
-            data = _DECOMPRESSORS[mark.lastgroup]().decompress(memoryview(layer.data)[mark.start() :], max_bytes)
-        except (OSError, zlib.error, lzma.LZMAError):
+            data = decompressor.decompress(memoryview(layer.data)[mark.start() :], max_bytes)
+        except _STREAM_FAULTS:
             continue
-        yield _unpacked(layer, mark.lastgroup, (mark.start(), len(layer.data)), data)
+        yield _unpacked(layer, mark.lastgroup, (mark.start(), len(layer.data) - len(decompressor.unused_data)), data)
 
 
 def _unpacked(layer: Layer, encoding: str, span: tuple[int, int], data: bytes) -> Layer:
