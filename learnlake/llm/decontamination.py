@@ -3,11 +3,12 @@
 A spaced seed hashes the words at the ones of a mask and ignores those at its zeros, so it survives substitutions that
 would break every plain n-gram of the same weight. Seeds of the corpus are joined with those of the benchmark, and each
 alignment that they suggest is checked word by word. A Bloom filter of the benchmark's seeds drops the others before
-the join, so only suspect documents are ever written or shuffled.
+the join, so only suspect documents are ever written or shuffled. Items too short for seeds are joined whole instead.
 """
 
 import re
 import unicodedata
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,8 @@ _UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 
 class Tolerance(NamedTuple):
     """What counts as an overlap: ``window`` consecutive words of an item, or all of a shorter one, with at most one in
-    every ``words_per_substitution`` replaced. Items of fewer than ``min_words`` are too common to prove anything.
+    every ``words_per_substitution`` replaced. Items of fewer than ``min_words`` are too common to prove anything,
+    so their exact quotes are reported apart.
 
     With the default values, some mask fits between the substitutions of every such overlap, so none is missed.
     """
@@ -63,13 +65,48 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, tolerance: Toleran
     return materialize(_verified(wordings.join(_excerpts(alignments, tolerance), ["document"]), tolerance), "overlaps")
 
 
+def find_short_quotes(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """One row per document and item of fewer than ``min_words`` words that it holds whole, with no word replaced.
+
+    The columns are ``document``, ``doc_id``, ``item_id`` and ``item_words``. Spelling, nulls and repeated rows are
+    treated as in ``find_overlaps``. The documents are read only if there is such an item.
+    """
+
+    def whole_if_short(texts: list[bytes]) -> list[tuple | None]:
+        words, bounds = word_codes(map(comparable_text, texts))
+        return [
+            (item.tobytes(), window_hashes(item, range(len(item))).view(np.int64).item(), len(item))
+            if 0 < len(item) < tolerance.min_words
+            else None
+            for item in (words[start:end] for start, end in pairwise(bounds))
+        ]
+
+    whole = per_batch(whole_if_short, "struct<phrase: binary, seed: long, item_words: int>")(text_bytes())
+    items = benchmark.select("item_id", "text").distinct().select("item_id", whole.alias("whole"))
+    index = Lookup(items.where("whole IS NOT NULL").select("item_id", "whole.*"), "phrase")
+    lengths = [length for (length,) in index.table.select("item_words").distinct().collect()]
+    if lengths:
+        phrases = _phrases(documents, lengths, build_sieve(index.table.select("seed")))
+    else:
+        phrases = documents.limit(0).select(document_key().alias("document"), text_bytes().alias("phrase"))
+    return index.join(phrases, ["document"]).select("document", "document.doc_id", "item_id", "item_words")
+
+
 def contamination_report(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` and ``matched_words`` of the longest overlap."""
+    """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` and ``matched_words`` of the longest overlap.
+
+    ``n_short_items`` counts the items of ``find_short_quotes``, which alone do not make a document contaminated.
+    """
     overlaps = find_overlaps(documents, benchmark, tolerance)
     per_item = overlaps.groupBy("document", "item_id").agg(*named(matched_words="max(matched_words)"))
     found = per_item.groupBy("document").agg(*named(n_items="count(*)", matched_words="bigint(max(matched_words))"))
-    reported = documents.select(document_key().alias("document")).join(found, "document", "left").fillna(0)
-    return reported.selectExpr("document.doc_id", "n_items > 0 AS contaminated", "n_items", "matched_words")
+    quotes = find_short_quotes(documents, benchmark, tolerance).select("document", "item_id").distinct()
+    quoted = quotes.groupBy("document").agg(*named(n_short_items="count(*)"))
+    keys = documents.select(document_key().alias("document"))
+    reported = keys.join(found, "document", "left").join(quoted, "document", "left").fillna(0)
+    return reported.selectExpr(
+        "document.doc_id", "n_items > 0 AS contaminated", "n_items", "matched_words", "n_short_items"
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -112,6 +149,25 @@ def _seeded(rows: DataFrame, key: Column, tolerance: Tolerance, sieve: Broadcast
     return materialize(seeded.select(seeded.columns[0], "found.*"), "seeds")
 
 
+def _phrases(documents: DataFrame, lengths: list[int], sieve: Broadcast) -> DataFrame:
+    """Each ``document`` once with each ``phrase`` of those lengths that passes the sieve, as the codes of its words."""
+
+    def phrases_of(texts: list[bytes]) -> list[list[bytes]]:
+        words, bounds = word_codes(map(comparable_text, texts))
+        phrases = [set() for _ in texts]
+        for length in lengths:
+            starts = passing(window_hashes(words, range(length)), sieve.value)
+            owners = bounds.searchsorted(starts, "right") - 1
+            fits = starts + length <= bounds[owners + 1]
+            for owner, start in zip(owners[fits].tolist(), starts[fits].tolist(), strict=True):
+                phrases[owner].add(words[start : start + length].tobytes())
+        return list(map(sorted, phrases))
+
+    found = per_batch(phrases_of, "array<binary>")(text_bytes())
+    listed = documents.select(document_key().alias("document"), found.alias("phrases"))
+    return materialize(listed.selectExpr("document", "explode(phrases) AS phrase").distinct(), "phrases")
+
+
 def _excerpts(alignments: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Keep only the words around the hits, so that a long document does not travel whole with each item it quotes."""
     placed = alignments.withColumn("skipped", F.expr(f"greatest(first_hit + shift - {tolerance.window}, 0)"))

@@ -73,6 +73,27 @@ def test_a_long_document_that_quotes_a_whole_benchmark(spark, either_join):
     assert values_of(found, "item_id", "start_word", "end_word", "matched_words") == expected
 
 
+def test_short_items_are_counted_apart_as_brute_force_finds_them(spark, either_join):
+    chance = random.Random(0)
+    items = [" ".join(chance.choices("abc", k=length)) for length in range(1, 8) for _ in range(2)]
+    rows = [(number, " ".join(chance.choices("abc", k=number))) for number in range(40)]
+    rows += [*((None, item) for item in items), rows[-1], (40, None)]
+    benchmark = corpus(spark, [*enumerate(items), (0, items[0]), (20, None), (21, "?")], ITEMS)
+    found = values_of(contamination_report(corpus(spark, rows), benchmark), "doc_id", "contaminated", "n_short_items")
+    expected = ((doc_id, False, sum(f" {item} " in f" {text} " for item in items)) for doc_id, text in rows)
+    assert Counter(found) == Counter(expected)
+
+
+def test_a_quoted_short_item_is_reported_but_removes_no_document(spark):
+    # A made-up benchmark question.
+    question, passage = "Which planet has the most known moons?", prose(1, 8)
+    texts = [f"Quiz:\n{question.upper()}", question.replace("most", "fewest"), f"{passage} {question}", passage]
+    documents, benchmark = corpus(spark, enumerate(texts)), corpus(spark, [(None, question), (1, passage)], ITEMS)
+    found = values_of(contamination_report(documents, benchmark), "doc_id", "n_items", "n_short_items")
+    assert found == [(0, 0, 1), (1, 0, 0), (2, 1, 1), (3, 1, 0)]
+    assert values_of(drop_contaminated(documents, benchmark), "doc_id") == [(0,), (1,)]
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(None, prose(906, 60_000)[-200:]), (1, prose(9081, 20)), *[(1, prose(907, 20))] * 2, (2, None)]
     documents, benchmark = corpus(spark, odd_rows()), corpus(spark, [*items, (3, ""), (4, "alone")], ITEMS)
