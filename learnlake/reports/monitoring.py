@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from learnlake.operators.frames import named
 
-# 2^16 registers give distinct counts a standard error of about 0.5%. An id's level is the lowest set bit of its hash.
-SKETCH_BITS = 16
-_TOP_LEVEL = 2**45
+# The relative standard error of a distinct count.
+DISTINCT_ERROR = 0.01
 TRAILING_DAYS = 7
 
 # A percentile's rank is off by at most the number of rows divided by this.
@@ -17,30 +16,25 @@ PERCENTILES = (50, 90, 99)
 def active_learners(events: DataFrame) -> DataFrame:
     """Per date: event rows, and estimated learners, sessions and learners over the trailing week.
 
-    The events are read once, into HyperLogLog registers that are plain rows. A register only keeps a maximum, so
-    neither repeated rows nor their order can change an estimate. A week's figure merges the registers of its days.
+    The events are read once, and neither repeated rows nor their order can change an estimate. For the week, a learner
+    counts on each active day and on the six dates after it.
     """
     identifiers = events.where("user_id IS NOT NULL AND event_time IS NOT NULL").selectExpr(
-        "to_date(event_time) AS day", "stack(2, true, user_id, false, session_id) AS (is_learner, id)"
-    )
-    hashed = identifiers.where("id IS NOT NULL").selectExpr(
-        "*",
-        f"shiftrightunsigned(xxhash64(id), {64 - SKETCH_BITS}) AS register",
-        f"xxhash64(id) & {_TOP_LEVEL - 1} | {_TOP_LEVEL} AS bits",
-    )
-    daily = hashed.groupBy("day", "is_learner", "register").agg(*named(level="max(bits & -bits)", n="count(*)"))
-    later_days = f"explode(sequence(day, date_add(day, if(is_learner, {TRAILING_DAYS - 1}, 0)))) AS date"
-    registers = daily.selectExpr("*", later_days).groupBy("date", "is_learner", "register")
-    merged = registers.agg(
-        *named(week="max(level)", today="max(if(day = date, level, NULL))", n="sum(if(day = date, n, NULL))")
+        "to_date(event_time) AS day",
+        "stack(3, 'learners', user_id, 'sessions', session_id, 'week', user_id) AS (figure, id)",
     )
+    daily = identifiers.groupBy("day", "figure", "id").agg(*named(n="count(*)"))
+    later_days = f"explode(sequence(day, date_add(day, if(figure = 'week', {TRAILING_DAYS - 1}, 0)))) AS date"
+    # A sketch adds over a thousand columns to the plan, so the three figures are groups of one aggregate.
+    groups = daily.selectExpr("*", later_days).groupBy("date", "figure")
+    estimates = groups.agg(*named(estimate=f"approx_count_distinct(id, {DISTINCT_ERROR})", n="sum(n)"))
     figures = named(
-        event_rows="sum(n) FILTER (WHERE is_learner)",
-        learners=_distinct_estimate("if(is_learner, today, NULL)"),
-        sessions=_distinct_estimate("if(is_learner, NULL, today)"),
-        learners_7_days=_distinct_estimate("if(is_learner, week, NULL)"),
+        event_rows="max(n) FILTER (WHERE figure = 'learners')",
+        learners="max(estimate) FILTER (WHERE figure = 'learners')",
+        sessions="max(estimate) FILTER (WHERE figure = 'sessions')",
+        learners_7_days="max(estimate) FILTER (WHERE figure = 'week')",
     )
-    return merged.groupBy("date").agg(*figures).where("event_rows IS NOT NULL")
+    return estimates.groupBy("date").agg(*figures).where("event_rows IS NOT NULL")
 
 
 def feedback_delays(classified: DataFrame) -> DataFrame:
@@ -60,12 +54,3 @@ def feedback_delays(classified: DataFrame) -> DataFrame:
     )
     estimates = (f"estimates[{index}] AS p{percentile}_seconds" for index, percentile in enumerate(PERCENTILES))
     return stages.selectExpr("* EXCEPT (estimates)", *estimates)
-
-
-def _distinct_estimate(level: str) -> str:
-    """Linear counting while many registers are empty, and after that their harmonic mean, summed in whole numbers."""
-    registers = 2**SKETCH_BITS
-    empty = f"({registers} - count({level}))"
-    inverses = f"({empty} + coalesce(sum({_TOP_LEVEL} div {level}), 0) / {2 * _TOP_LEVEL})"
-    harmonic = f"{registers**2} / (2 * ln(2)) / {inverses}"
-    return f"bigint(round(if({empty} > {registers // 25}, {registers} * ln({registers} / {empty}), {harmonic})))"

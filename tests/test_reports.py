@@ -103,6 +103,15 @@ def test_repeated_and_rearranged_rows_change_no_estimate(spark):
     assert layouts[0][2:] == layouts[1][2:] == layouts[2][2:] == pytest.approx((50_000,) * 3, rel=0.02)
 
 
+def test_estimates_equal_those_of_spark_sql(spark):
+    events = spark.range(30_000).selectExpr(
+        "string(id) AS user_id", "string(-id) AS session_id", "timestamp_seconds(0) AS event_time"
+    )
+    in_sql = events.selectExpr("approx_count_distinct(user_id, 0.01)", "approx_count_distinct(session_id, 0.01)")
+    learners, sessions = in_sql.first()
+    assert values_of(monitoring.active_learners(events))[0][2:] == (learners, sessions, learners)
+
+
 def test_delay_percentiles_are_close_to_their_true_ranks(spark):
     forms = spark.range(-5, 200_001).selectExpr(
         "string(id) AS feedback_id",
