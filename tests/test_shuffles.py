@@ -37,3 +37,10 @@ def test_a_refresh_shuffles_only_hashes_of_the_unchanged_rows(spark, numbers, wa
         counts = warehouse.refresh(NOTES, wanted, recompute=True) if recompute else warehouse.refresh(NOTES, wanted)
     assert counts == {"inserted": 1, "updated": 1, "deleted": 1}
     assert values_of(warehouse.read(NOTES)) == values_of(wanted)
+
+
+@pytest.mark.parametrize("load", ["replace", "append"])
+def test_whole_months_are_written_without_a_shuffle(spark, numbers, warehouse, load):
+    with shuffling_at_most(spark, 0):
+        getattr(warehouse, load)(NOTES, notes(numbers))
+    assert values_of(warehouse.read(NOTES)) == values_of(notes(numbers))
