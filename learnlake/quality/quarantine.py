@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import hash_id, record_id
-from learnlake.operators.joins import not_matching
+from learnlake.operators.bloom import drop_listed
 from learnlake.tables import Table, quality, silver
 
 OPEN, RELEASED = "OPEN", "RELEASED"
@@ -41,4 +41,4 @@ def held_records(quarantine: DataFrame) -> DataFrame:
 def without_held(rows: DataFrame, table: Table, held: DataFrame) -> DataFrame:
     """The rows of ``table`` that belong to none of the ``held`` records."""
     held_here = held.where(f"source_table = '{table.qualified_name}'").select("record_id")
-    return not_matching(rows.withColumn("record_id", record_id(record_key(table))), held_here).drop("record_id")
+    return drop_listed(rows.withColumn("record_id", record_id(record_key(table))), held_here).drop("record_id")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from learnlake.quality.quarantine import without_held
 from learnlake.tables import Table
 from tests.support.frames import values_of
 from tests.support.shuffles import shuffling_at_most
@@ -44,3 +45,10 @@ def test_whole_months_are_written_without_a_shuffle(spark, numbers, warehouse, l
     with shuffling_at_most(spark, 0):
         getattr(warehouse, load)(NOTES, notes(numbers))
     assert values_of(warehouse.read(NOTES)) == values_of(notes(numbers))
+
+
+def test_held_records_are_left_out_without_shuffling_the_others(spark, numbers):
+    held = numbers.where("id % 100 = 0").selectExpr("'silver.notes' AS source_table", f"{ID} AS record_id")
+    with shuffling_at_most(spark, 16 * ROWS):
+        left = values_of(without_held(notes(numbers), NOTES, held))
+    assert left == values_of(notes(numbers.where("id % 100 != 0")))
