@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 NO_SUCCESS_MARK = dict.fromkeys(MARK_SUCCESS, "false")
 
+# Hex ids make up most of the tables. This codec halves them, while Spark's default leaves them as they are.
+COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class Folder:

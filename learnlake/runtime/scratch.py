@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlake.runtime.folders import NO_SUCCESS_MARK, Folder
+from learnlake.runtime.folders import COMPRESSED, NO_SUCCESS_MARK, Folder
 
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = threading.Lock()
@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label).path
-    rows.write.options(**NO_SUCCESS_MARK).parquet(path)
+    rows.write.options(**COMPRESSED, **NO_SUCCESS_MARK).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.operators.frames import literal_rows, union_all
-from learnlake.runtime.folders import NO_SUCCESS_MARK, Folder
+from learnlake.runtime.folders import COMPRESSED, NO_SUCCESS_MARK, Folder
 
 VERSION, PART = "storage_version", "storage_part"
 
@@ -20,7 +20,7 @@ VERSION, PART = "storage_version", "storage_part"
 LINKED = "linked"
 
 # A task holds a row group in memory for every partition that it is writing to.
-_WRITE_OPTIONS = {**NO_SUCCESS_MARK, "parquet.block.size": 16 << 20}
+_WRITE_OPTIONS = {**COMPRESSED, **NO_SUCCESS_MARK, "parquet.block.size": 16 << 20}
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -18,6 +18,10 @@ def shuffling_at_most(spark: SparkSession, limit: float) -> Iterator[None]:
     assert written <= limit
 
 
+def stored_bytes(scan: DataFrame) -> int:
+    return sum(Path(path.removeprefix("file:")).stat().st_size for path in scan.inputFiles())
+
+
 def _shuffle_files(spark: SparkSession) -> set[Path]:
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}

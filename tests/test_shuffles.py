@@ -3,9 +3,10 @@
 import pytest
 
 from learnlake.quality.quarantine import without_held
+from learnlake.runtime.scratch import materialize
 from learnlake.tables import Table
 from tests.support.frames import values_of
-from tests.support.shuffles import shuffling_at_most
+from tests.support.shuffles import shuffling_at_most, stored_bytes
 
 ROWS = 20_000
 ID, ID_BYTES = "sha2(string(id), 256)", 64
@@ -52,3 +53,9 @@ def test_held_records_are_left_out_without_shuffling_the_others(spark, numbers):
     with shuffling_at_most(spark, 16 * ROWS):
         left = values_of(without_held(notes(numbers), NOTES, held))
     assert left == values_of(notes(numbers.where("id % 100 != 0")))
+
+
+def test_hex_digits_are_stored_in_about_half_a_byte_each(numbers, warehouse):
+    warehouse.replace(NOTES, notes(numbers))
+    for stored in (warehouse.read(NOTES), materialize(notes(numbers), "notes")):
+        assert stored_bytes(stored) < 0.6 * 5 * ID_BYTES * ROWS
