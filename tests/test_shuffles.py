@@ -1,11 +1,13 @@
 """Wide rows stay where they are, also when no join side is small enough to broadcast. All ids are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from learnlake.gold.facts import validation_facts
 from learnlake.quality.quarantine import without_held
 from learnlake.runtime.scratch import materialize
-from learnlake.tables import Table
-from tests.support.frames import values_of
+from learnlake.tables import Table, gold, silver
+from tests.support.frames import frame, values_of
 from tests.support.shuffles import shuffling_at_most, stored_bytes
 
 ROWS = 20_000
@@ -59,3 +61,17 @@ def test_hex_digits_are_stored_in_about_half_a_byte_each(numbers, warehouse):
     warehouse.replace(NOTES, notes(numbers))
     for stored in (warehouse.read(NOTES), materialize(notes(numbers), "notes")):
         assert stored_bytes(stored) < 0.6 * 5 * ID_BYTES * ROWS
+
+
+def one_learner(spark):
+    return F.broadcast(frame(spark, gold.DIM_LEARNER, [{"user_id": "ada", "user_key": 1, "is_current": True}]))
+
+
+def test_validations_meet_their_insights_with_packed_ids(spark, numbers):
+    ids = {"insight_id": ID, "validation_id": "sha2(string(-id - 1), 256)"}
+    validations = filled(numbers, silver.VALIDATED_LEARNING_INSIGHTS, user_id=ADA, **ids)
+    insights = filled(numbers, silver.AI_EXTRACTED_INSIGHTS, insight_id=ID)
+    catalogs = (frame(spark, table, []) for table in (gold.DIM_TOPIC, gold.DIM_REFERENCE_SOURCE))
+    with shuffling_at_most(spark, 2.5 * ID_BYTES * ROWS):
+        facts = values_of(validation_facts(validations, insights, one_learner(spark), *catalogs), *ids)
+    assert facts == values_of(validations, *ids)
