@@ -7,6 +7,7 @@ from learnlake.functions.identifiers import hash_id
 from learnlake.functions.scores import SCORE_UNITS, Ratio, weighted_ratio
 from learnlake.gold.dimensions import with_current_learner
 from learnlake.operators.frames import named
+from learnlake.operators.packing import pack_ids, unpack_ids
 from learnlake.silver.evidence import PRACTICE
 from learnlake.tables import gold
 
@@ -76,7 +77,8 @@ def concept_state_history(evidence: DataFrame, learners: DataFrame, topics: Data
 def _totals(evidence: DataFrame, *also_by: Column) -> DataFrame:
     last_score = f"max_by(score, struct(evidence_time, evidence_id)) FILTER (WHERE evidence_type = '{PRACTICE.name}')"
     totals = named(**_TOTALS, last_practice_score=last_score, last_evidence_time="max(evidence_time)")
-    return evidence.groupBy(*_LEARNER_CONCEPT, *also_by).agg(*totals)
+    grouped = pack_ids(evidence, "taxonomy_id").groupBy(*_LEARNER_CONCEPT, *also_by)
+    return unpack_ids(grouped.agg(*totals), "taxonomy_id")
 
 
 def _scored(versions: DataFrame, learners: DataFrame, topics: DataFrame) -> DataFrame:

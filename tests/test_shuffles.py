@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlake.gold.facts import validation_facts
+from learnlake.gold.mastery import concept_state
 from learnlake.quality.quarantine import without_held
 from learnlake.runtime.scratch import materialize
 from learnlake.tables import Table, gold, silver
@@ -75,3 +76,11 @@ def test_validations_meet_their_insights_with_packed_ids(spark, numbers):
     with shuffling_at_most(spark, 2.5 * ID_BYTES * ROWS):
         facts = values_of(validation_facts(validations, insights, one_learner(spark), *catalogs), *ids)
     assert facts == values_of(validations, *ids)
+
+
+def test_evidence_is_totalled_by_packed_ids(spark, numbers):
+    evidence = filled(numbers, silver.LEARNER_CONCEPT_EVIDENCE, user_id=ADA, taxonomy_id=ID)
+    topics = F.broadcast(filled(numbers, gold.DIM_TOPIC, taxonomy_id=ID, topic_key="id"))
+    with shuffling_at_most(spark, ID_BYTES * ROWS):
+        state = values_of(concept_state(evidence, one_learner(spark), topics), "topic_key", "evidence_count")
+    assert state == [(topic, 1) for topic in range(ROWS)]
