@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlake.functions import ColumnOrName
 from learnlake.functions.identifiers import row_hash
+from learnlake.operators.bloom import sift
 from learnlake.operators.frames import named, with_whole_key
 from learnlake.operators.joins import matching, not_matching
 from learnlake.runtime.scratch import materialize
@@ -44,6 +45,14 @@ def repeated_values(rows: DataFrame, columns: Sequence[str], nulls_repeat: bool
     return counted.groupBy(*columns).agg(*named(_copies="count(*)")).where("_copies > 1").drop("_copies")
 
 
+def sift_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal another in ``columns``, and those that cannot. Only a hash of each row is shuffled."""
+    hashed = rows.withColumn("_value_hash", F.xxhash64(*columns))
+    shared = hashed.groupBy("_value_hash").agg(*named(_holders="count(*)")).where("_holders > 1")
+    possible, unique = sift(hashed, shared.select("_value_hash"))
+    return possible.drop("_value_hash"), unique.drop("_value_hash")
+
+
 def _least_hashed_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     times = [column for column, kind in rows.dtypes if kind == "timestamp"]
     ranked = F.struct(row_hash(rows.columns), *times, F.struct("*").alias("_row"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from learnlake.functions.identifiers import hash_id, record_id
 from learnlake.operators.bloom import drop_listed
+from learnlake.operators.dedupe import sift_repeats
 from learnlake.tables import Table, quality, silver
 
 OPEN, RELEASED = "OPEN", "RELEASED"
@@ -30,7 +31,8 @@ def quarantine_entries(failures: DataFrame, detected_at: datetime) -> DataFrame:
             "quarantine_status": F.lit(OPEN),
         }
     ).withColumnsRenamed({"rule_name": "failed_rule", "reason": "failure_reason"})
-    return quality.BRONZE_QUARANTINE.conform(entries).dropDuplicates(["quarantine_id"])
+    possible_repeats, unique = sift_repeats(quality.BRONZE_QUARANTINE.conform(entries), ["quarantine_id"])
+    return unique.unionByName(possible_repeats.dropDuplicates(["quarantine_id"]))
 
 
 def held_records(quarantine: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from learnlake.gold.facts import validation_facts
 from learnlake.gold.mastery import concept_state
-from learnlake.quality.quarantine import without_held
+from learnlake.quality.quarantine import quarantine_entries, without_held
 from learnlake.runtime.scratch import materialize
 from learnlake.tables import Table, gold, silver
 from tests.support.frames import frame, values_of
+from tests.support.records import at
 from tests.support.shuffles import shuffling_at_most, stored_bytes
 
 ROWS = 20_000
@@ -84,3 +85,13 @@ def test_evidence_is_totalled_by_packed_ids(spark, numbers):
     with shuffling_at_most(spark, ID_BYTES * ROWS):
         state = values_of(concept_state(evidence, one_learner(spark), topics), "topic_key", "evidence_count")
     assert state == [(topic, 1) for topic in range(ROWS)]
+
+
+def test_only_repeated_failures_are_shuffled_into_the_quarantine(spark, numbers):
+    labels = (f"'x' AS {name}" for name in ("source_table", "rule_name", "severity", "reason", "fingerprint"))
+    failures = numbers.union(numbers.where("id < 5")).selectExpr(
+        *labels, "string(id) AS record_id", f"{TEXT} AS raw_record", "NULL AS raw_payload"
+    )
+    with shuffling_at_most(spark, 24 * ROWS):
+        entries = values_of(quarantine_entries(failures, at()), "record_id", "raw_record")
+    assert entries == values_of(failures.distinct(), "record_id", "raw_record")
