@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from learnlake.operators.dedupe import repeated_values
 from learnlake.operators.merge import unseen
+from learnlake.operators.packing import pack_ids, unpack_ids
 from learnlake.tables import Table, TableReader
 
 Offenders = Callable[[DataFrame, TableReader], DataFrame]
@@ -71,4 +72,10 @@ def repeated(*columns: str, nulls_repeat: bool = False) -> Offenders:
 
 def unknown_to(parent: Table) -> Offenders:
     """Values of another table's key, nulls included, that this other table lacks."""
-    return lambda rows, tables: unseen(tables.read(parent), rows.select(*parent.key).distinct(), parent.key)
+    texts = [column for column in parent.key if parent.types[column] == "string"]
+
+    def offenders(rows: DataFrame, tables: TableReader) -> DataFrame:
+        known, used = (pack_ids(side.select(*parent.key), *texts) for side in (tables.read(parent), rows))
+        return unpack_ids(unseen(known, used.distinct(), parent.key), *texts)
+
+    return offenders

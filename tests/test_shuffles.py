@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from learnlake.gold.facts import validation_facts
 from learnlake.gold.mastery import concept_state
 from learnlake.quality.quarantine import quarantine_entries, without_held
+from learnlake.quality.rules import unknown_to
 from learnlake.runtime.scratch import materialize
 from learnlake.tables import Table, gold, silver
 from tests.support.frames import frame, values_of
@@ -95,3 +96,10 @@ def test_only_repeated_failures_are_shuffled_into_the_quarantine(spark, numbers)
     with shuffling_at_most(spark, 24 * ROWS):
         entries = values_of(quarantine_entries(failures, at()), "record_id", "raw_record")
     assert entries == values_of(failures.distinct(), "record_id", "raw_record")
+
+
+def test_links_are_checked_with_packed_ids(spark, numbers, warehouse):
+    warehouse.replace(NOTES, notes(numbers.where("id != 7")))
+    with shuffling_at_most(spark, 1.5 * ID_BYTES * ROWS):
+        unknown = values_of(unknown_to(NOTES)(notes(numbers), warehouse))
+    assert unknown == values_of(notes(numbers.where("id = 7")), "name")
