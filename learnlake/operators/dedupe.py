@@ -41,7 +41,7 @@ def one_row_per_key(rows: DataFrame, key: Sequence[str], count_as: str | None =
 
 def repeated_values(rows: DataFrame, columns: Sequence[str], nulls_repeat: bool = False) -> DataFrame:
     """The distinct values of ``columns`` that occur more than once; with nulls only if ``nulls_repeat``."""
-    counted = rows if nulls_repeat else with_whole_key(rows, columns)
+    counted, _ = sift_repeats(rows if nulls_repeat else with_whole_key(rows, columns), columns)
     return counted.groupBy(*columns).agg(*named(_copies="count(*)")).where("_copies > 1").drop("_copies")
 
 

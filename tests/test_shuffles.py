@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from learnlake.gold.facts import validation_facts
 from learnlake.gold.mastery import concept_state
+from learnlake.operators.dedupe import repeated_values
 from learnlake.quality.quarantine import quarantine_entries, without_held
 from learnlake.quality.rules import unknown_to
 from learnlake.runtime.scratch import materialize
@@ -103,3 +104,10 @@ def test_links_are_checked_with_packed_ids(spark, numbers, warehouse):
     with shuffling_at_most(spark, 1.5 * ID_BYTES * ROWS):
         unknown = values_of(unknown_to(NOTES)(notes(numbers), warehouse))
     assert unknown == values_of(notes(numbers.where("id = 7")), "name")
+
+
+def test_repeats_are_found_without_shuffling_the_unique_values(spark, numbers):
+    twice = notes(numbers.where("id < 5"))
+    with shuffling_at_most(spark, 24 * ROWS):
+        repeated = values_of(repeated_values(notes(numbers).union(twice), ["name"]))
+    assert repeated == values_of(twice, "name")
