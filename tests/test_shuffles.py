@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from learnlake.gold.facts import validation_facts
 from learnlake.gold.mastery import concept_state
 from learnlake.operators.dedupe import repeated_values
+from learnlake.quality.gold_checks import key_checks
 from learnlake.quality.quarantine import quarantine_entries, without_held
 from learnlake.quality.rules import unknown_to
 from learnlake.runtime.scratch import materialize
@@ -111,3 +112,13 @@ def test_repeats_are_found_without_shuffling_the_unique_values(spark, numbers):
     with shuffling_at_most(spark, 24 * ROWS):
         repeated = values_of(repeated_values(notes(numbers).union(twice), ["name"]))
     assert repeated == values_of(twice, "name")
+
+
+def test_grains_are_checked_without_shuffling_the_unique_keys(spark, numbers):
+    tables = {table: frame(spark, table, []).localCheckpoint() for table in gold.DERIVED}
+    key = f"CASE WHEN id < 2 THEN NULL WHEN id < 5 THEN 'thrice' ELSE {ID} END"
+    tables[gold.FACT_LEARNING_FEEDBACK] = filled(numbers, gold.FACT_LEARNING_FEEDBACK, feedback_key=key, user_key="1")
+    with shuffling_at_most(spark, 24 * ROWS):
+        checks = values_of(key_checks(tables), "rule_name", "total_rows", "failed_rows")
+    failed = [("duplicate_grain_rows", ROWS, 3), ("missing_required_keys", ROWS, 2), ("user_key_to_dim_learner", 1, 1)]
+    assert [check for check in checks if check[-1]] == failed
