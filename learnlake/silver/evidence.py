@@ -14,6 +14,7 @@ from learnlake.functions.sql import by_value
 from learnlake.functions.text import normalized, slug_name
 from learnlake.operators.dedupe import first_per_key
 from learnlake.operators.frames import named, union_all
+from learnlake.operators.packing import pack_ids, unpack_ids
 from learnlake.silver.feedback import with_common_rating_names
 from learnlake.silver.taxonomy import own_name, question_subtopics
 from learnlake.tables import Table, silver
@@ -90,10 +91,10 @@ def insight_evidence(insights: DataFrame, validations: DataFrame, taxonomy: Data
 def feedback_evidence(before: DataFrame, after: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """Each self-rating around a practice, attributed to every subtopic that the practice covered."""
     practice = ["practice_id", "user_id"]
-    covered = _with_subtopic(attempts, questions).select(*practice, "taxonomy_id").distinct()
+    covered = pack_ids(_with_subtopic(attempts, questions), "taxonomy_id").select(*practice, "taxonomy_id").distinct()
 
     def attributed(forms: DataFrame) -> DataFrame:
-        return with_common_rating_names(forms).join(covered, practice)
+        return unpack_ids(with_common_rating_names(forms).join(covered, practice), "taxonomy_id")
 
     return union_all([PRE_FEEDBACK.entries(attributed(before)), POST_FEEDBACK.entries(attributed(after))])
 

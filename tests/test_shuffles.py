@@ -10,6 +10,8 @@ from learnlake.quality.gold_checks import key_checks
 from learnlake.quality.quarantine import quarantine_entries, without_held
 from learnlake.quality.rules import unknown_to
 from learnlake.runtime.scratch import materialize
+from learnlake.silver.evidence import feedback_evidence
+from learnlake.silver.taxonomy import question_subtopics
 from learnlake.tables import Table, gold, silver
 from tests.support.frames import frame, values_of
 from tests.support.records import at
@@ -122,3 +124,15 @@ def test_grains_are_checked_without_shuffling_the_unique_keys(spark, numbers):
         checks = values_of(key_checks(tables), "rule_name", "total_rows", "failed_rows")
     failed = [("duplicate_grain_rows", ROWS, 3), ("missing_required_keys", ROWS, 2), ("user_key_to_dim_learner", 1, 1)]
     assert [check for check in checks if check[-1]] == failed
+
+
+def test_the_subtopics_of_practices_are_shuffled_as_packed_ids(spark, numbers):
+    question = {"question_id": "id", "question_version": "1"}
+    questions = F.broadcast(filled(numbers, silver.QUESTION_BANK, domain="'d'", topic="'t'", subtopic="id", **question))
+    practice = {"practice_id": "id div 4", "user_id": "id div 40"}
+    attempts = filled(numbers, silver.PRACTICE_ATTEMPTS, **practice, **question)
+    before = filled(numbers.where("id = 0"), silver.PRE_PRACTICE_FEEDBACK, feedback_id="'form'", **practice)
+    after = frame(spark, silver.POST_PRACTICE_FEEDBACK, [])
+    with shuffling_at_most(spark, 2 * ID_BYTES * ROWS):
+        subtopics = values_of(feedback_evidence(before, after, attempts, questions), "taxonomy_id")
+    assert subtopics == values_of(question_subtopics(questions.where("int(question_id) < 4")), "taxonomy_id")
