@@ -45,11 +45,15 @@ def repeated_values(rows: DataFrame, columns: Sequence[str], nulls_repeat: bool
     return counted.groupBy(*columns).agg(*named(_copies="count(*)")).where("_copies > 1").drop("_copies")
 
 
-def sift_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that may equal another in ``columns``, and those that cannot. Only a hash of each row is shuffled."""
+def sift_repeats(rows: DataFrame, columns: Sequence[str], reused: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal another in ``columns``, and those that cannot. Only a hash of each row is shuffled.
+
+    If the result is ``reused`` by several jobs, the repeated hashes are written down instead of counted by each.
+    """
     hashed = rows.withColumn("_value_hash", F.xxhash64(*columns))
     shared = hashed.groupBy("_value_hash").agg(*named(_holders="count(*)")).where("_holders > 1")
-    possible, unique = sift(hashed, shared.select("_value_hash"))
+    hashes = shared.select("_value_hash")
+    possible, unique = sift(hashed, materialize(hashes, "repeated_hashes") if reused else hashes)
     return possible.drop("_value_hash"), unique.drop("_value_hash")
 
 

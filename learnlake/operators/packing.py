@@ -4,7 +4,7 @@ Any other text is kept as it is, behind a first byte that tells the two forms ap
 when the texts are, and unpacking restores every text. They need not sort alike.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PACKED = "if(lower(hex(unhex({0}))) = {0}, concat(X'00', unhex({0})), concat(X'01', binary({0})))"
@@ -19,3 +19,24 @@ def pack_ids(rows: DataFrame, *columns: str) -> DataFrame:
 def unpack_ids(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with these packed columns as text again."""
     return rows.withColumns({column: F.expr(_UNPACKED.format(column)) for column in columns})
+
+
+def omit_ids(rows: DataFrame, **recipes: Column) -> DataFrame:
+    """The rows with each id empty where its recipe computes it from the row's other columns, and packed elsewhere.
+
+    Such ids can only be carried along. They cannot be joined or grouped by.
+    """
+    return rows.withColumns(
+        {
+            column: F.when(F.col(column) == recipe, F.expr("X''")).otherwise(F.expr(_PACKED.format(column)))
+            for column, recipe in recipes.items()
+        }
+    )
+
+
+def restore_ids(rows: DataFrame, **recipes: Column) -> DataFrame:
+    """The rows as they were before ``omit_ids``. A recipe may use the ids that are named before it."""
+    for column, recipe in recipes.items():
+        restored = F.when(F.length(column) == 0, recipe).otherwise(F.expr(_UNPACKED.format(column)))
+        rows = rows.withColumn(column, restored)
+    return rows
