@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from learnlake.functions.identifiers import hash_id
 from learnlake.functions.scores import SCORE_UNITS, Ratio, weighted_ratio
 from learnlake.gold.dimensions import with_current_learner
+from learnlake.operators.abbreviations import Abbreviations
 from learnlake.operators.frames import named
-from learnlake.operators.packing import pack_ids, unpack_ids
 from learnlake.silver.evidence import PRACTICE
 from learnlake.tables import gold
 
@@ -51,9 +51,10 @@ _LEARNER_CONCEPT = ("user_id", "taxonomy_id")
 def concept_state(evidence: DataFrame, learners: DataFrame, topics: DataFrame) -> DataFrame:
     """Mastery, difficulty and struggle risk per learner and concept, valid from the last evidence.
 
-    The ledger is aggregated once, on its own ids, so only the much smaller result meets the dimensions.
+    The ledger is aggregated once, on abbreviated ids, so only the much smaller result is shuffled for the dimensions.
     """
-    return _scored(_totals(evidence).selectExpr("*", "1 AS state_version", "NULL AS valid_to"), learners, topics)
+    totals = _totals(evidence, topics)
+    return _scored(totals.selectExpr("*", "1 AS state_version", "NULL AS valid_to"), learners, topics)
 
 
 def concept_state_history(evidence: DataFrame, learners: DataFrame, topics: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def concept_state_history(evidence: DataFrame, learners: DataFrame, topics: Data
     """
     by_day = Window.partitionBy(*_LEARNER_CONCEPT).orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    versions = _totals(evidence, F.to_date("evidence_time").alias("day")).withColumns(
+    versions = _totals(evidence, topics, F.to_date("evidence_time").alias("day")).withColumns(
         {
             **{total: F.sum(total).over(so_far) for total in _TOTALS},
             "last_practice_score": F.last("last_practice_score", ignorenulls=True).over(so_far),
@@ -74,15 +75,19 @@ def concept_state_history(evidence: DataFrame, learners: DataFrame, topics: Data
     return _scored(versions, learners, topics)
 
 
-def _totals(evidence: DataFrame, *also_by: Column) -> DataFrame:
+def _node_ids(topics: DataFrame) -> Abbreviations:
+    return Abbreviations(topics, "taxonomy_id", "topic_key")
+
+
+def _totals(evidence: DataFrame, topics: DataFrame, *also_by: Column) -> DataFrame:
     last_score = f"max_by(score, struct(evidence_time, evidence_id)) FILTER (WHERE evidence_type = '{PRACTICE.name}')"
     totals = named(**_TOTALS, last_practice_score=last_score, last_evidence_time="max(evidence_time)")
-    grouped = pack_ids(evidence, "taxonomy_id").groupBy(*_LEARNER_CONCEPT, *also_by)
-    return unpack_ids(grouped.agg(*totals), "taxonomy_id")
+    return _node_ids(topics).shorten(evidence).groupBy(*_LEARNER_CONCEPT, *also_by).agg(*totals)
 
 
 def _scored(versions: DataFrame, learners: DataFrame, topics: DataFrame) -> DataFrame:
-    keyed = with_current_learner(versions, learners).join(topics.select("taxonomy_id", "topic_key"), "taxonomy_id")
+    owned = _node_ids(topics).expand(with_current_learner(versions, learners))
+    keyed = owned.join(topics.select("taxonomy_id", "topic_key"), "taxonomy_id")
     rounded = {"mastery_units": MASTERY.rounded_units(), "difficulty_units": DIFFICULTY.rounded_units()}
     state = keyed.withColumns(rounded).select(
         "*",
