@@ -107,14 +107,13 @@ def _features_at(
     anchors: DataFrame, attempts: DataFrame, feedback: DataFrame, insights: DataFrame, state: DataFrame, gaps: History
 ) -> DataFrame:
     histories = [_recent_attempts(attempts), *_self_ratings(feedback), _validated_insights(insights), gaps]
-    mistakes = state.where("is_current").selectExpr(*_LEARNER_TOPIC, "valid_from", "repeated_mistake_count AS mistakes")
-    known = totals_before(anchors, "prediction_time", histories).join(mistakes, list(_LEARNER_TOPIC), "left")
+    known = totals_before(anchors, "prediction_time", [*histories, _repeated_mistakes(state)])
     features = named(
         **_RECENT_PRACTICE_FEATURES,
         **_SELF_RATING_FEATURES,
         **_TOPIC_FEATURES,
         **dict.fromkeys(RESERVED_FEATURES, "NULL"),
-        repeated_mistake_count="if(valid_from < prediction_time, mistakes, 0)",
+        repeated_mistake_count="mistakes",
         topic_confidence_avg=_SELF_RATING_FEATURES["confidence_before_avg"],
     )
     return gold.ML_FEATURES.conform(known.select(*gold.TOPIC_SESSION_KEY, *features))
@@ -163,6 +162,12 @@ def _validated_insights(validations: DataFrame) -> History:
     return History(validations, _LEARNER_TOPIC, "validation_time", totals)
 
 
+def _repeated_mistakes(state: DataFrame) -> History:
+    """A learner has one current state per topic, so its count is the total from then on. Zeros add nothing."""
+    mistaken = state.where("is_current AND repeated_mistake_count != 0")
+    return History(mistaken, _LEARNER_TOPIC, "valid_from", {"mistakes": "repeated_mistake_count"})
+
+
 def _earlier_gaps(illusions: DataFrame, anchors: DataFrame) -> History:
     """A gap is dated by the start of its own session, which thereby never counts as earlier than itself."""
     totals = {"gap_units": score_units("illusion_gap_score"), "gaps": _is_given("illusion_gap_score")}
