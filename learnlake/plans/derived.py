@@ -54,6 +54,7 @@ class DerivedTables:
     Args:
         reuse: Tables that will be read more than once. They are written down when first needed, without
             their bulky columns.
+        keyed: Tables to write down like reused ones, but with their key even if it is bulky.
         keep: Tables to write down whole.
         warehouse: Where to store the ``keep`` tables, instead of in scratch space.
     """
@@ -65,13 +66,15 @@ class DerivedTables:
         settings: Settings | None = None,
         *,
         reuse: Iterable[Table] = (),
+        keyed: Iterable[Table] = (),
         keep: Iterable[Table] = (),
         warehouse: Warehouse | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings or Settings()
         self._data_dir = data_dir
-        self._reused = {*_ALWAYS_REUSED, *reuse}
+        self._keyed = set(keyed)
+        self._reused = {*_ALWAYS_REUSED, *reuse, *self._keyed}
         self._kept = set(keep)
         self._warehouse = warehouse
         self.read = once_per_item(self._read)
@@ -99,7 +102,8 @@ class DerivedTables:
         if table in self._kept:
             return self._keep(table, rows)
         if table in self._reused:
-            return materialize(rows.drop(*_BULKY_COLUMNS.get(table, ())), table.name)
+            unused = set(_BULKY_COLUMNS.get(table, ())) - set(table.key if table in self._keyed else ())
+            return materialize(rows.drop(*unused), table.name)
         return rows
 
     def _keep(self, table: Table, rows: DataFrame) -> DataFrame:

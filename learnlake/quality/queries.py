@@ -117,7 +117,7 @@ def misplaced_nodes(tables: TableReader) -> DataFrame:
 
 def gold_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated grains, missing keys and keys that no dimension holds, in every derived Gold table."""
-    return gold_checks.key_checks(_gold_tables(DerivedTables(spark, data_dir, keep=gold.DERIVED), *gold.DERIVED))
+    return gold_checks.key_checks(_gold_tables(DerivedTables(spark, data_dir, keyed=gold.DERIVED), *gold.DERIVED))
 
 
 def gold_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
